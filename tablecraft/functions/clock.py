@@ -63,7 +63,22 @@ def from_epoch_seconds(seconds) -> Column:
     return F.timestamp_seconds(as_column(seconds))
 
 
-def minute_of_day(ts) -> Column:
-    """Minutes since midnight of a timestamp, seconds truncated."""
-    c = as_column(ts)
-    return F.hour(c) * 60 + F.minute(c)
+MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_MINUTE = 60_000_000
+
+
+def utc_date(ts) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    days = F.floor(F.unix_micros(as_column(ts)) / MICROS_PER_DAY).cast("int")
+    return F.date_from_unix_date(days)
+
+
+def utc_minute_of_day(ts) -> Column:
+    """Minutes since UTC midnight of an instant, seconds truncated."""
+    micros = F.pmod(F.unix_micros(as_column(ts)), F.lit(MICROS_PER_DAY))
+    return F.floor(micros / MICROS_PER_MINUTE).cast("int")
+
+
+def utc_weekday(ts) -> Column:
+    """Day of the week of an instant in UTC, Monday 0 to Sunday 6."""
+    return F.weekday(utc_date(ts))

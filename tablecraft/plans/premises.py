@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
+from tablecraft.functions.clock import utc_date
 from tablecraft.functions.text import concat_key, split_item
 from tablecraft.operators.nested import collect_sorted, count_children, flatten_all, nest_children
 from tablecraft.operators.shape import append_by_name, conform
@@ -53,7 +54,7 @@ def flat_mapping(county: str) -> dict[str, Column]:
         "name": F.col("NAME"), "address1": F.col("ADDRESS1"), "address2": F.col("ADDRESS2"),
         "city": F.col("CITY"), "state": F.col("STATE"), "zip": F.col("POSTALCODE"),
         "tel": F.col("PHONENUMBER"),
-        "dateStart": F.to_date("RESTAURANTOPENDATE"),
+        "dateStart": utc_date("RESTAURANTOPENDATE"),
         "dateEnd": F.lit(None).cast("date"),
         "type": F.col("FACILITYTYPE"),
         "geoX": F.col("X"), "geoY": F.col("Y"),

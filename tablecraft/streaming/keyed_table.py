@@ -1,0 +1,90 @@
+"""A keyed table kept current by micro-batches: one Parquet snapshot per batch id.
+
+Each micro-batch writes the merged table to ``<root>/v=<batch id>``,
+starting from the newest complete snapshot with a smaller batch id.  A batch
+that is re-run after a failure therefore starts from the same base and
+overwrites its own folder with the same rows, which makes the sink
+idempotent; together with the stream's checkpoint this gives exactly-once
+results.  Readers take the newest folder holding Spark's ``_SUCCESS``
+marker.  Old snapshots are kept; retention is left to the table's owner.
+
+Where Delta Lake is installed, ``MERGE INTO`` on a Delta table is the
+better home for the same upsert, as it rewrites only touched files.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablecraft.operators.ranking import best_per_key
+
+VERSION_PREFIX = "v="
+VERSION_COLUMN = "_version"
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids of the snapshots under ``root`` that finished writing, ascending."""
+    fs, jroot = _filesystem(spark, root)
+    if not fs.exists(jroot):
+        return []
+    versions = []
+    for status in fs.listStatus(jroot):
+        name = status.getPath().getName()
+        if not name.startswith(VERSION_PREFIX):
+            continue
+        marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if fs.exists(marker):
+            versions.append(int(name[len(VERSION_PREFIX):]))
+    return sorted(versions)
+
+
+def snapshot_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/{VERSION_PREFIX}{version:012d}"
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest complete snapshot, or ``None`` before the first batch."""
+    versions = complete_versions(spark, root)
+    if not versions:
+        return None
+    return spark.read.parquet(snapshot_path(root, versions[-1]))
+
+
+def merge_batch(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str],
+                rank_by: Sequence[str] | None = None) -> None:
+    """Merge one micro-batch into the keyed table at ``root``.
+
+    With ``rank_by`` a key keeps whichever row ranks highest (nulls lowest),
+    whether it was already stored or arrived now, so a late old version never
+    replaces a newer one.  Without it the batch's row replaces the stored row
+    (for running aggregates whose batch rows are already cumulative).
+    """
+    spark = batch.sparkSession
+    base_versions = [v for v in complete_versions(spark, root) if v < batch_id]
+    incoming = batch.withColumn(VERSION_COLUMN, F.lit(batch_id).cast("bigint"))
+    if base_versions:
+        stored = spark.read.parquet(snapshot_path(root, base_versions[-1]))
+        stored = stored.withColumn(VERSION_COLUMN, F.lit(base_versions[-1]).cast("bigint"))
+        rows = stored.unionByName(incoming)
+    else:
+        rows = incoming
+    ranking = list(rank_by) if rank_by else [VERSION_COLUMN]
+    merged = best_per_key(rows, keys, ranking).drop(VERSION_COLUMN)
+    merged.write.mode("overwrite").parquet(snapshot_path(root, batch_id))
+
+
+def upsert_into(root: str, keys: Sequence[str],
+                rank_by: Sequence[str] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function merging each micro-batch into the table at ``root``."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch, batch_id, root, keys, rank_by)
+
+    return handle

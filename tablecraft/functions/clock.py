@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import as_column
 
-TWO_DIGITS = r"^[0-9]{2}$"
+# Two digits at characters 1-2, 4-5 and 7-8; characters 3 and 6 may be anything.
+FIXED_CLOCK = r"^[0-9]{2}[\s\S][0-9]{2}[\s\S][0-9]{2}"
 # A time of day written HH:MM:SS with hours 00-23.
 TIME_OF_DAY = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
 
@@ -18,13 +19,14 @@ def fixed_clock_seconds(text) -> Column:
     Hours, minutes and seconds are read from characters 1-2, 4-5 and 7-8;
     the fraction is ignored and hours may exceed 23.  The result is null when
     any of the three pieces is not two digits (a one-digit hour, ``n/a``,
-    null).
+    null).  One anchored pattern checks all three pieces, then plain
+    substrings are cast.
     """
     c = as_column(text)
-    hours, minutes, seconds = c.substr(1, 2), c.substr(4, 2), c.substr(7, 2)
-    known = hours.rlike(TWO_DIGITS) & minutes.rlike(TWO_DIGITS) & seconds.rlike(TWO_DIGITS)
+    known = c.rlike(FIXED_CLOCK)
     total = (
-        hours.cast("bigint") * 3600 + minutes.cast("bigint") * 60 + seconds.cast("bigint")
+        c.substr(1, 2).cast("bigint") * 3600 + c.substr(4, 2).cast("bigint") * 60
+        + c.substr(7, 2).cast("bigint")
     )
     return F.when(known, total)
 
@@ -32,11 +34,8 @@ def fixed_clock_seconds(text) -> Column:
 def time_of_day_seconds(text) -> Column:
     """Second of the day of a strict ``HH:MM:SS`` text; null when not a valid time."""
     c = as_column(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TIME_OF_DAY, i).cast("int")
-
-    return F.when(c.rlike(TIME_OF_DAY), part(1) * 3600 + part(2) * 60 + part(3))
+    total = c.substr(1, 2).cast("int") * 3600 + c.substr(4, 2).cast("int") * 60 + c.substr(7, 2).cast("int")
+    return F.when(c.rlike(TIME_OF_DAY), total)
 
 
 def date_plus_hhmm(date, hhmm) -> Column:

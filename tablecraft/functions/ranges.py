@@ -7,6 +7,8 @@ instead of calling Python per row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,23 +31,50 @@ def _bounds(piece: Column, pattern: str, unit: int):
     return start, end
 
 
+def literal_range_bounds(ranges: str, sep: str = ";", first_only: bool = False) -> list[tuple[int, int]]:
+    """Valid ``(start, end)`` second bounds of a range-list parameter.
+
+    Uses the same pattern as the per-row test; malformed pieces are dropped
+    and reversed ones kept (they can never match).
+    """
+    pieces = ranges.split(sep)
+    if first_only:
+        pieces = pieces[:1]
+    bounds = []
+    for piece in pieces:
+        m = re.fullmatch(H_RANGE[1:-1], piece)
+        if m:
+            h1, m1, h2, m2 = (int(g) for g in m.groups())
+            bounds.append(((h1 * 60 + m1) * 60, (h2 * 60 + m2) * 60))
+    return bounds
+
+
 def in_time_ranges(second_of_day, ranges, sep: str = ";", first_only: bool = False) -> Column:
     """True when a second of the day lies in any ``HHhMM-HHhMM`` range of ``ranges``.
 
     Both ends are inclusive at second precision (range ends are at :00
     seconds).  A reversed or malformed range never matches; a null time or
     null range list gives null.  ``first_only`` tests only the first range.
+
+    A range list given as a Python string is a parameter of the job: it is
+    checked once and becomes plain comparisons in the generated code.  A
+    Column of range texts (one list per row) is split and matched per row.
     """
     t = as_column(second_of_day)
+    if isinstance(ranges, str):
+        hit = F.lit(False)
+        for start, end in literal_range_bounds(ranges, sep, first_only):
+            hit = hit | ((t >= start) & (t <= end))
+        return F.when(t.isNotNull(), hit)
     pieces = F.split(as_value(ranges), sep)
     if first_only:
         pieces = F.slice(pieces, 1, 1)
 
-    def hit(piece: Column) -> Column:
+    def piece_hit(piece: Column) -> Column:
         start, end = _bounds(piece, H_RANGE, 60)
         return piece.rlike(H_RANGE) & (start <= t) & (t <= end)
 
-    return F.when(t.isNotNull(), F.exists(pieces, hit))
+    return F.when(t.isNotNull(), F.exists(pieces, piece_hit))
 
 
 def open_in_hours(hours_text, minute, first_only: bool = False) -> Column:

@@ -17,8 +17,27 @@ from tablecraft.sources.files import read_text_lines
 from tablecraft.tables import read_table
 
 
+# A word starts the text or follows a single space and is a run of a-z and
+# apostrophes; tokens split at single spaces keep exactly these leading runs.
+LEADING_WORDS = r"(?:^| )([a-z']+)"
+
+
 def word_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    """Count words: split at single spaces, lower-case, keep the leading ``[a-z']`` run."""
+    """Count words: split at single spaces, lower-case, keep each token's leading ``[a-z']`` run.
+
+    One pass of ``regexp_extract_all`` over each lower-cased text yields the
+    leading run of every space-separated token (a token whose first
+    character is not a-z or an apostrophe yields nothing), so no array of all
+    tokens is built and no per-token expression runs.
+    """
+    words = texts.where(as_column(text_col).isNotNull()).select(
+        F.explode(F.regexp_extract_all(F.lower(as_column(text_col)), F.lit(LEADING_WORDS), 1)).alias("word")
+    )
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
+def word_counts_by_token(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """The same counts computed token by token (split, explode, leading run); a reference form."""
     tokens = texts.where(as_column(text_col).isNotNull()).select(
         F.explode(F.split(as_column(text_col), " ")).alias("token")
     )

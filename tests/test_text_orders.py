@@ -81,3 +81,14 @@ def test_unpack_orders_json_keeps_parents(spark):
     assert rows == [(1, 10), (1, 11), (2, None), (3, 12)]
     ts = orders.unpack_orders_json(df).where(F.col("o_orderkey") == 10).first().o_orderdate
     assert str(ts) == "2020-01-02 03:04:05"
+
+
+def test_word_counts_match_token_by_token(spark, sf001, odd):
+    for base in (sf001, odd):
+        docs = spark.read.parquet(f"{base}/documents.parquet")
+        fast = corpus.word_counts(docs)
+        slow = corpus.word_counts_by_token(docs)
+        assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
+    made_up = spark.createDataFrame([("  Two  spaces\nnewline 'quoted' ÉTÉ été x-y",)], "text string")
+    assert sorted(map(tuple, corpus.word_counts(made_up).collect())) == sorted(
+        map(tuple, corpus.word_counts_by_token(made_up).collect()))

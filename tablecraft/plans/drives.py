@@ -84,16 +84,13 @@ def raw_counter_sum(days: DataFrame) -> DataFrame:
 def first_seen(days: DataFrame) -> DataFrame:
     """Per drive: first and last day, the first day's model and capacity, days reported.
 
-    Rows are hash-partitioned by serial once; both aggregates (per drive
-    and day, to drop repeated snapshots, then per drive) reuse that
-    partitioning, so the table is shuffled a single time.  A drive has at
-    most one row per day, so no key can grow beyond the reporting period.
+    Two grouped aggregates, each partially combined before its shuffle:
+    per drive and day (collapsing repeated snapshots on the map side), then
+    per drive.  A drive with a huge number of repeated rows is therefore
+    reduced before any shuffle instead of landing whole in one task.
     """
-    per_day = (
-        days.select("serial_number", "date", "model", "capacity_bytes")
-        .repartition("serial_number")
-        .groupBy("serial_number", "date")
-        .agg(F.min(F.struct("model", "capacity_bytes")).alias("d"))
+    per_day = days.groupBy("serial_number", "date").agg(
+        F.min(F.struct("model", "capacity_bytes")).alias("d")
     )
     per_drive = per_day.groupBy("serial_number").agg(
         F.min("date").alias("first_date"),

@@ -37,7 +37,7 @@ def word_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def word_counts_by_token(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    """The same counts computed token by token (split, explode, leading run); a reference form."""
+    """The same counts computed token by token (split, explode, leading run); the direct, slower form."""
     tokens = texts.where(as_column(text_col).isNotNull()).select(
         F.explode(F.split(as_column(text_col), " ")).alias("token")
     )

@@ -72,9 +72,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None, *,
               multiline: bool = False, timestamp_format: str | None = None,
-              timestamp_ntz_format: str | None = None) -> DataFrame:
-    """Read JSON: one document per line, or with ``multiline`` one per file or array."""
+              timestamp_ntz_format: str | None = None, time_zone: str | None = None) -> DataFrame:
+    """Read JSON: one document per line, or with ``multiline`` one per file or array.
+
+    ``time_zone`` names the zone of timestamps written without an offset;
+    by default the session's zone applies.
+    """
     reader = spark.read.option("multiLine", multiline).option("mode", "PERMISSIVE")
+    if time_zone:
+        reader = reader.option("timeZone", time_zone)
     if timestamp_format:
         reader = reader.option("timestampFormat", timestamp_format)
     if timestamp_ntz_format:

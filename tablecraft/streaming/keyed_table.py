@@ -15,6 +15,8 @@ better home for the same upsert, as it rewrites only touched files.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,6 @@ from pyspark.sql import functions as F
 from tablecraft.operators.ranking import best_per_key
 
 VERSION_PREFIX = "v="
-VERSION_COLUMN = "_version"
 
 
 def _filesystem(spark: SparkSession, path: str):
@@ -64,20 +65,22 @@ def merge_batch(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str],
 
     With ``rank_by`` a key keeps whichever row ranks highest (nulls lowest),
     whether it was already stored or arrived now, so a late old version never
-    replaces a newer one.  Without it the batch's row replaces the stored row
-    (for running aggregates whose batch rows are already cumulative).
+    replaces a newer one.  Without it each batch row replaces the stored row
+    of its key (for running aggregates whose batch rows are already
+    cumulative and unique per key): stored rows of other keys are kept with
+    a left anti join and the batch is appended.
     """
     spark = batch.sparkSession
     base_versions = [v for v in complete_versions(spark, root) if v < batch_id]
-    incoming = batch.withColumn(VERSION_COLUMN, F.lit(batch_id).cast("bigint"))
-    if base_versions:
-        stored = spark.read.parquet(snapshot_path(root, base_versions[-1]))
-        stored = stored.withColumn(VERSION_COLUMN, F.lit(base_versions[-1]).cast("bigint"))
-        rows = stored.unionByName(incoming)
+    stored = spark.read.parquet(snapshot_path(root, base_versions[-1])) if base_versions else None
+    if stored is None:
+        merged = best_per_key(batch, keys, rank_by) if rank_by else batch
+    elif rank_by:
+        merged = best_per_key(stored.unionByName(batch), keys, rank_by)
     else:
-        rows = incoming
-    ranking = list(rank_by) if rank_by else [VERSION_COLUMN]
-    merged = best_per_key(rows, keys, ranking).drop(VERSION_COLUMN)
+        incoming = batch.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+        same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
+        merged = stored.join(incoming, same_key, "left_anti").unionByName(batch)
     merged.write.mode("overwrite").parquet(snapshot_path(root, batch_id))
 
 

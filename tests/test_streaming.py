@@ -71,3 +71,15 @@ def test_fire_stream_appends_each_row_once(spark, workdir):
     jobs.fire_detections_stream(spark, vs, ms, sink, ckpt).awaitTermination()
     jobs.fire_detections_stream(spark, vs, ms, sink, ckpt).awaitTermination()
     assert _rows(spark.read.parquet(sink)) == _rows(fires.merge_feeds(viirs, modis))
+
+
+def test_replace_merge_is_null_safe_and_idempotent(spark, workdir):
+    from tablecraft.streaming.keyed_table import merge_batch
+
+    root = f"{workdir}/keyed"
+    first = spark.createDataFrame([(None, 1), ("a", 1)], "k string, n int")
+    merge_batch(first, 0, root, ["k"])
+    second = spark.createDataFrame([(None, 5)], "k string, n int")
+    merge_batch(second, 1, root, ["k"])
+    merge_batch(second, 1, root, ["k"])
+    assert _rows(read_current(spark, root)) == _rows(spark.createDataFrame([(None, 5), ("a", 1)], "k string, n int"))

@@ -32,9 +32,6 @@ SLASH_DATE_YEARS = ["2015", "2016", "2017"]
 # Starting year of the newest layout, which has no school-year column.
 NEWEST_LAYOUT_YEAR = 2018
 
-UNIFIED_COLUMNS = ["schoolId", "date", "schoolYear", "enrolled", "present", "absent", "released"]
-
-
 @dataclass(frozen=True)
 class Layout:
     """One delivery layout: which rows belong to it, its date pattern and school year."""

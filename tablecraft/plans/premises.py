@@ -19,7 +19,8 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, St
 
 from tablecraft.functions.clock import utc_date
 from tablecraft.functions.text import concat_key, split_item
-from tablecraft.operators.nested import collect_sorted, count_children, flatten_all, nest_children
+from tablecraft.operators.nested import count_children, flatten_all, nest_children
+from tablecraft.operators.ranking import first_per_key
 from tablecraft.operators.shape import append_by_name, conform
 from tablecraft.sources import jdbc
 from tablecraft.sources.files import read_xml
@@ -38,7 +39,20 @@ REGISTRY_SCHEMA = StructType([
     StructField("GEOCODESTATUS", StringType()),
 ])
 
-INSPECTION_FIELDS = ["business_id", "score", "date", "type"]
+INSPECTIONFIRST_INSPECTION_PER_PREMISE_SQL = """
+WITH p AS (
+  SELECT business_id, type, score, date,
+         COALESCE(CASE WHEN regexp_full_match(date, '[0-9]{8}') THEN CAST(try_strptime(date, '%Y%m%d') AS DATE) END,
+                  CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END) AS inspection_date
+  FROM inspections)
+SELECT business_id, inspection_date, type, score, date FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY business_id ORDER BY inspection_date ASC NULLS LAST,
+         type ASC NULLS FIRST, score ASC NULLS FIRST, date ASC NULLS FIRST) AS rn FROM p)
+WHERE rn = 1
+"""
+
+_FIELDS = ["business_id", "score", "date", "type"]
 
 
 def _with_id(mapping: dict[str, Column], county: str) -> dict[str, Column]:
@@ -145,6 +159,30 @@ def next_due(inspections: DataFrame, months: int = 6) -> DataFrame:
     )
 
 
+def inspection_date(text: str = "date") -> Column:
+    """An inspection date written ``yyyyMMdd`` or ``yyyy-MM-dd``; null otherwise."""
+    c = F.col(text)
+    return F.coalesce(
+        F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd")),
+        F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd")),
+    )
+
+
+def first_inspections(inspections: DataFrame) -> DataFrame:
+    """Each business's earliest inspection, whatever order the rows arrive in.
+
+    Rows are ordered by date (undated rows last), then type and score
+    (nulls first), then the raw date text; the smallest row per business is
+    kept with one partially aggregated ``min``.
+    """
+    parsed = inspections.select(
+        "business_id", inspection_date().isNull().alias("_undated"),
+        inspection_date().alias("inspection_date"), "type", "score", "date",
+    )
+    first = first_per_key(parsed, ["business_id"], ["_undated", "inspection_date", "type", "score", "date"])
+    return first.select("business_id", "inspection_date", "type", "score", "date")
+
+
 def read_registry_xml(spark: SparkSession, path: str, row_tag: str = "premise") -> DataFrame:
     """Read the flat registry delivered as XML, one element per premises row."""
     return read_xml(spark, path, row_tag, REGISTRY_SCHEMA)
@@ -205,6 +243,10 @@ def inspection_next_due(spark: SparkSession, base: str) -> DataFrame:
     return next_due(read_table(spark, base, "inspections"))
 
 
+def first_inspection_per_premise(spark: SparkSession, base: str) -> DataFrame:
+    return first_inspections(read_table(spark, base, "inspections"))
+
+
 _CONFORM_FLAT = """
 SELECT CAST(HSISID AS VARCHAR) AS datasetId, NAME AS name, ADDRESS1 AS address1, ADDRESS2 AS address2,
        CITY AS city, STATE AS state, POSTALCODE AS zip, PHONENUMBER AS tel,
@@ -268,6 +310,19 @@ WITH p AS (
 SELECT business_id, date, inspection_date, CAST(inspection_date + INTERVAL 6 MONTH AS DATE) AS next_due FROM p
 """
 
+FIRST_INSPECTION_PER_PREMISE_SQL = """
+WITH p AS (
+  SELECT business_id, type, score, date,
+         COALESCE(CASE WHEN regexp_full_match(date, '[0-9]{8}') THEN CAST(try_strptime(date, '%Y%m%d') AS DATE) END,
+                  CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END) AS inspection_date
+  FROM inspections)
+SELECT business_id, inspection_date, type, score, date FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY business_id ORDER BY inspection_date ASC NULLS LAST,
+         type ASC NULLS FIRST, score ASC NULLS FIRST, date ASC NULLS FIRST) AS rn FROM p)
+WHERE rn = 1
+"""
+
 _FIELDS = ["closing_date", "est_group_desc", "geolocation", "hours_of_operation", "id", "insp_freq",
            "opening_date", "premise_address1", "premise_address2", "premise_city", "premise_name",
            "premise_phone", "premise_state", "premise_zip", "risk", "rpt_area_desc", "seats", "status",

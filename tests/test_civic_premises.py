@@ -24,6 +24,7 @@ CASES = [
     (premises.inspected_premises, premises.INSPECTED_PREMISES_SQL),
     (premises.inspection_lists_by_premise, premises.INSPECTION_LISTS_BY_PREMISE_SQL),
     (premises.inspection_next_due, premises.INSPECTION_NEXT_DUE_SQL),
+    (premises.first_inspection_per_premise, premises.FIRST_INSPECTION_PER_PREMISE_SQL),
 ]
 
 
@@ -70,3 +71,13 @@ def test_flatten_rejects_name_clash(spark):
 def test_flatten_keeps_parent_of_empty_array(spark):
     df = spark.createDataFrame([(1, []), (2, None), (3, [7, 8])], "k int, xs array<int>")
     assert sorted(tuple(r) for r in flatten_all(df).collect()) == [(1, None), (2, None), (3, 7), (3, 8)]
+
+
+def test_first_inspection_ignores_arrival_order(spark):
+    rows = [(1, 90, "20190301", "Routine"), (1, None, "2019-01-05", "Complaint"), (1, 80, "bad", "Routine"),
+            (2, None, "20180101", "B"), (2, 70, "20180101", "A")]
+    df = spark.createDataFrame(rows, "business_id long, score int, date string, type string")
+    for parts in (1, 3):
+        got = {r.business_id: (str(r.inspection_date), r.type, r.date)
+               for r in premises.first_inspections(df.repartition(parts)).collect()}
+        assert got == {1: ("2019-01-05", "Complaint", "2019-01-05"), 2: ("2018-01-01", "A", "20180101")}

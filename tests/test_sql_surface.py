@@ -56,3 +56,14 @@ def test_partition_profile_and_cached_reports(spark, sf001):
         copies = replicate_rows(services, 3)
         assert copies.count() == 3 * services.count()
         assert copies.groupBy("copy").count().count() == 3
+
+
+def test_cluster_settings_scale_with_input():
+    from tablecraft.tuning import cluster_settings
+
+    big = cluster_settings(100 * 1024 ** 4, executors=1000, cores_per_executor=8, executor_memory_gb=32)
+    assert big["spark.sql.files.maxPartitionBytes"] == "256m"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+    small = cluster_settings(10 * 1024 ** 2, executors=1, cores_per_executor=8, executor_memory_gb=4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"

@@ -24,6 +24,7 @@ def cluster_settings(input_bytes: int, executors: int, cores_per_executor: int,
       holding a large share of the rows does not become one huge task.
     * Broadcast joins stay capped at a size every executor can hold many
       times over; larger sides fall back to sort-merge joins.
+    * Streaming state lives in RocksDB, off the JVM heap.
     """
     cores = max(1, executors * cores_per_executor)
     per_core_mib = executor_memory_gb * 1024 / max(1, cores_per_executor)
@@ -40,4 +41,6 @@ def cluster_settings(input_bytes: int, executors: int, cores_per_executor: int,
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
         "spark.sql.autoBroadcastJoinThreshold": f"{broadcast_mib}m",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }

@@ -1,12 +1,13 @@
 """A keyed table kept current by micro-batches: one Parquet snapshot per batch id.
 
 Each micro-batch writes the merged table to ``<root>/v=<batch id>``,
-starting from the newest complete snapshot with a smaller batch id.  A batch
-that is re-run after a failure therefore starts from the same base and
-overwrites its own folder with the same rows, which makes the sink
-idempotent; together with the stream's checkpoint this gives exactly-once
-results.  Readers take the newest folder holding Spark's ``_SUCCESS``
-marker.  Old snapshots are kept; retention is left to the table's owner.
+starting from the newest committed snapshot with a smaller batch id, and
+then appends its id to the version log ``<root>/_versions``.  A batch that
+is re-run after a failure starts from the same base and overwrites its own
+folder with the same rows, which makes the sink idempotent; together with
+the stream's checkpoint this gives exactly-once results.  Readers take the
+newest logged version, so a snapshot that was still being written is never
+read.  Old snapshots are kept; retention is left to the table's owner.
 
 Where Delta Lake is installed, ``MERGE INTO`` on a Delta table is the
 better home for the same upsert, as it rewrites only touched files.
@@ -18,33 +19,31 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.operators.ranking import best_per_key
 
 VERSION_PREFIX = "v="
+VERSION_LOG = "_versions"
 
 
-def _filesystem(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+def _log_path(root: str) -> str:
+    return f"{root.rstrip('/')}/{VERSION_LOG}"
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the snapshots under ``root`` that finished writing, ascending."""
-    fs, jroot = _filesystem(spark, root)
-    if not fs.exists(jroot):
-        return []
-    versions = []
-    for status in fs.listStatus(jroot):
-        name = status.getPath().getName()
-        if not name.startswith(VERSION_PREFIX):
-            continue
-        marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if fs.exists(marker):
-            versions.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(versions)
+def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
+    """The newest committed batch id (optionally below ``below``), or ``None``."""
+    try:
+        log = spark.read.schema("version long").json(_log_path(root))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+    if below is not None:
+        log = log.where(F.col("version") < below)
+    return log.agg(F.max("version")).first()[0]
 
 
 def snapshot_path(root: str, version: int) -> str:
@@ -52,11 +51,14 @@ def snapshot_path(root: str, version: int) -> str:
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest complete snapshot, or ``None`` before the first batch."""
-    versions = complete_versions(spark, root)
-    if not versions:
-        return None
-    return spark.read.parquet(snapshot_path(root, versions[-1]))
+    """The newest committed snapshot, or ``None`` before the first batch."""
+    version = latest_version(spark, root)
+    return None if version is None else spark.read.parquet(snapshot_path(root, version))
+
+
+def _commit(spark: SparkSession, root: str, version: int) -> None:
+    entry = spark.createDataFrame([(version,)], "version long")
+    entry.write.mode("append").json(_log_path(root))
 
 
 def merge_batch(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str],
@@ -71,8 +73,8 @@ def merge_batch(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str],
     a left anti join and the batch is appended.
     """
     spark = batch.sparkSession
-    base_versions = [v for v in complete_versions(spark, root) if v < batch_id]
-    stored = spark.read.parquet(snapshot_path(root, base_versions[-1])) if base_versions else None
+    base = latest_version(spark, root, below=batch_id)
+    stored = None if base is None else spark.read.parquet(snapshot_path(root, base))
     if stored is None:
         merged = best_per_key(batch, keys, rank_by) if rank_by else batch
     elif rank_by:
@@ -82,6 +84,7 @@ def merge_batch(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str],
         same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
         merged = stored.join(incoming, same_key, "left_anti").unionByName(batch)
     merged.write.mode("overwrite").parquet(snapshot_path(root, batch_id))
+    _commit(spark, root, batch_id)
 
 
 def upsert_into(root: str, keys: Sequence[str],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.plans import civic, drives, fires
 from tablecraft.streaming import jobs
-from tablecraft.streaming.keyed_table import complete_versions, read_current
+from tablecraft.streaming.keyed_table import latest_version, read_current
 
 
 def _rows(df):
@@ -29,7 +29,7 @@ def test_drive_counts_survive_restart(spark, workdir):
     jobs.drive_failure_counts_stream(spark, src, target, ckpt).awaitTermination()
     expected = drives.failure_counts(spark.createDataFrame(first + second, schema))
     assert _rows(read_current(spark, target)) == _rows(expected.select("model", "drive_days", "failures", "failure_rate"))
-    assert len(complete_versions(spark, target)) >= 2
+    assert latest_version(spark, target) >= 1
 
 
 def test_event_upsert_keeps_newest_version(spark, workdir):

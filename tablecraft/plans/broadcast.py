@@ -81,6 +81,18 @@ def commercial_share(logs: DataFrame, services: DataFrame, classes: DataFrame,
     return shares.orderBy(F.col("commercial_ratio").desc(), F.col("LogIdentifierID"))
 
 
+def daily_commercial_share(logs: DataFrame, services: DataFrame, classes: DataFrame,
+                           commercial: list[str] = COMMERCIAL_CLASSES) -> DataFrame:
+    """Commercial share per primary channel and log date, to follow changes over time."""
+    kept = logs.select("LogServiceID", "ProgramClassID", "LogDate",
+                       fixed_clock_seconds("Duration").alias("seconds"))
+    rows = kept.join(primary_channels(services), "LogServiceID").join(class_codes(classes), "ProgramClassID", "left")
+    return conditional_share(
+        rows, ["LogIdentifierID", "LogDate"], F.col("seconds"), F.col("ProgramClassCD").isin(commercial),
+        "duration_commercial", "duration_total", "commercial_ratio",
+    )
+
+
 def airtime_by_class(logs: DataFrame, classes: DataFrame) -> DataFrame:
     """Items, items with known airtime and airtime seconds per class code, all feeds."""
     rows = timed_logs(logs).join(class_codes(classes), "ProgramClassID", "left")
@@ -133,6 +145,14 @@ def commercial_share_by_channel(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def commercial_share_by_channel_and_day(spark: SparkSession, base: str) -> DataFrame:
+    """Commercial share of each primary channel's airtime per log date."""
+    return daily_commercial_share(
+        read_table(spark, base, "broadcast_logs"), read_table(spark, base, "log_services"),
+        read_table(spark, base, "program_classes"),
+    )
+
+
 def airtime_by_program_class(spark: SparkSession, base: str) -> DataFrame:
     """Items aired and airtime per program class code, over all feeds."""
     return airtime_by_class(read_table(spark, base, "broadcast_logs"),
@@ -181,6 +201,22 @@ FROM rows GROUP BY LogIdentifierID
 ORDER BY commercial_ratio DESC NULLS LAST, LogIdentifierID
 """
 
+COMMERCIAL_SHARE_BY_CHANNEL_AND_DAY_SQL = f"""
+WITH rows AS (
+  SELECT s.LogIdentifierID, l.LogDate, trim(c.ProgramClassCD) AS code, {_SECONDS_SQL} AS seconds
+  FROM broadcast_logs l
+  JOIN log_services s ON l.LogServiceID = s.LogServiceID AND s.PrimaryFG = 1
+  LEFT JOIN program_classes c ON l.ProgramClassID = c.ProgramClassID)
+SELECT LogIdentifierID, LogDate,
+       CAST(COALESCE(SUM(CASE WHEN code IN ('COM','PRC','PGI','PRO','LOC','SPO','MER','SOL')
+                              THEN seconds END), 0) AS BIGINT) AS duration_commercial,
+       CAST(COALESCE(SUM(seconds), 0) AS BIGINT) AS duration_total,
+       CAST(COALESCE(SUM(CASE WHEN code IN ('COM','PRC','PGI','PRO','LOC','SPO','MER','SOL')
+                              THEN seconds END), 0) AS DOUBLE)
+         / NULLIF(CAST(COALESCE(SUM(seconds), 0) AS DOUBLE), 0) AS commercial_ratio
+FROM rows GROUP BY LogIdentifierID, LogDate
+"""
+
 AIRTIME_BY_PROGRAM_CLASS_SQL = f"""
 SELECT trim(c.ProgramClassCD) AS ProgramClassCD, COUNT(*) AS items,
        COUNT({_SECONDS_SQL}) AS known_items,

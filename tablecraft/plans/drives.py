@@ -63,6 +63,13 @@ def failure_counts(days: DataFrame, keep_zero: bool = True) -> DataFrame:
                       "failure_rate", keep_zero)
 
 
+def failure_counts_by_capacity(days: DataFrame) -> DataFrame:
+    """Drive-days, failures and failure rate per model and reported capacity (GiB)."""
+    sized = days.withColumn("capacity_GB", F.col("capacity_bytes") / GIB)
+    return event_rate(sized, ["model", "capacity_GB"], F.col("failure") == 1, "drive_days", "failures",
+                      "failure_rate", keep_zero=True)
+
+
 def typed_layout(days: DataFrame) -> DataFrame:
     """Every ``smart*`` column as bigint (null when it cannot be held), order kept."""
     return cast_matching(days, lambda name: name.startswith("smart"), "bigint")
@@ -140,6 +147,11 @@ def drive_failure_counts_all_models(spark: SparkSession, base: str) -> DataFrame
     return failure_counts(read_table(spark, base, "drive_days"), keep_zero=True)
 
 
+def drive_failure_rate_by_capacity(spark: SparkSession, base: str) -> DataFrame:
+    """Failure rate per model and capacity, since some models come in several capacities."""
+    return failure_counts_by_capacity(read_table(spark, base, "drive_days"))
+
+
 def drive_days_typed(spark: SparkSession, base: str) -> DataFrame:
     return typed_layout(read_table(spark, base, "drive_days"))
 
@@ -180,6 +192,13 @@ SELECT model, COUNT(*) AS drive_days, COUNT(*) FILTER (WHERE failure = 1) AS fai
 FROM drive_days GROUP BY model
 """
 
+DRIVE_FAILURE_RATE_BY_CAPACITY_SQL = """
+SELECT model, capacity_bytes / 1073741824.0 AS capacity_GB, COUNT(*) AS drive_days,
+       COUNT(*) FILTER (WHERE failure = 1) AS failures,
+       (COUNT(*) FILTER (WHERE failure = 1))::DOUBLE / COUNT(*) AS failure_rate
+FROM drive_days GROUP BY model, capacity_bytes
+"""
+
 DRIVE_DAYS_TYPED_SQL = """
 SELECT date, serial_number, model, capacity_bytes, failure,
        TRY_CAST(smart_1_normalized AS BIGINT) AS smart_1_normalized,

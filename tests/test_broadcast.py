@@ -19,6 +19,12 @@ def test_commercial_share_on_odd_rows(spark, odd):
     assert_matches_sql(df, odd, bc.COMMERCIAL_SHARE_BY_CHANNEL_SQL)
 
 
+def test_daily_commercial_share_matches_sql(spark, sf001, odd):
+    for base in (sf001, odd):
+        assert_matches_sql(bc.commercial_share_by_channel_and_day(spark, base), base,
+                           bc.COMMERCIAL_SHARE_BY_CHANNEL_AND_DAY_SQL)
+
+
 def test_airtime_by_class_matches_sql(spark, sf001, odd):
     for base in (sf001, odd):
         assert_matches_sql(bc.airtime_by_program_class(spark, base), base, bc.AIRTIME_BY_PROGRAM_CLASS_SQL)

@@ -13,6 +13,7 @@ CASES = [
     (drives.drive_models_mixed_capacity, drives.DRIVE_MODELS_MIXED_CAPACITY_SQL, False),
     (drives.drive_failure_rate, drives.DRIVE_FAILURE_RATE_SQL, True),
     (drives.drive_failure_counts_all_models, drives.DRIVE_FAILURE_COUNTS_ALL_MODELS_SQL, False),
+    (drives.drive_failure_rate_by_capacity, drives.DRIVE_FAILURE_RATE_BY_CAPACITY_SQL, False),
     (drives.drive_days_typed, drives.DRIVE_DAYS_TYPED_SQL, False),
     (drives.drive_first_seen, drives.DRIVE_FIRST_SEEN_SQL, False),
     (drives.drive_smart_row_sum, drives.DRIVE_SMART_ROW_SUM_SQL, False),

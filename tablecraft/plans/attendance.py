@@ -89,10 +89,12 @@ def unify_layouts(frames: Mapping[str, DataFrame], layouts: list[Layout] = LAYOU
 
 
 def with_school_year(raw: DataFrame) -> DataFrame:
+    """Rows with the integer school year, keeping only the columns reports use."""
     return raw.select("schoolId", school_year().alias("schoolYear"), "enrolled", "present", "absent")
 
 
 def means_by_school_year(raw: DataFrame) -> DataFrame:
+    """Mean enrolled, present and absent pupils per school and school year."""
     return with_school_year(raw).groupBy("schoolId", "schoolYear").agg(
         F.avg("enrolled").alias("avg_enrolled"), F.avg("present").alias("avg_present"),
         F.avg("absent").alias("avg_absent"),
@@ -110,6 +112,7 @@ def enrollment_by_year(raw: DataFrame) -> DataFrame:
 
 
 def extremes_by_school_year(raw: DataFrame) -> DataFrame:
+    """Highest daily enrollment and lowest daily absence per school and year."""
     return with_school_year(raw).groupBy("schoolId", "schoolYear").agg(
         F.max("enrolled").alias("max_enrolled"), F.min("absent").alias("min_absent")
     )
@@ -176,6 +179,7 @@ def register_udfs(spark: SparkSession) -> None:
 
 
 def accounted_pupils(raw: DataFrame) -> DataFrame:
+    """Present plus absent plus released pupils per row, through the typed UDF."""
     return raw.select("schoolId", "date", "enrolled",
                       add_counts("present", "absent", "released").alias("accounted"))
 
@@ -195,54 +199,66 @@ def _raw(spark: SparkSession, base: str) -> DataFrame:
 
 
 def attendance_unified(spark: SparkSession, base: str) -> DataFrame:
+    """Daily attendance of all layouts in one typed table."""
     raw = _raw(spark, base)
     return unify_layouts({layout.name: raw for layout in LAYOUTS})
 
 
 def attendance_means_by_school_year(spark: SparkSession, base: str) -> DataFrame:
+    """Mean attendance figures per school and school year."""
     return means_by_school_year(_raw(spark, base))
 
 
 def enrollment_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """District enrollment per school year."""
     return enrollment_by_year(_raw(spark, base))
 
 
 def enrollment_gap_to_peak(spark: SparkSession, base: str) -> DataFrame:
+    """District enrollment per school year and its shortfall from the peak year."""
     return gap_to_peak(enrollment_by_year(_raw(spark, base)), "enrolled", "delta")
 
 
 def peak_enrollment_year(spark: SparkSession, base: str) -> DataFrame:
+    """The school year with the highest district enrollment (earliest on ties)."""
     return enrollment_by_year(_raw(spark, base)).orderBy(
         F.col("enrolled").desc(), F.col("schoolYear").asc()).limit(1)
 
 
 def attendance_extremes_by_school_year(spark: SparkSession, base: str) -> DataFrame:
+    """Highest enrollment and lowest absence per school and year."""
     return extremes_by_school_year(_raw(spark, base))
 
 
 def absenteeism_by_school(spark: SparkSession, base: str) -> DataFrame:
+    """Absenteeism percentage per school averaging more than ten pupils."""
     return absenteeism(_raw(spark, base))
 
 
 def absenteeism_extremes(spark: SparkSession, base: str) -> DataFrame:
+    """The five schools with the lowest and the five with the highest absenteeism."""
     return absenteeism_rankings(_raw(spark, base))
 
 
 def distinct_schools(spark: SparkSession, base: str) -> DataFrame:
+    """The schools that report attendance."""
     return _raw(spark, base).select("schoolId").distinct()
 
 
 def attendance_years_compared(spark: SparkSession, base: str, year1: int = 2010,
                               year2: int = 2016) -> DataFrame:
+    """Mean daily enrollment per school in two school years side by side."""
     return years_compared(_raw(spark, base), year1, year2)
 
 
 def attendance_sample_half(spark: SparkSession, base: str, fraction: float = 0.5,
                            seed: int = 42) -> DataFrame:
+    """A repeatable content-hash sample of the unified attendance rows."""
     return content_sample(attendance_unified(spark, base), fraction, seed)
 
 
 def attendance_udf_total(spark: SparkSession, base: str) -> DataFrame:
+    """Pupils accounted for per attendance row, next to enrollment."""
     return accounted_pupils(_raw(spark, base))
 
 

@@ -56,6 +56,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_frequency(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most frequent words of the document texts."""
     return top_words(read_table(spark, base, "documents"))
 
 

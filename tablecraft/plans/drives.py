@@ -126,24 +126,29 @@ def read_daily_snapshots(spark: SparkSession, folder: str, pattern: str = "2019-
 
 
 def drive_failed_serials(spark: SparkSession, base: str) -> DataFrame:
+    """Failed drives with their first failure date and model."""
     return failed_serials(read_table(spark, base, "drive_days"))
 
 
 def drive_capacity_by_model(spark: SparkSession, base: str) -> DataFrame:
+    """Capacity range per model in GiB, largest first."""
     return capacity_by_model(read_table(spark, base, "drive_days")).orderBy(
         F.col("max_GB").desc(), F.col("model"))
 
 
 def drive_models_mixed_capacity(spark: SparkSession, base: str) -> DataFrame:
+    """Models reported with more than one capacity."""
     return models_mixed_capacity(read_table(spark, base, "drive_days"))
 
 
 def drive_failure_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Failure rate per model that failed at least once, highest first."""
     return failure_counts(read_table(spark, base, "drive_days"), keep_zero=False).orderBy(
         F.col("failure_rate").desc(), F.col("model"))
 
 
 def drive_failure_counts_all_models(spark: SparkSession, base: str) -> DataFrame:
+    """Drive-days, failures and failure rate for every model."""
     return failure_counts(read_table(spark, base, "drive_days"), keep_zero=True)
 
 
@@ -153,14 +158,17 @@ def drive_failure_rate_by_capacity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drive_days_typed(spark: SparkSession, base: str) -> DataFrame:
+    """Drive snapshots with every smart counter as bigint."""
     return typed_layout(read_table(spark, base, "drive_days"))
 
 
 def drive_first_seen(spark: SparkSession, base: str) -> DataFrame:
+    """Each drive's first and last day, first model and capacity, days reported."""
     return first_seen(read_table(spark, base, "drive_days"))
 
 
 def drive_smart_row_sum(spark: SparkSession, base: str) -> DataFrame:
+    """Sum of the raw smart counters of every snapshot."""
     return raw_counter_sum(read_table(spark, base, "drive_days"))
 
 

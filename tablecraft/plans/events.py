@@ -14,6 +14,7 @@ def props_inferred(events: DataFrame) -> DataFrame:
 
 
 def event_props_inferred(spark: SparkSession, base: str) -> DataFrame:
+    """Event ids with their JSON properties as typed columns."""
     return props_inferred(read_table(spark, base, "events"))
 
 

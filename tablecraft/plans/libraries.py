@@ -55,6 +55,7 @@ def read_library_hours(spark: SparkSession, path: str) -> DataFrame:
 
 
 def library_open_at(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each library is open at each default probe time."""
     return open_at(read_table(spark, base, "library_hours"))
 
 

@@ -104,10 +104,12 @@ def clean_counts_table(df: DataFrame, code_col: str, count_cols: Sequence[str],
 
 
 def order_line_statistics(spark: SparkSession, base: str) -> DataFrame:
+    """Line statistics per return flag and line status."""
     return line_statistics(read_table(spark, base, "lineitem"))
 
 
 def customer_supplier_zip(spark: SparkSession, base: str) -> DataFrame:
+    """The n-th customer beside the n-th supplier, by key order."""
     return pair_customers_suppliers(read_table(spark, base, "customer"), read_table(spark, base, "supplier"))
 
 

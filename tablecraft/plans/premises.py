@@ -82,10 +82,12 @@ def nested_mapping(county: str) -> dict[str, Column]:
 
 
 def conform_flat(registry: DataFrame, county: str = COUNTY_A) -> DataFrame:
+    """The flat registry in the canonical premises schema, tagged with ``county``."""
     return conform(registry, flat_mapping(county))
 
 
 def conform_nested(documents: DataFrame, county: str = COUNTY_B) -> DataFrame:
+    """The nested registry documents in the canonical premises schema, tagged with ``county``."""
     return conform(documents, nested_mapping(county))
 
 
@@ -107,6 +109,7 @@ def load_merged_registry(spark: SparkSession, sources: Mapping[str, tuple[str, s
 
 
 def counts_by_type(merged: DataFrame) -> DataFrame:
+    """Premises per county and facility type (null type is its own group)."""
     return merged.groupBy("county", "type").agg(F.count(F.lit(1)).alias("premises"))
 
 
@@ -186,14 +189,17 @@ def read_inspections_db(spark: SparkSession, url: str, table: str, lower: int, u
 
 
 def registry_conform_flat(spark: SparkSession, base: str) -> DataFrame:
+    """County A's flat registry in the canonical schema."""
     return conform_flat(read_table(spark, base, "registry_flat"))
 
 
 def registry_conform_nested(spark: SparkSession, base: str) -> DataFrame:
+    """County B's nested registry in the canonical schema."""
     return conform_nested(read_table(spark, base, "registry_nested"))
 
 
 def registry_merged(spark: SparkSession, base: str) -> DataFrame:
+    """Both county registries conformed and appended by name."""
     return load_merged_registry(spark, {
         "flat": (f"{base}/registry_flat.parquet", COUNTY_A),
         "nested": (f"{base}/registry_nested.parquet", COUNTY_B),
@@ -201,36 +207,44 @@ def registry_merged(spark: SparkSession, base: str) -> DataFrame:
 
 
 def registry_counts_by_type(spark: SparkSession, base: str) -> DataFrame:
+    """Premises per county and facility type across both registries."""
     return counts_by_type(registry_merged(spark, base))
 
 
 def registry_flatten_all(spark: SparkSession, base: str) -> DataFrame:
+    """The nested registry documents flattened completely."""
     return flatten_all(read_table(spark, base, "registry_nested"))
 
 
 def restaurant_inspection_docs(spark: SparkSession, base: str) -> DataFrame:
+    """Inspected registry rows, each with the sorted array of its inspections."""
     return inspection_documents(read_table(spark, base, "registry_flat"),
                                 read_table(spark, base, "inspections"))
 
 
 def inspection_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Inspections per registry row, zero when never inspected, most first."""
     return inspection_counts(read_table(spark, base, "registry_flat"),
                              read_table(spark, base, "inspections"))
 
 
 def inspected_premises(spark: SparkSession, base: str) -> DataFrame:
+    """Registry rows with at least one inspection, each once."""
     return inspected(read_table(spark, base, "registry_flat"), read_table(spark, base, "inspections"))
 
 
 def inspection_lists_by_premise(spark: SparkSession, base: str) -> DataFrame:
+    """Sorted scores and distinct types per inspected business id."""
     return lists_by_business(read_table(spark, base, "inspections"))
 
 
 def inspection_next_due(spark: SparkSession, base: str) -> DataFrame:
+    """Each inspection's parsed date and the date six months later."""
     return next_due(read_table(spark, base, "inspections"))
 
 
 def first_inspection_per_premise(spark: SparkSession, base: str) -> DataFrame:
+    """Each business's earliest inspection."""
     return first_inspections(read_table(spark, base, "inspections"))
 
 

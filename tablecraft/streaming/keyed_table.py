@@ -47,6 +47,7 @@ def latest_version(spark: SparkSession, root: str, below: int | None = None) ->
 
 
 def snapshot_path(root: str, version: int) -> str:
+    """Folder of the snapshot written by micro-batch ``version``."""
     return f"{root.rstrip('/')}/{VERSION_PREFIX}{version:012d}"
 
 

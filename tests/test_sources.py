@@ -88,3 +88,10 @@ def test_bulk_lines_carry_ids(spark, workdir):
     sinks.write_search_index(df, "things", id_col="id", bulk_path=f"{workdir}/b")
     lines = [r.value for r in spark.read.text(f"{workdir}/b").collect()]
     assert lines == ['{"index":{"_index":"things","_id":"7"}}', '{"id":7,"v":"a"}']
+
+
+def test_star_quoted_semicolon_dialect_with_multiline_records(spark, workdir):
+    _write(f"{workdir}/s/a.csv", b"id;txt\n1;*a;b*\n2;*two\nlines*\n3;plain\n")
+    df = read_delimited(spark, f"{workdir}/s", "id int, txt string", sep=";", quote="*", escape="*",
+                        multiline=True)
+    assert [tuple(r) for r in df.orderBy("id").collect()] == [(1, "a;b"), (2, "two\nlines"), (3, "plain")]

@@ -10,7 +10,7 @@ from tablecraft.functions.columns import as_column
 # Two digits at characters 1-2, 4-5 and 7-8; characters 3 and 6 may be anything.
 FIXED_CLOCK = r"^[0-9]{2}[\s\S][0-9]{2}[\s\S][0-9]{2}"
 # A time of day written HH:MM:SS with hours 00-23.
-TIME_OF_DAY = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+TIME_OF_DAY = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def fixed_clock_seconds(text) -> Column:

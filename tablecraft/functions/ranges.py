@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import as_column, as_value
 
-# One range written HHhMM-HHhMM, for example 06h00-08h15.
-H_RANGE = r"^([01][0-9]|2[0-3])h([0-5][0-9])-([01][0-9]|2[0-3])h([0-5][0-9])$"
+# One range written HHhMM-HHhMM, for example 06h00-08h15; ``\z`` is the very end
+# of the text (``$`` would also accept a trailing line break).
+H_RANGE_BODY = r"([01][0-9]|2[0-3])h([0-5][0-9])-([01][0-9]|2[0-3])h([0-5][0-9])"
+H_RANGE = "^" + H_RANGE_BODY + r"\z"
 # One range written HH:MM-HH:MM inside free text, for example 09:00-12:00.
 COLON_RANGE = r"([0-9]{2}):([0-9]{2})-([0-9]{2}):([0-9]{2})"
 
@@ -42,7 +44,7 @@ def literal_range_bounds(ranges: str, sep: str = ";", first_only: bool = False)
         pieces = pieces[:1]
     bounds = []
     for piece in pieces:
-        m = re.fullmatch(H_RANGE[1:-1], piece)
+        m = re.fullmatch(H_RANGE_BODY, piece)
         if m:
             h1, m1, h2, m2 = (int(g) for g in m.groups())
             bounds.append(((h1 * 60 + m1) * 60, (h2 * 60 + m2) * 60))

@@ -142,7 +142,7 @@ def lists_by_business(inspections: DataFrame) -> DataFrame:
 
 def next_due(inspections: DataFrame, months: int = 6) -> DataFrame:
     """Each inspection's date read as ``yyyyMMdd`` and the date ``months`` later (clamped)."""
-    parsed = F.when(F.col("date").rlike(r"^[0-9]{8}$"), F.try_to_date("date", "yyyyMMdd"))
+    parsed = F.when(F.col("date").rlike(r"^[0-9]{8}\z"), F.try_to_date("date", "yyyyMMdd"))
     return inspections.select(
         "business_id", "date", parsed.alias("inspection_date"),
         F.add_months(parsed, months).alias("next_due"),
@@ -153,8 +153,8 @@ def inspection_date(text: str = "date") -> Column:
     """An inspection date written ``yyyyMMdd`` or ``yyyy-MM-dd``; null otherwise."""
     c = F.col(text)
     return F.coalesce(
-        F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd")),
-        F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd")),
+        F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd")),
+        F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd")),
     )
 
 

@@ -80,3 +80,9 @@ def test_ranges_boundaries(spark):
     assert {r[0]: r[2] for r in only_first.collect()}[3] is True
     reversed_range = {r[0]: r[2] for r in bc.flag_time_ranges(rows, "21h00-20h00;bad").collect()}
     assert reversed_range[3] is False
+
+
+def test_trailing_line_break_is_not_a_valid_range_or_time(spark):
+    rows = spark.createDataFrame([(1, "07:00:00"), (2, "07:00:00\n")], "BroadcastLogID long, StartTime string")
+    with_break = {r[0]: r[2] for r in bc.flag_time_ranges(rows, F.lit("06h00-08h15\n")).collect()}
+    assert with_break == {1: False, 2: None}

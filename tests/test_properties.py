@@ -78,3 +78,57 @@ def test_results_do_not_depend_on_partitioning(spark, rows, parts):
     numbered = dense_sequence(keyed.repartition(parts), ["k", "id"], "n", partitions=parts)
     got = [r.n for r in numbered.orderBy("k", "id").collect()]
     assert got == list(range(1, len(rows) + 1))
+
+
+piece = st.one_of(
+    st.builds(lambda a, b, c, d: f"{a:02d}h{b:02d}-{c:02d}h{d:02d}",
+              st.integers(0, 25), st.integers(0, 61), st.integers(0, 25), st.integers(0, 61)),
+    st.sampled_from(["", "bad", "6h00-7h00", "06h00-07h00 "]),
+)
+
+
+@SETTINGS
+@given(st.lists(piece, min_size=1, max_size=4), st.lists(st.integers(0, 86399), min_size=1, max_size=10),
+       st.booleans())
+def test_literal_and_per_row_range_lists_agree(spark, pieces, seconds, first_only):
+    from tablecraft.functions.ranges import in_time_ranges
+
+    ranges = ";".join(pieces)
+    df = spark.createDataFrame([(s, ranges) for s in seconds] + [(None, ranges)], "t int, r string")
+    got = df.select(in_time_ranges("t", ranges, first_only=first_only).alias("a"),
+                    in_time_ranges("t", F.col("r"), first_only=first_only).alias("b")).collect()
+    assert all(row.a == row.b for row in got)
+
+
+def _open_brute_force(text, minute):
+    """Plain-Python statement of the opening-hours rule, for comparison."""
+    import re
+
+    if text is None:
+        return None
+    if text.strip(" ").lower() == "closed":
+        return False
+    for m in re.finditer(r"([0-9]{2}):([0-9]{2})-([0-9]{2}):([0-9]{2})", text):
+        h1, m1, h2, m2 = (int(g) for g in m.groups())
+        if h1 <= 23 and m1 <= 59 and h2 <= 23 and m2 <= 59 and h1 * 60 + m1 <= minute <= h2 * 60 + m2:
+            return True
+    return False
+
+
+hours_text = st.one_of(
+    st.none(),
+    st.sampled_from(["closed", " CLOSED ", "Closed", "9am-5pm", "09:00 - 17:00", ""]),
+    st.lists(st.builds(lambda a, b, c, d: f"{a:02d}:{b:02d}-{c:02d}:{d:02d}", st.integers(0, 25),
+                       st.integers(0, 61), st.integers(0, 25), st.integers(0, 61)),
+             min_size=1, max_size=3).map(" and ".join),
+)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(hours_text, st.integers(0, 1439)), min_size=1, max_size=12))
+def test_opening_hours_match_brute_force(spark, rows):
+    from tablecraft.functions.ranges import open_in_hours
+
+    df = spark.createDataFrame(rows, "h string, m int")
+    got = [r.o for r in df.select(open_in_hours("h", "m").alias("o"), "h", "m").collect()]
+    assert got == [_open_brute_force(h, m) for h, m in rows]

@@ -16,12 +16,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
-from tablecraft.operators.metrics import gap_to_peak
+from tablecraft.functions.udfs import add_counts, register
+from tablecraft.operators.metrics import gap_to_peak, ratio_of_period_stats
 from tablecraft.operators.ranking import ranked_lists
 from tablecraft.operators.shape import append_by_name, content_sample
 from tablecraft.sources import jdbc
@@ -123,15 +122,10 @@ def absenteeism(raw: DataFrame, min_enrolled: float = 10) -> DataFrame:
 
     Only schools averaging more than ``min_enrolled`` pupils are kept.
     """
-    yearly = with_school_year(raw).groupBy("schoolId", "schoolYear").agg(
-        F.max("enrolled").alias("peak"), F.avg("absent").alias("mean_absent")
-    )
-    per_school = yearly.groupBy("schoolId").agg(
-        F.avg("peak").alias("avg_enrolled"), F.avg("mean_absent").alias("avg_absent")
-    )
-    return per_school.where(F.col("avg_enrolled") > min_enrolled).withColumn(
-        "absent_pct", F.col("avg_absent") / F.col("avg_enrolled") * 100
-    )
+    return ratio_of_period_stats(
+        with_school_year(raw), "schoolId", "schoolYear", F.avg("absent"), F.max("enrolled"),
+        ("avg_absent", "avg_enrolled", "absent_pct"), min_enrolled,
+    ).select("schoolId", "avg_enrolled", "avg_absent", "absent_pct")
 
 
 def absenteeism_rankings(raw: DataFrame, k: int = 5) -> DataFrame:
@@ -165,17 +159,9 @@ def years_compared(raw: DataFrame, year1: int, year2: int) -> DataFrame:
     )
 
 
-@F.pandas_udf(IntegerType())
-def add_counts(a: pd.Series, b: pd.Series, c: pd.Series) -> pd.Series:
-    """Typed vectorised sum of three pupil counts; null when any count is null."""
-    total = a.astype("Int64") + b.astype("Int64") + c.astype("Int64")
-    fits = total.between(-(2 ** 31), 2 ** 31 - 1)
-    return total.where(fits).astype("Int32")
-
-
 def register_udfs(spark: SparkSession) -> None:
     """Make ``add_counts`` callable from SQL."""
-    spark.udf.register("add_counts", add_counts)
+    register(spark)
 
 
 def accounted_pupils(raw: DataFrame) -> DataFrame:

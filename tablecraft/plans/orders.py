@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 
-from tablecraft.functions.codes import parse_int, recode, strip_thousands
-from tablecraft.functions.columns import as_column
+from tablecraft.operators.cleaning import clean_counts_table
+from tablecraft.operators.metrics import period_change
 from tablecraft.operators.nested import flatten_lines, unpack_json_array
-from tablecraft.operators.ranking import ranked_lists, zip_by_position
+from tablecraft.operators.ranking import zip_by_position
 from tablecraft.tables import read_table
 
 ORDER_ELEMENT_SCHEMA = StructType([
@@ -24,10 +24,6 @@ ORDER_ELEMENT_SCHEMA = StructType([
     StructField("o_orderdate", TimestampNTZType()),
 ])
 
-# Department codes written with letters, and the numeric code they count under.
-LETTER_DEPARTMENTS = {"2A": "20", "2B": "20"}
-
-
 def line_statistics(lines: DataFrame) -> DataFrame:
     """Lines, whole quantity, total and mean price per return flag and line status."""
     return lines.groupBy("l_returnflag", "l_linestatus").agg(
@@ -57,49 +53,6 @@ def pair_customers_suppliers(customers: DataFrame, suppliers: DataFrame) -> Data
                            ["c_custkey"], ["s_suppkey"], "pos")
 
 
-def period_change(wide: DataFrame, label: str, start: str, end: str, scale: float = 1_000_000,
-                  exclude: Sequence[str] = (), min_gain: float = 99_999, k: int = 25) -> DataFrame:
-    """The ``k`` biggest decliners and gainers between two columns of a wide table.
-
-    ``change = round((end - start) * scale)``; decliners have change <= 0,
-    gainers change > ``min_gain``.  Null labels, null changes and excluded
-    labels are dropped.  Each list is a distributed top-k.
-    """
-    change = F.round((as_column(end) - as_column(start)) * scale).cast("bigint")
-    rows = wide.select(as_column(label).alias("label"), change.alias("change")).where(
-        F.col("label").isNotNull() & F.col("change").isNotNull()
-    )
-    if exclude:
-        rows = rows.where(~F.col("label").isin(list(exclude)))
-    lists = {
-        "decliner": [F.col("change").asc(), F.col("label").asc()],
-        "gainer": [F.col("change").desc(), F.col("label").asc()],
-    }
-    filters: dict[str, Column] = {"decliner": F.col("change") <= 0, "gainer": F.col("change") > min_gain}
-    parts = [ranked_lists(rows.where(filters[name]), {name: order}, k) for name, order in lists.items()]
-    return parts[0].unionByName(parts[1]).select("group", "rank", "label", "change")
-
-
-def clean_counts_table(df: DataFrame, code_col: str, count_cols: Sequence[str],
-                       recodes: dict[str, str] = LETTER_DEPARTMENTS) -> DataFrame:
-    """Recode letter codes, strip thousands separators, cast counts to int, drop unnamed columns.
-
-    Rows are never merged: recoded departments stay separate rows.  Columns
-    whose header was empty (read as ``_c<n>``) are dropped.
-    """
-    count_cols = list(count_cols)
-    keep = [c for c in df.columns if not (c.startswith("_c") and c[2:].isdigit())]
-    out = []
-    for c in keep:
-        if c == code_col:
-            out.append(parse_int(recode(c, recodes)).alias(c))
-        elif c in count_cols:
-            out.append(parse_int(strip_thousands(c)).alias(c))
-        else:
-            out.append(as_column(c))
-    return df.select(*out)
-
-
 # --- jobs over a folder of tables -------------------------------------------------
 
 

@@ -67,3 +67,15 @@ def test_cluster_settings_scale_with_input():
     small = cluster_settings(10 * 1024 ** 2, executors=1, cores_per_executor=8, executor_memory_gb=4)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
     assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_string_udf_equals_native_concat(spark, sf001):
+    from tablecraft.functions.udfs import join_words, register
+
+    register(spark)
+    parts = spark.read.parquet(f"{sf001}/registry_flat.parquet").select("NAME", "CITY")
+    parts = parts.unionByName(spark.createDataFrame([(None, "x"), ("y", None)], "NAME string, CITY string"))
+    via_udf = parts.select(join_words("NAME", "CITY").alias("j"))
+    native = parts.select(F.concat("NAME", F.lit(" "), "CITY").alias("j"))
+    assert _rows(via_udf) == _rows(native)
+    assert _rows(spark.sql("SELECT join_words(NAME, CITY) AS j FROM {p}", p=parts)) == _rows(native)

@@ -132,3 +132,32 @@ def test_opening_hours_match_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "h string, m int")
     got = [r.o for r in df.select(open_in_hours("h", "m").alias("o"), "h", "m").collect()]
     assert got == [_open_brute_force(h, m) for h, m in rows]
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    """One key with a third of all rows: results stay whole and exact."""
+    from tablecraft.operators.nested import nest_children
+    from tablecraft.plans.drives import first_seen
+
+    n = 3000
+    base = spark.range(0, n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 97).cast("string"))).alias("k"),
+        (F.col("id") % 50).cast("int").alias("u"),
+        F.col("id").cast("string").alias("t"),
+    ).repartition(8)
+    best = {r.k: (r.u, r.t) for r in best_per_key(base, ["k"], ["u", "t"]).collect()}
+    rows = base.collect()
+    expected = {}
+    for r in rows:
+        if r.k not in expected or (r.u, r.t) > expected[r.k]:
+            expected[r.k] = (r.u, r.t)
+    assert best == expected
+    days = base.select(F.col("k").alias("serial_number"),
+                       F.date_add(F.lit("2019-01-01").cast("date"), F.col("u")).alias("date"),
+                       F.lit("m").alias("model"), F.lit(1).cast("bigint").alias("capacity_bytes"))
+    hot = [r for r in first_seen(days).collect() if r.serial_number == "hot"][0]
+    assert hot.days_reported == len({r.u for r in rows if r.k == "hot"})
+    parents = spark.createDataFrame([("hot",), ("k1",)], "k string")
+    docs = nest_children(parents, base, "k", "k", ["u", "t"], ["u", "t"], "items")
+    sizes = {r.k: len(r["items"]) for r in docs.collect()}
+    assert sizes == {"hot": n // 3, "k1": sum(1 for r in rows if r.k == "k1")}

@@ -49,6 +49,42 @@ def open_at(libraries: DataFrame, probes: Sequence[str] = DEFAULT_PROBES,
     return rows.select("Council_ID", "Name", "probe", opened.alias("opened"))
 
 
+# SQL-bodied function with the same rule as ``open_in_hours``; Spark inlines
+# it into the plan, so SQL callers get JVM evaluation too.
+OPEN_IN_HOURS_FUNCTION = r"""
+CREATE OR REPLACE TEMPORARY FUNCTION open_in_hours(hours STRING, minute INT) RETURNS BOOLEAN
+RETURN CASE WHEN hours IS NULL THEN NULL
+            WHEN lower(trim(hours)) = 'closed' THEN FALSE
+            ELSE exists(regexp_extract_all(hours, '([0-9]{2}):([0-9]{2})-([0-9]{2}):([0-9]{2})', 0),
+                        r -> int(substr(r, 1, 2)) <= 23 AND int(substr(r, 4, 2)) <= 59
+                             AND int(substr(r, 7, 2)) <= 23 AND int(substr(r, 10, 2)) <= 59
+                             AND int(substr(r, 1, 2)) * 60 + int(substr(r, 4, 2)) <= minute
+                             AND minute <= int(substr(r, 7, 2)) * 60 + int(substr(r, 10, 2)))
+       END
+"""
+
+
+def register_sql_functions(spark: SparkSession) -> None:
+    """Define ``open_in_hours(hours, minute)`` for SQL in this session."""
+    spark.sql(OPEN_IN_HOURS_FUNCTION)
+
+
+def open_at_sql(spark: SparkSession, libraries: DataFrame, probes: Sequence[str] = DEFAULT_PROBES) -> DataFrame:
+    """The open-at report written in SQL with the registered function."""
+    register_sql_functions(spark)
+    probe_list = ", ".join(f"TIMESTAMP '{p}+00:00'" for p in probes)
+    days = ", ".join(DAY_COLUMNS)
+    return spark.sql(
+        "SELECT Council_ID, Name, probe, "
+        "CASE WHEN weekday(date_from_unix_date(CAST(floor(unix_micros(probe) / 86400000000) AS INT))) = 6 "
+        "THEN FALSE ELSE open_in_hours("
+        f"get(array({days}), weekday(date_from_unix_date(CAST(floor(unix_micros(probe) / 86400000000) AS INT)))), "
+        "CAST(floor(pmod(unix_micros(probe), 86400000000) / 60000000) AS INT)) END AS opened "
+        f"FROM {{libraries}} LATERAL VIEW explode(array({probe_list})) p AS probe",
+        libraries=libraries,
+    )
+
+
 def read_library_hours(spark: SparkSession, path: str) -> DataFrame:
     """Read the headed Windows-1252 opening-hours CSV, every column as text."""
     return read_cp1252_csv(spark, path, all_strings(LIBRARY_COLUMNS), header=True, multiline=True)

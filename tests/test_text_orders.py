@@ -92,3 +92,13 @@ def test_word_counts_match_token_by_token(spark, sf001, odd):
     made_up = spark.createDataFrame([("  Two  spaces\nnewline 'quoted' ÉTÉ été x-y",)], "text string")
     assert sorted(map(tuple, corpus.word_counts(made_up).collect())) == sorted(
         map(tuple, corpus.word_counts_by_token(made_up).collect()))
+
+
+def test_open_at_in_sql_equals_dataframe_form(spark, sf001, odd):
+    for base in (sf001, odd):
+        libs = spark.read.parquet(f"{base}/library_hours.parquet")
+        sql_rows = libraries.open_at_sql(spark, libs).collect()
+        df_rows = libraries.open_at(libs).collect()
+        key = lambda r: (r.Council_ID, r.probe)
+        assert sorted(map(tuple, sql_rows), key=repr) == sorted(map(tuple, df_rows), key=repr)
+        assert len(sql_rows) == 5 * libs.count() and len({key(r) for r in sql_rows}) == len(sql_rows)

@@ -161,3 +161,25 @@ def test_hot_key_holding_a_third_of_rows(spark):
     docs = nest_children(parents, base, "k", "k", ["u", "t"], ["u", "t"], "items")
     sizes = {r.k: len(r["items"]) for r in docs.collect()}
     assert sizes == {"hot": n // 3, "k1": sum(1 for r in rows if r.k == "k1")}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(st.none(), st.lists(st.integers(0, 9), max_size=3)),
+                          st.one_of(st.none(), st.lists(st.integers(0, 9), max_size=3)),
+                          st.booleans()), min_size=1, max_size=6))
+def test_flatten_all_multiplies_sibling_arrays(spark, docs):
+    import itertools
+
+    from tablecraft.operators.nested import flatten_all
+
+    rows = [(i, (a, None if null_struct else (b, "t"))) for i, (a, b, null_struct) in enumerate(docs)]
+    df = spark.createDataFrame(rows, "id int, s struct<a: array<int>, g: struct<b: array<int>, name: string>>")
+    out = flatten_all(df)
+    assert out.columns == ["id", "s_a", "s_g_b", "s_g_name"]
+    expected = []
+    for i, (a, b, null_struct) in enumerate(docs):
+        b = None if null_struct else b
+        name = None if null_struct else "t"
+        for x, y in itertools.product(a or [None], b or [None]):
+            expected.append((i, x, y, name))
+    assert _rows(out) == sorted(expected, key=repr)

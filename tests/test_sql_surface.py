@@ -79,3 +79,14 @@ def test_string_udf_equals_native_concat(spark, sf001):
     native = parts.select(F.concat("NAME", F.lit(" "), "CITY").alias("j"))
     assert _rows(via_udf) == _rows(native)
     assert _rows(spark.sql("SELECT join_words(NAME, CITY) AS j FROM {p}", p=parts)) == _rows(native)
+
+
+def test_sample_by_key_keeps_whole_keys(spark, sf001):
+    from tablecraft.operators.shape import content_sample
+
+    orders = spark.read.parquet(f"{sf001}/orders.parquet")
+    kept = content_sample(orders, 0.3, 11, key=["o_custkey"])
+    custs = kept.select("o_custkey").distinct()
+    whole = orders.join(custs, "o_custkey", "left_semi")
+    assert whole.count() == kept.count()
+    assert 0.2 < custs.count() / orders.select("o_custkey").distinct().count() < 0.4

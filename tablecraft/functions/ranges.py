@@ -1,8 +1,10 @@
 """Tests of a time of day against lists of clock ranges held as text.
 
-Both tests run as JVM expressions (``split``/``regexp_extract_all`` plus the
-``exists`` higher-order function), so they stay inside whole-stage codegen
-instead of calling Python per row.
+Both tests run as JVM expressions, never calling Python per row.  A range
+list given as a parameter becomes plain comparisons inside whole-stage
+codegen; range texts held per row are split and tested with the ``exists``
+higher-order function, which Spark evaluates interpreted but still in the
+JVM.
 """
 
 from __future__ import annotations
@@ -68,7 +70,7 @@ def in_time_ranges(second_of_day, ranges, sep: str = ";", first_only: bool = Fal
         for start, end in literal_range_bounds(ranges, sep, first_only):
             hit = hit | ((t >= start) & (t <= end))
         return F.when(t.isNotNull(), hit)
-    pieces = F.split(as_value(ranges), sep)
+    pieces = F.split(as_value(ranges), re.escape(sep))
     if first_only:
         pieces = F.slice(pieces, 1, 1)
 

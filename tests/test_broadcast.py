@@ -86,3 +86,16 @@ def test_trailing_line_break_is_not_a_valid_range_or_time(spark):
     rows = spark.createDataFrame([(1, "07:00:00"), (2, "07:00:00\n")], "BroadcastLogID long, StartTime string")
     with_break = {r[0]: r[2] for r in bc.flag_time_ranges(rows, F.lit("06h00-08h15\n")).collect()}
     assert with_break == {1: False, 2: None}
+
+
+def test_malformed_per_row_ranges_never_raise(spark):
+    rows = spark.createDataFrame([(100, "junk;;xxhyy-zzhww"), (25200, "bad;06h00-08h15"), (1, None)],
+                                 "t int, r string")
+    got = [r.hit for r in rows.select(in_time_ranges_col("t", "r").alias("hit")).collect()]
+    assert got == [False, True, None]
+
+
+def in_time_ranges_col(t, r):
+    from tablecraft.functions.ranges import in_time_ranges
+
+    return in_time_ranges(t, F.col(r))

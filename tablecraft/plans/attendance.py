@@ -24,6 +24,7 @@ from tablecraft.operators.metrics import gap_to_peak, ratio_of_period_stats
 from tablecraft.operators.ranking import ranked_lists
 from tablecraft.operators.shape import append_by_name, content_sample
 from tablecraft.sources import jdbc
+from tablecraft.sources.files import all_strings, read_delimited
 from tablecraft.tables import read_table
 
 # School years (by starting year) whose files write dates as MM/dd/yyyy.
@@ -67,26 +68,54 @@ def school_year() -> Column:
     )
 
 
-def conform_layout(raw: DataFrame, layout: Layout) -> DataFrame:
-    """Rows of one layout with the date parsed by its own pattern, cast to target types."""
-    return raw.where(layout.rows()).select(
+def conform_layout(raw: DataFrame, layout: Layout, select_rows: bool = True) -> DataFrame:
+    """Rows of one layout with the date parsed by its own pattern, cast to target types.
+
+    ``select_rows`` keeps only the rows that belong to the layout, for a table
+    mixing layouts; a file set holding one layout passes ``False``.
+    """
+    if "schoolYear" not in raw.columns:
+        raw = raw.withColumn("schoolYear", F.lit(None).cast("string"))
+    rows = raw.where(layout.rows()) if select_rows else raw
+    return rows.select(
         F.col("schoolId").cast("string").alias("schoolId"),
         F.try_to_date("date", layout.date_pattern).alias("date"),
         layout.school_year().cast("int").alias("schoolYear"),
-        *[F.col(c).cast("int").alias(c) for c in ("enrolled", "present", "absent", "released")],
+        *[F.col(c).try_cast("int").alias(c) for c in ("enrolled", "present", "absent", "released")],
     )
 
 
-def unify_layouts(frames: Mapping[str, DataFrame], layouts: list[Layout] = LAYOUTS) -> DataFrame:
+def unify_layouts(frames: Mapping[str, DataFrame], layouts: list[Layout] = LAYOUTS,
+                  select_rows: bool = True) -> DataFrame:
     """Conform each layout's rows and append them by column name.
 
     ``frames`` maps a layout name to its raw rows; when every layout comes
     from the same table, pass that table under each name.
     """
-    parts = [conform_layout(frames[layout.name], layout) for layout in layouts]
+    parts = [conform_layout(frames[layout.name], layout, select_rows) for layout in layouts
+             if layout.name in frames]
     return append_by_name(*parts)
 
 
+# Columns of the delivered attendance files, by layout (the newest has no school year).
+LAYOUT_COLUMNS = {
+    "compact-dates": ["schoolId", "date", "schoolYear", "enrolled", "present", "absent", "released"],
+    "slash-dates": ["schoolId", "date", "schoolYear", "enrolled", "present", "absent", "released"],
+    "newest": ["schoolId", "date", "enrolled", "present", "absent", "released"],
+}
+
+
+def load_attendance_files(spark: SparkSession, globs: Mapping[str, str]) -> DataFrame:
+    """Read headed CSV file sets, one per layout (``{layout name: path or glob}``), and unify them.
+
+    Each file set is read once with its layout's declared columns as text,
+    then parsed and cast by its layout and appended by name.
+    """
+    frames = {name: read_delimited(spark, path, all_strings(LAYOUT_COLUMNS[name]), header=True)
+              for name, path in globs.items()}
+    return unify_layouts(frames, select_rows=False)
+
+
 def with_school_year(raw: DataFrame) -> DataFrame:
     """Rows with the integer school year, keeping only the columns reports use."""
     return raw.select("schoolId", school_year().alias("schoolYear"), "enrolled", "present", "absent")

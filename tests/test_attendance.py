@@ -61,3 +61,26 @@ def test_layout_dates(spark):
            for r in at.unify_layouts({lay.name: raw for lay in at.LAYOUTS}).collect()}
     assert out == {"a": ("2016-02-09", 2015), "b": (None, 2016), "c": ("2019-03-01", 2018),
                    "d": (None, 2010), "e": ("2017-12-31", 2017)}
+
+
+def test_layout_file_sets_are_read_and_appended(spark, workdir):
+    import os
+
+    files = {
+        "compact-dates": "schoolId,date,schoolYear,enrolled,present,absent,released\nA,20100105,20092010,10,8,2,0\n",
+        "slash-dates": "schoolId,date,schoolYear,enrolled,present,absent,released\nA,01/05/2016,20152016,11,9,,0\n"
+                       "B,13/01/2016,20152016,5,5,0,0\n",
+        "newest": "schoolId,date,enrolled,present,absent,released\nA,20190105,12,10,2,0\n",
+    }
+    globs = {}
+    for name, body in files.items():
+        folder = os.path.join(workdir, name)
+        os.makedirs(folder)
+        with open(os.path.join(folder, "part-1.csv"), "w", encoding="utf-8") as fh:
+            fh.write(body)
+        globs[name] = os.path.join(folder, "*.csv")
+    out = at.load_attendance_files(spark, globs)
+    assert out.columns == ["schoolId", "date", "schoolYear", "enrolled", "present", "absent", "released"]
+    got = sorted((r.schoolId, str(r.date) if r.date else None, r.schoolYear, r.absent) for r in out.collect())
+    assert got == [("A", "2010-01-05", 2009, 2), ("A", "2016-01-05", 2015, None), ("A", "2019-01-05", 2018, 2),
+                   ("B", None, 2015, 0)]

@@ -23,7 +23,7 @@ from tablecraft.operators.nested import count_children, flatten_all, nest_childr
 from tablecraft.operators.ranking import first_per_key
 from tablecraft.operators.shape import append_by_name, conform
 from tablecraft.sources import jdbc
-from tablecraft.sources.files import read_xml
+from tablecraft.sources.files import read_delimited, read_json, read_xml
 from tablecraft.tables import read_table
 
 COUNTY_A, COUNTY_B = "Alder", "Brook"
@@ -39,6 +39,15 @@ REGISTRY_SCHEMA = StructType([
     StructField("GEOCODESTATUS", StringType()),
 ])
 
+NESTED_REGISTRY_SCHEMA = (
+    "datasetid string, fields struct<closing_date: string, est_group_desc: string, "
+    "geolocation: array<double>, hours_of_operation: string, id: string, insp_freq: bigint, "
+    "opening_date: string, premise_address1: string, premise_address2: string, premise_city: string, "
+    "premise_name: string, premise_phone: string, premise_state: string, premise_zip: string, "
+    "risk: bigint, rpt_area_desc: string, seats: bigint, status: string, type_description: string>, "
+    "geometry struct<coordinates: array<double>, type: string>, record_timestamp string, recordid string"
+)
+
 INSPECTION_FIELDS = ["business_id", "score", "date", "type"]
 
 
@@ -108,6 +117,21 @@ def load_merged_registry(spark: SparkSession, sources: Mapping[str, tuple[str, s
                             flat_county, nested_county)
 
 
+def load_delivered_registries(spark: SparkSession, flat_csv: str, nested_json: str,
+                              flat_county: str = COUNTY_A, nested_county: str = COUNTY_B,
+                              multiline_json: bool = False) -> DataFrame:
+    """Entry point over the delivered files: county A's headed CSV and county B's JSON documents.
+
+    Both are read with declared schemas (no inference pass), conformed and
+    appended by name.  ``multiline_json`` reads documents spanning lines or a
+    top-level JSON array.
+    """
+    flat = read_delimited(spark, flat_csv, REGISTRY_SCHEMA, header=True, multiline=True,
+                          timestamp_format="yyyy-MM-dd'T'HH:mm:ss[.SSS][XXX]")
+    nested = read_json(spark, nested_json, NESTED_REGISTRY_SCHEMA, multiline=multiline_json)
+    return merge_registries(flat, nested, flat_county, nested_county)
+
+
 def counts_by_type(merged: DataFrame) -> DataFrame:
     """Premises per county and facility type (null type is its own group)."""
     return merged.groupBy("county", "type").agg(F.count(F.lit(1)).alias("premises"))

@@ -81,3 +81,26 @@ def test_first_inspection_ignores_arrival_order(spark):
         got = {r.business_id: (str(r.inspection_date), r.type, r.date)
                for r in premises.first_inspections(df.repartition(parts)).collect()}
         assert got == {1: ("2019-01-05", "Complaint", "2019-01-05"), 2: ("2018-01-01", "A", "20180101")}
+
+
+def test_delivered_registry_files_merge(spark, workdir):
+    import os
+
+    os.makedirs(f"{workdir}/flat")
+    os.makedirs(f"{workdir}/nested")
+    with open(f"{workdir}/flat/a.csv", "w", encoding="utf-8") as fh:
+        fh.write("OBJECTID,HSISID,NAME,ADDRESS1,ADDRESS2,CITY,STATE,POSTALCODE,PHONENUMBER,RESTAURANTOPENDATE,"
+                 "FACILITYTYPE,PERMITID,X,Y,GEOCODESTATUS\n"
+                 '1,4001,"Café, Deli ",1 Main St,,RALEIGH ,NC,27601,,2010-05-06T00:00:00.000Z,Restaurant,9,'
+                 "-78.6,35.7,M\n")
+    with open(f"{workdir}/nested/b.json", "w", encoding="utf-8") as fh:
+        fh.write('{"datasetid": "d", "recordid": "r1", "record_timestamp": "t", '
+                 '"fields": {"id": "X9", "premise_name": "Noodle", "premise_state": "NC", '
+                 '"opening_date": "2011-02-03", "type_description": "6 - Limited - Food Service", '
+                 '"geolocation": [35.9, -79.0]}, "geometry": {"coordinates": [-79.0, 35.9], "type": "Point"}}\n')
+    out = premises.load_delivered_registries(spark, f"{workdir}/flat", f"{workdir}/nested")
+    rows = {r.county: r for r in out.collect()}
+    assert rows["Alder"].name == "Café, Deli " and rows["Alder"].id == "NC_Alder_4001"
+    assert str(rows["Alder"].dateStart) == "2010-05-06" and rows["Alder"].address2 is None
+    assert rows["Brook"].type == "Limited" and (rows["Brook"].geoX, rows["Brook"].geoY) == (-79.0, 35.9)
+    assert rows["Brook"].id == "NC_Brook_X9" and str(rows["Brook"].dateStart) == "2011-02-03"

@@ -17,16 +17,9 @@ from pyspark.sql.types import StructType
 
 from tablecraft.plans.civic import EVENT_SCHEMA, VERSION_RANK
 from tablecraft.plans.drives import DRIVE_DAYS_SCHEMA
-from tablecraft.plans.fires import align_score_feed, align_text_feed
+from tablecraft.plans.fires import MODIS_SCHEMA, VIIRS_SCHEMA, align_score_feed, align_text_feed
 from tablecraft.streaming.keyed_table import upsert_into
 
-VIIRS_SCHEMA = ("latitude double, longitude double, bright_ti4 double, scan double, track double, "
-                "acq_date date, acq_time int, satellite string, confidence string, version string, "
-                "bright_ti5 double, frp double, daynight string")
-MODIS_SCHEMA = ("latitude double, longitude double, brightness double, scan double, track double, "
-                "acq_date date, acq_time int, satellite string, confidence int, version string, "
-                "bright_t31 double, frp double, daynight string")
-
 
 def _file_stream(spark: SparkSession, folder: str, schema: StructType | str, fmt: str,
                  files_per_batch: int | None) -> DataFrame:

@@ -58,11 +58,11 @@ def test_event_upsert_keeps_newest_version(spark, workdir):
 def test_fire_stream_appends_each_row_once(spark, workdir):
     viirs = spark.createDataFrame(
         [(1.0, 2.0, 300.0, 1.0, 1.0, dt.date(2019, 3, 1), 5, "N", "nominal", "2", 290.0, 1.5, "D")] * 2,
-        jobs.VIIRS_SCHEMA)
+        fires.VIIRS_SCHEMA)
     modis = spark.createDataFrame(
         [(1.0, 2.0, 310.0, 1.0, 1.0, dt.date(2019, 3, 1), 2359, "T", 100, "6", 280.0, 2.5, "N"),
          (1.0, 2.0, 310.0, 1.0, 1.0, dt.date(2019, 3, 2), 0, "A", None, "6", 280.0, 2.5, "N")],
-        jobs.MODIS_SCHEMA)
+        fires.MODIS_SCHEMA)
     vs, ms, sink, ckpt = (f"{workdir}/{n}" for n in ("viirs", "modis", "sink", "ckpt"))
     viirs.write.mode("append").parquet(vs)
     modis.limit(1).write.mode("append").parquet(ms)

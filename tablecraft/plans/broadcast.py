@@ -47,6 +47,10 @@ LOG_SCHEMA = StructType([
 ])
 
 
+SERVICES_SCHEMA = "LogServiceID int, LogIdentifierID string, PrimaryFG int"
+CLASSES_SCHEMA = "ProgramClassID int, ProgramClassCD string, EnglishDescription string"
+
+
 def class_codes(classes: DataFrame) -> DataFrame:
     """``ProgramClassID`` -> trimmed ``ProgramClassCD``."""
     return classes.select("ProgramClassID", F.trim("ProgramClassCD").alias("ProgramClassCD"))
@@ -134,6 +138,14 @@ def read_pipe_logs(spark: SparkSession, folder: str, schema: StructType = LOG_SC
                           date_format="yyyy-MM-dd")
 
 
+def read_delivered_logs(spark: SparkSession, logs: str, services: str,
+                        classes: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Logs, channel lookup and class lookup from their pipe-separated, headed files."""
+    return (read_pipe_logs(spark, logs),
+            read_delimited(spark, services, SERVICES_SCHEMA, sep="|", header=True),
+            read_delimited(spark, classes, CLASSES_SCHEMA, sep="|", header=True))
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 

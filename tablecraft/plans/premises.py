@@ -197,6 +197,14 @@ def first_inspections(inspections: DataFrame) -> DataFrame:
     return first.select("business_id", "inspection_date", "type", "score", "date")
 
 
+INSPECTIONS_SCHEMA = "business_id bigint, score int, date string, type string"
+
+
+def read_inspections_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Inspections from headed CSV files; dates stay text and are parsed by the reports."""
+    return read_delimited(spark, path, INSPECTIONS_SCHEMA, header=True)
+
+
 def read_registry_xml(spark: SparkSession, path: str, row_tag: str = "premise") -> DataFrame:
     """Read the flat registry delivered as XML, one element per premises row."""
     return read_xml(spark, path, row_tag, REGISTRY_SCHEMA)

@@ -99,3 +99,24 @@ def in_time_ranges_col(t, r):
     from tablecraft.functions.ranges import in_time_ranges
 
     return in_time_ranges(t, F.col(r))
+
+
+def test_commercial_share_from_delivered_pipe_files(spark, workdir):
+    import os
+
+    for name, body in {
+        "logs/a.csv": "BroadcastLogID|LogServiceID|LogDate|SequenceNO|CategoryID|ProgramClassID|Duration|"
+                      "StartTime|EndTime|ProgramTitle|Language1\n"
+                      '1|7|2019-01-01|1||1|00:00:30.0000000|06:00:00|06:00:30|"Ad | spot"|E\n'
+                      "2|7|2019-01-01|2||9|00:01:30.0000000|06:00:30|06:02:00|Show|E\n",
+        "services/s.csv": "LogServiceID|LogIdentifierID|PrimaryFG\n7|CHAN|1\n",
+        "classes/c.csv": "ProgramClassID|ProgramClassCD|EnglishDescription\n1|COM  |Commercial\n9|PGR|Program\n",
+    }.items():
+        os.makedirs(os.path.dirname(f"{workdir}/{name}"), exist_ok=True)
+        with open(f"{workdir}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(body)
+    logs, services, classes = bc.read_delivered_logs(spark, f"{workdir}/logs", f"{workdir}/services",
+                                                     f"{workdir}/classes")
+    assert logs.where(F.col("BroadcastLogID") == 1).first().ProgramTitle == "Ad | spot"
+    got = [tuple(r) for r in bc.commercial_share(logs, services, classes).collect()]
+    assert got == [("CHAN", 30, 120, 0.25)]

@@ -104,3 +104,15 @@ def test_delivered_registry_files_merge(spark, workdir):
     assert str(rows["Alder"].dateStart) == "2010-05-06" and rows["Alder"].address2 is None
     assert rows["Brook"].type == "Limited" and (rows["Brook"].geoX, rows["Brook"].geoY) == (-79.0, 35.9)
     assert rows["Brook"].id == "NC_Brook_X9" and str(rows["Brook"].dateStart) == "2011-02-03"
+
+
+def test_inspections_from_csv(spark, workdir):
+    import os
+
+    os.makedirs(f"{workdir}/i")
+    with open(f"{workdir}/i/a.csv", "w") as fh:
+        fh.write("business_id,score,date,type\n4000000129,,20140919,Reinspection\n4000000129,96,2014-12-05,Routine\n")
+    df = premises.read_inspections_csv(spark, f"{workdir}/i")
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "int", "string", "string"]
+    due = {r.date: (r.inspection_date, r.next_due) for r in premises.next_due(df).collect()}
+    assert str(due["20140919"][1]) == "2015-03-19" and due["2014-12-05"] == (None, None)

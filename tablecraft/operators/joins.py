@@ -1,0 +1,20 @@
+"""Joins against lookup tables whose size is checked before they are broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, that is copied to every executor.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_lookup(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The rows are counted first (a small job over the lookup only, after its
+    filters and column pruning), so the broadcast side has a checked bound.
+    A larger lookup is returned unmarked and joins by shuffle, with adaptive
+    execution free to re-plan from measured sizes.
+    """
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup

@@ -22,8 +22,10 @@ def cluster_settings(input_bytes: int, executors: int, cores_per_executor: int,
       is at least three waves of all cores; adaptive execution then merges
       small partitions (advisory size) and splits skewed ones, so a key
       holding a large share of the rows does not become one huge task.
-    * Broadcast joins stay capped at a size every executor can hold many
-      times over; larger sides fall back to sort-merge joins.
+    * Broadcasts planned from static estimates stay small (10 MiB); larger
+      ones are decided at run time from measured shuffle sizes, capped at a
+      size every executor can hold many times over.  Beyond that, joins stay
+      sort-merge joins.
     * Streaming state lives in RocksDB, off the JVM heap.
     """
     cores = max(1, executors * cores_per_executor)
@@ -39,7 +41,8 @@ def cluster_settings(input_bytes: int, executors: int, cores_per_executor: int,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{split_mib}m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
-        "spark.sql.autoBroadcastJoinThreshold": f"{broadcast_mib}m",
+        "spark.sql.autoBroadcastJoinThreshold": "10m",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": f"{broadcast_mib}m",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -67,6 +67,8 @@ def test_cluster_settings_scale_with_input():
     small = cluster_settings(10 * 1024 ** 2, executors=1, cores_per_executor=8, executor_memory_gb=4)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
     assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert big["spark.sql.adaptive.autoBroadcastJoinThreshold"] == "256m"
+    assert big["spark.sql.autoBroadcastJoinThreshold"] == "10m"
 
 
 def test_string_udf_equals_native_concat(spark, sf001):

@@ -95,3 +95,11 @@ def test_star_quoted_semicolon_dialect_with_multiline_records(spark, workdir):
     df = read_delimited(spark, f"{workdir}/s", "id int, txt string", sep=";", quote="*", escape="*",
                         multiline=True)
     assert [tuple(r) for r in df.orderBy("id").collect()] == [(1, "a;b"), (2, "two\nlines"), (3, "plain")]
+
+
+def test_csv_sink_file_count(spark, workdir):
+    df = spark.range(0, 50).withColumn("s", F.lit('say "hi"'))
+    assert sinks.write_csv(df, f"{workdir}/c3", files=3) == 50
+    assert len(glob.glob(f"{workdir}/c3/*.csv")) == 3
+    back = read_delimited(spark, f"{workdir}/c3", "id long, s string")
+    assert sorted(r.id for r in back.collect()) == list(range(50)) and back.first().s == 'say "hi"'

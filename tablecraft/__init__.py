@@ -9,9 +9,10 @@ Layout:
 * ``plans``     -- the data jobs, one module per subject area
 * ``streaming`` -- incremental versions of jobs fed by arriving files
 
-Functions build lazy plans, with three deliberate exceptions that act when
+Functions build lazy plans, with four deliberate exceptions that act when
 called: exports write their files, dense numbering checkpoints its ranked
-rows, and bounded lookups count their rows before choosing a broadcast.  No
+rows, bounded lookups count their rows before choosing a broadcast, and
+JSON schema inference aggregates the keys it finds.  No
 function collects table data to the driver; only bounded metadata (a row
 count, per-partition sizes, the keys of inferred JSON objects) comes back.
 """

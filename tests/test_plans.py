@@ -66,11 +66,16 @@ def test_year_filter_reaches_the_scan(spark, sf0001):
 
 
 def test_reports_aggregate_partially_before_the_shuffle(spark, sf0001):
-    for df in (corpus.word_frequency(spark, sf0001), drives.drive_failure_counts_all_models(spark, sf0001),
-               premises.inspection_counts_job(spark, sf0001)):
-        text = plan_text(df)
-        first_exchange = text.index("Exchange")
-        assert "HashAggregate" in text[:first_exchange] or "partial" in text.lower()
+    jobs = (corpus.word_frequency, drives.drive_failure_counts_all_models, premises.inspection_counts_job,
+            attendance.enrollment_per_year, fires.fire_daily_level_counts)
+    for job in jobs:
+        lines = plan_tree(job(spark, sf0001)).splitlines()
+        checked = 0
+        for i, line in enumerate(lines):
+            if "Exchange" in line and "Broadcast" not in line and "HashAggregate" in lines[i - 1]:
+                assert "HashAggregate" in lines[i + 1], (job.__name__, lines[i - 1:i + 2])
+                checked += 1
+        assert checked >= 1, job.__name__
 
 
 def test_registry_conform_prunes_nested_fields(spark, sf0001):

@@ -44,6 +44,7 @@ def test_sample_is_repeatable_and_near_half(spark, sf001):
 
 
 def test_absenteeism_excludes_exactly_ten(spark):
+    # The records below are made up for this test.
     raw = spark.createDataFrame(
         [("s10", "20100101", "20102011", 10, 9, 1, 0), ("s11", "20100101", "20102011", 11, 9, 2, 0)],
         "schoolId string, date string, schoolYear string, enrolled int, present int, absent int, released int",
@@ -52,6 +53,7 @@ def test_absenteeism_excludes_exactly_ten(spark):
 
 
 def test_layout_dates(spark):
+    # The records below are made up for this test.
     raw = spark.createDataFrame(
         [("a", "02/09/2016", "20152016"), ("b", "20161301", "20162017"), ("c", "20190301", None),
          ("d", "03/01/2011", "20102011"), ("e", "12/31/2017", "20172018")],
@@ -64,6 +66,7 @@ def test_layout_dates(spark):
 
 
 def test_layout_file_sets_are_read_and_appended(spark, workdir):
+    # The records below are made up for this test.
     import os
 
     files = {

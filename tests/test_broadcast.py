@@ -54,6 +54,7 @@ def test_duration_pieces(spark):
 
 
 def test_share_edge_cases(spark):
+    # The records below are made up for this test.
     logs = spark.createDataFrame(
         [(1, 1, "00:00:30.0"), (1, 2, "00:01:00.0"), (1, 9, "00:00:10.0"), (2, 1, "n/a")],
         "LogServiceID int, ProgramClassID int, Duration string",
@@ -102,6 +103,7 @@ def in_time_ranges_col(t, r):
 
 
 def test_commercial_share_from_delivered_pipe_files(spark, workdir):
+    # The records below are made up for this test.
     import os
 
     for name, body in {

@@ -44,6 +44,7 @@ def test_postal_code_edges(spark):
 
 
 def test_latest_ignores_order_and_ranks_nulls_low(spark):
+    # The records below are made up for this test.
     rows = spark.createDataFrame(
         [("e1", None, "z", "b"), ("e1", "2019-01-02", "a", "b"), ("e1", "2019-01-02", "b", None),
          ("e2", None, "t", None), ("e2", None, "t", "x")],
@@ -74,6 +75,7 @@ def test_flatten_keeps_parent_of_empty_array(spark):
 
 
 def test_first_inspection_ignores_arrival_order(spark):
+    # The records below are made up for this test.
     rows = [(1, 90, "20190301", "Routine"), (1, None, "2019-01-05", "Complaint"), (1, 80, "bad", "Routine"),
             (2, None, "20180101", "B"), (2, 70, "20180101", "A")]
     df = spark.createDataFrame(rows, "business_id long, score int, date string, type string")
@@ -84,6 +86,7 @@ def test_first_inspection_ignores_arrival_order(spark):
 
 
 def test_delivered_registry_files_merge(spark, workdir):
+    # The records below are made up for this test.
     import os
 
     os.makedirs(f"{workdir}/flat")
@@ -107,6 +110,7 @@ def test_delivered_registry_files_merge(spark, workdir):
 
 
 def test_inspections_from_csv(spark, workdir):
+    # The records below are made up for this test.
     import os
 
     os.makedirs(f"{workdir}/i")

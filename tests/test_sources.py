@@ -49,6 +49,7 @@ def test_text_lines_end_at_lf_cr_and_crlf(spark, workdir):
 
 
 def test_xml_keeps_spaces_and_skips_missing_children(spark, workdir):
+    # The records below are made up for this test.
     _write(f"{workdir}/x/a.xml", "<rows><premise><ID>1</ID><NAME>Café </NAME></premise>"
                                   "<premise><ID>2</ID></premise></rows>".encode())
     df = files.read_xml(spark, f"{workdir}/x", "premise", "ID long, NAME string")

@@ -16,6 +16,7 @@ def _rows(df):
 
 
 def test_drive_counts_survive_restart(spark, workdir):
+    # The records below are made up for this test.
     schema = drives.DRIVE_DAYS_SCHEMA
     def day(d, serial, model, failure):
         return (dt.date(2019, 1, d), serial, model, 100, failure, 1) + (1.0,) * 10
@@ -33,6 +34,7 @@ def test_drive_counts_survive_restart(spark, workdir):
 
 
 def test_event_upsert_keeps_newest_version(spark, workdir):
+    # The records below are made up for this test.
     cols = [f.name for f in civic.EVENT_SCHEMA.fields]
 
     def event(eid, updated, title):
@@ -56,6 +58,7 @@ def test_event_upsert_keeps_newest_version(spark, workdir):
 
 
 def test_fire_stream_appends_each_row_once(spark, workdir):
+    # The records below are made up for this test.
     viirs = spark.createDataFrame(
         [(1.0, 2.0, 300.0, 1.0, 1.0, dt.date(2019, 3, 1), 5, "N", "nominal", "2", 290.0, 1.5, "D")] * 2,
         fires.VIIRS_SCHEMA)

@@ -31,6 +31,7 @@ def test_words_from_made_up_text(spark):
 
 
 def test_open_at_edges(spark):
+    # The records below are made up for this test.
     libs = spark.createDataFrame(
         [("L1", "One", "09:00-12:00 and 14:00-17:00", None, "CLOSED ", None, None, "17:00-09:00")],
         "Council_ID string, Name string, Opening_Hours_Monday string, Opening_Hours_Tuesday string, "
@@ -46,6 +47,7 @@ def test_open_at_edges(spark):
 
 
 def test_inferred_json_types(spark):
+    # The records below are made up for this test.
     rows = spark.createDataFrame(
         [(1, '{"a": 1, "b": 1}'), (2, '{"a": 2.5, "c": "x"}'), (3, '[1]'), (4, 'bad'), (5, None),
          (6, '{"b": "y"}')], "event_id long, props string")
@@ -72,6 +74,7 @@ def test_clean_counts_table(spark):
 
 
 def test_unpack_orders_json_keeps_parents(spark):
+    # The records below are made up for this test.
     df = spark.createDataFrame(
         [(1, "a", '[{"o_orderkey": 10, "o_totalprice": 1.5, "o_orderdate": "2020-01-02 03:04:05"},'
                   ' {"o_orderkey": 11, "o_totalprice": 2.0, "o_orderdate": "2020-01-03 00:00:00"}]'),

@@ -39,3 +39,29 @@ def test_database_filter_is_sent_as_sql():
     query = civic.organisation_events_query("events")
     assert query == ("SELECT id, authorId, title, startAt FROM events "
                      "WHERE authorType = 'organisation' AND enabled = TRUE")
+
+
+class _Conf:
+    def __init__(self, values):
+        self.values = dict(values)
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+    def set(self, key, value):
+        self.values[key] = value
+
+
+class _Session:
+    def __init__(self, values):
+        self.conf = _Conf(values)
+
+
+def test_work_folder_comes_from_the_session_and_never_local_on_a_cluster():
+    from tablecraft.tables import checkpoint_root, fresh_folder
+
+    shared = _Session({"spark.checkpoint.dir": "hdfs://nn/shared/ckpt/", "spark.master": "yarn"})
+    assert checkpoint_root(shared) == "hdfs://nn/shared/ckpt"
+    assert fresh_folder(shared, "x").startswith("hdfs://nn/shared/ckpt/x-")
+    with pytest.raises(RuntimeError):
+        checkpoint_root(_Session({"spark.master": "yarn"}))

@@ -183,3 +183,25 @@ def test_flatten_all_multiplies_sibling_arrays(spark, docs):
         for x, y in itertools.product(a or [None], b or [None]):
             expected.append((i, x, y, name))
     assert _rows(out) == sorted(expected, key=repr)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(0, 100)),
+                          st.one_of(st.none(), st.booleans())), min_size=1, max_size=25))
+def test_metrics_match_brute_force(spark, rows):
+    from tablecraft.operators.metrics import conditional_share, event_rate, percent_distribution
+
+    df = spark.createDataFrame(rows, "g string, v int, c boolean")
+    shares = {r.g: (r.m, r.t, r.r) for r in conditional_share(df, ["g"], F.col("v"), F.col("c"), "m", "t", "r").collect()}
+    rates = {r.g: (r.n, r.e, r.rate) for r in event_rate(df, ["g"], F.col("c"), "n", "e", "rate").collect()}
+    pcts = {(r.g, r.c): (r["count"], r.pct) for r in percent_distribution(df, ["g"], ["c"]).collect()}
+    for g in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == g]
+        matched = sum(v for _, v, c in mine if c and v is not None)
+        total = sum(v for _, v, _ in mine if v is not None)
+        assert shares[g] == (matched, total, matched / total if total else None)
+        events = sum(1 for _, _, c in mine if c)
+        assert rates[g] == (len(mine), events, events / len(mine))
+        for c in {r[2] for r in mine}:
+            n = sum(1 for r in mine if r[2] == c)
+            assert pcts[(g, c)][0] == n and abs(pcts[(g, c)][1] - round(100 / len(mine) * n, 2)) < 1e-9

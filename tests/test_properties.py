@@ -205,3 +205,60 @@ def test_metrics_match_brute_force(spark, rows):
         for c in {r[2] for r in mine}:
             n = sum(1 for r in mine if r[2] == c)
             assert pcts[(g, c)][0] == n and abs(pcts[(g, c)][1] - round(100 / len(mine) * n, 2)) < 1e-9
+
+
+@SETTINGS
+@given(st.sets(st.integers(0, 500), max_size=12), st.sets(st.integers(0, 500), max_size=12))
+def test_zip_by_position_matches_python(spark, left, right):
+    from tablecraft.operators.ranking import zip_by_position
+
+    lhs = spark.createDataFrame([(k, f"l{k}") for k in left] or [(0, "x")], "lk int, lv string")
+    rhs = spark.createDataFrame([(k, f"r{k}") for k in right] or [(0, "x")], "rk int, rv string")
+    lhs = lhs if left else lhs.limit(0)
+    rhs = rhs if right else rhs.limit(0)
+    got = [tuple(r) for r in zip_by_position(lhs, rhs, ["lk"], ["rk"]).orderBy("pos").collect()]
+    ls, rs = sorted(left), sorted(right)
+    expected = []
+    for i in range(max(len(ls), len(rs))):
+        lk = ls[i] if i < len(ls) else None
+        rk = rs[i] if i < len(rs) else None
+        expected.append((i + 1, lk, None if lk is None else f"l{lk}", rk, None if rk is None else f"r{rk}"))
+    assert got == expected
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", "d", None]),
+                          st.one_of(st.none(), st.integers(0, 3)), st.one_of(st.none(), st.integers(0, 3))),
+                min_size=1, max_size=20), st.integers(1, 3))
+def test_period_change_matches_brute_force(spark, rows, k):
+    from tablecraft.operators.metrics import period_change
+
+    wide = spark.createDataFrame([(lab, None if a is None else float(a), None if b is None else float(b))
+                                  for lab, a, b in rows], "label string, y1 double, y2 double")
+    got = sorted(tuple(r) for r in period_change(wide, "label", "y1", "y2", scale=1, min_gain=0, k=k).collect())
+    changes = [(lab, int(b - a)) for lab, a, b in rows if lab is not None and a is not None and b is not None]
+    decl = sorted([c for c in changes if c[1] <= 0], key=lambda c: (c[1], c[0]))[:k]
+    gain = sorted([c for c in changes if c[1] > 0], key=lambda c: (-c[1], c[0]))[:k]
+    expected = sorted([("decliner", i + 1, lab, ch) for i, (lab, ch) in enumerate(decl)]
+                      + [("gainer", i + 1, lab, ch) for i, (lab, ch) in enumerate(gain)])
+    assert got == expected
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 99), st.floats(0, 1000, allow_nan=False)),
+                max_size=12))
+def test_json_array_unpacking_round_trip(spark, children):
+    from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+
+    from tablecraft.operators.nested import unpack_json_array
+
+    schema = StructType([StructField("k", LongType()), StructField("x", DoubleType())])
+    parents = spark.createDataFrame([(p,) for p in range(4)], "p long")
+    kids = spark.createDataFrame([(p, k, x) for p, k, x in children] or [(0, 0, 0.0)], "p long, k long, x double")
+    kids = kids if children else kids.limit(0)
+    docs = parents.join(kids.groupBy("p").agg(F.to_json(F.collect_list(F.struct("k", "x"))).alias("j")), "p", "left")
+    docs = docs.select("p", F.coalesce("j", F.lit("[]")).alias("j"))
+    got = sorted((tuple(r) for r in unpack_json_array(docs, "j", schema, ["p"]).collect()), key=repr)
+    expected = [(p, k, x) for p, k, x in children]
+    expected += [(p, None, None) for p in range(4) if p not in {c[0] for c in children}]
+    assert got == sorted(expected, key=repr)

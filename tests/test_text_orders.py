@@ -105,3 +105,28 @@ def test_open_at_in_sql_equals_dataframe_form(spark, sf001, odd):
         key = lambda r: (r.Council_ID, r.probe)
         assert sorted(map(tuple, sql_rows), key=repr) == sorted(map(tuple, df_rows), key=repr)
         assert len(sql_rows) == 5 * libs.count() and len({key(r) for r in sql_rows}) == len(sql_rows)
+
+
+def test_period_change_threshold_edges(spark):
+    # The rows below are made up for this test.
+    wide = spark.createDataFrame([("p", 1.0, 1.0), ("q", 1.0, 1.999999), ("r", 1.0, 2.0)],
+                                 "label string, y1 double, y2 double")
+    got = {(r.group, r.label) for r in orders.period_change(wide, "label", "y1", "y2", min_gain=999_999).collect()}
+    assert got == {("decliner", "p"), ("gainer", "r")}
+
+
+def test_keep_first_by_position_under_any_partitioning(spark):
+    from tablecraft.operators.ranking import first_per_key
+
+    df = spark.createDataFrame([("x", 1), ("y", 2), ("x", 3)], "key string, position int")
+    for parts in (1, 2, 3):
+        kept = first_per_key(df.repartition(parts), ["key"], ["position"])
+        assert sorted(r.position for r in kept.collect()) == [1, 2]
+
+
+def test_month_shift_clamps_to_month_end(spark):
+    from tablecraft.plans.premises import next_due
+
+    df = spark.createDataFrame([(1, "20240131"), (2, "20230228"), (3, "20190831")], "business_id long, date string")
+    got = {r.business_id: str(r.next_due) for r in next_due(df, months=1).collect()}
+    assert got == {1: "2024-02-29", 2: "2023-03-28", 3: "2019-09-30"}

@@ -262,3 +262,29 @@ def test_json_array_unpacking_round_trip(spark, children):
     expected = [(p, k, x) for p, k, x in children]
     expected += [(p, None, None) for p in range(4) if p not in {c[0] for c in children}]
     assert got == sorted(expected, key=repr)
+
+
+def _postal_brute_force(text):
+    """Plain-Python statement of the postal-code rule, for comparison."""
+    import re
+
+    if text is None:
+        return None, None
+    body = text.strip(" \t\n\x0b\f\r")
+    if not re.fullmatch(r"[+-]?[0-9]+", body):
+        return None, None
+    value = int(body)
+    if not (-(2 ** 31) <= value < 2 ** 31) or not (1000 <= value < 99999):
+        return None, None
+    return value, value // 1000
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list(" \t+-0123456789A")), max_size=12)),
+                min_size=1, max_size=15))
+def test_postal_codes_match_brute_force(spark, codes):
+    from tablecraft.functions.codes import clean_postal_code, code_prefix
+
+    df = spark.createDataFrame([(c,) for c in codes], "z string")
+    got = [tuple(r) for r in df.select(clean_postal_code("z").alias("c")).select("c", code_prefix("c")).collect()]
+    assert got == [_postal_brute_force(c) for c in codes]

@@ -288,3 +288,35 @@ def test_postal_codes_match_brute_force(spark, codes):
     df = spark.createDataFrame([(c,) for c in codes], "z string")
     got = [tuple(r) for r in df.select(clean_postal_code("z").alias("c")).select("c", code_prefix("c")).collect()]
     assert got == [_postal_brute_force(c) for c in codes]
+
+
+def _duration_brute_force(text):
+    """Plain-Python statement of the fixed-position duration rule."""
+    if text is None:
+        return None
+    pieces = [text[0:2], text[3:5], text[6:8]]
+    if not all(len(p) == 2 and p.isascii() and p.isdigit() for p in pieces):
+        return None
+    h, m, s = (int(p) for p in pieces)
+    return h * 3600 + m * 60 + s
+
+
+def _time_brute_force(text):
+    import re
+
+    if text is None or not re.fullmatch(r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]", text):
+        return None
+    return int(text[0:2]) * 3600 + int(text[3:5]) * 60 + int(text[6:8])
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("0123456789:.-n/a ")), max_size=12),
+                          st.builds(lambda h, m, s: f"{h:02d}:{m:02d}:{s:02d}.0000000",
+                                    st.integers(0, 99), st.integers(0, 99), st.integers(0, 99))),
+                min_size=1, max_size=15))
+def test_clock_parsers_match_brute_force(spark, texts):
+    from tablecraft.functions.clock import fixed_clock_seconds, time_of_day_seconds
+
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    got = [tuple(r) for r in df.select(fixed_clock_seconds("d"), time_of_day_seconds("d")).collect()]
+    assert got == [(_duration_brute_force(t), _time_brute_force(t)) for t in texts]

@@ -49,8 +49,8 @@ def contains_any(texts: list, terms: list[str], ignore_case: bool = True) -> Col
         if ignore_case:
             c = F.lower(c)
         for term in terms:
-            needle = term.lower() if ignore_case else term
-            hits.append(F.coalesce(c.contains(F.lit(needle)), F.lit(False)))
+            needle = F.lower(F.lit(term)) if ignore_case else F.lit(term)
+            hits.append(F.coalesce(c.contains(needle), F.lit(False)))
     out = F.lit(False)
     for hit in hits:
         out = out | hit

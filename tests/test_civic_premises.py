@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablecraft.functions.codes import clean_postal_code, code_prefix
 from tablecraft.operators.nested import flatten_all
@@ -120,3 +121,12 @@ def test_inspections_from_csv(spark, workdir):
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "int", "string", "string"]
     due = {r.date: (r.inspection_date, r.next_due) for r in premises.next_due(df).collect()}
     assert str(due["20140919"][1]) == "2015-03-19" and due["2014-12-05"] == (None, None)
+
+
+def test_terms_match_across_case_but_not_accents(spark):
+    # The rows below are made up for this test.
+    rows = spark.createDataFrame([("e1", "Grand FESTIVAL", None), ("e2", None, "Quinzaine"), ("e3", "Festíval", "x"),
+                                  ("e4", None, None)], "id string, title string, body string")
+    rows = rows.withColumn("updatedAt", F.lit(None).cast("timestamp"))
+    assert sorted(r.id for r in civic.matching_terms(rows).collect()) == ["e1", "e2"]
+    assert [r.id for r in civic.matching_terms(rows, ["FESTIVAL"], ignore_case=False).collect()] == ["e1"]

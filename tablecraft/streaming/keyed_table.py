@@ -7,7 +7,8 @@ is re-run after a failure starts from the same base and overwrites its own
 folder with the same rows, which makes the sink idempotent; together with
 the stream's checkpoint this gives exactly-once results.  Readers take the
 newest logged version, so a snapshot that was still being written is never
-read.  Old snapshots are kept; retention is left to the table's owner.
+read.  One stream writes a given table; old snapshots are kept and
+retention is left to the table's owner.
 
 Where Delta Lake is installed, ``MERGE INTO`` on a Delta table is the
 better home for the same upsert, as it rewrites only touched files.

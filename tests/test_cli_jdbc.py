@@ -24,7 +24,8 @@ def test_job_listing_finds_table_jobs():
 
 def test_runner_writes_a_job_result(sf0001, workdir):
     out = os.path.join(workdir, "out")
-    env = dict(os.environ, PYTHONPATH=REPO)
+    env = dict(os.environ, PYTHONPATH=REPO,
+               PYSPARK_SUBMIT_ARGS="--master local[2] --conf spark.ui.enabled=false pyspark-shell")
     subprocess.run([sys.executable, "-m", "tablecraft", "drives.drive_failure_counts_all_models", sf0001, out],
                    check=True, env=env, capture_output=True, timeout=300)
     assert any(name.endswith(".parquet") for name in os.listdir(out))

@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 
-from tablecraft.operators.cleaning import clean_counts_table
-from tablecraft.operators.metrics import period_change
 from tablecraft.operators.nested import flatten_lines, unpack_json_array
 from tablecraft.operators.ranking import zip_by_position
 from tablecraft.tables import read_table

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.functions.json import parse_inferred
+from tablecraft.operators.cleaning import clean_counts_table
+from tablecraft.operators.metrics import period_change
 from tablecraft.plans import corpus, events, libraries, orders
 from tests.compare import assert_matches_sql
 
@@ -61,14 +63,14 @@ def test_inferred_json_types(spark):
 def test_period_change_groups(spark):
     wide = spark.createDataFrame([("a", 1.0, 1.0), ("b", 1.0, 1.099999), ("c", 1.0, 1.1), (None, 1.0, 0.0)],
                                  "label string, y1 double, y2 double")
-    got = {(r.group, r.label): (r.rank, r.change) for r in orders.period_change(wide, "label", "y1", "y2").collect()}
+    got = {(r.group, r.label): (r.rank, r.change) for r in period_change(wide, "label", "y1", "y2").collect()}
     assert got == {("decliner", "a"): (1, 0), ("gainer", "c"): (1, 100000)}
 
 
 def test_clean_counts_table(spark):
     df = spark.createDataFrame([("2B", "1,234,567", "x", None), ("07", "12", "y", None)],
                                "code string, pop string, name string, _c3 string")
-    out = orders.clean_counts_table(df, "code", ["pop"])
+    out = clean_counts_table(df, "code", ["pop"])
     assert out.columns == ["code", "pop", "name"]
     assert [tuple(r) for r in out.collect()] == [(20, 1234567, "x"), (7, 12, "y")]
 
@@ -111,7 +113,7 @@ def test_period_change_threshold_edges(spark):
     # The rows below are made up for this test.
     wide = spark.createDataFrame([("p", 1.0, 1.0), ("q", 1.0, 1.999999), ("r", 1.0, 2.0)],
                                  "label string, y1 double, y2 double")
-    got = {(r.group, r.label) for r in orders.period_change(wide, "label", "y1", "y2", min_gain=999_999).collect()}
+    got = {(r.group, r.label) for r in period_change(wide, "label", "y1", "y2", min_gain=999_999).collect()}
     assert got == {("decliner", "p"), ("gainer", "r")}
 
 

@@ -320,3 +320,30 @@ def test_clock_parsers_match_brute_force(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "d string")
     got = [tuple(r) for r in df.select(fixed_clock_seconds("d"), time_of_day_seconds("d")).collect()]
     assert got == [(_duration_brute_force(t), _time_brute_force(t)) for t in texts]
+
+
+def _ranges_brute_force(second, ranges, first_only):
+    import re
+
+    if second is None:
+        return None
+    pieces = ranges.split(";")[:1] if first_only else ranges.split(";")
+    for piece in pieces:
+        m = re.fullmatch(r"([01][0-9]|2[0-3])h([0-5][0-9])-([01][0-9]|2[0-3])h([0-5][0-9])", piece)
+        if m:
+            h1, m1, h2, m2 = (int(g) for g in m.groups())
+            if (h1 * 60 + m1) * 60 <= second <= (h2 * 60 + m2) * 60:
+                return True
+    return False
+
+
+@SETTINGS
+@given(st.lists(piece, min_size=1, max_size=4),
+       st.lists(st.one_of(st.none(), st.integers(0, 86399)), min_size=1, max_size=10), st.booleans())
+def test_range_lists_match_brute_force(spark, pieces, seconds, first_only):
+    from tablecraft.functions.ranges import in_time_ranges
+
+    ranges = ";".join(pieces)
+    df = spark.createDataFrame([(s,) for s in seconds], "t int")
+    got = [r[0] for r in df.select(in_time_ranges("t", ranges, first_only=first_only)).collect()]
+    assert got == [_ranges_brute_force(s, ranges, first_only) for s in seconds]

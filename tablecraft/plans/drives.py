@@ -1,10 +1,10 @@
 """Disk-drive health snapshots: failures, failure rates, capacities, typed layouts.
 
 Input: ``drive_days``, one row per drive and day (the largest table; one
-model holds about a tenth of all rows).  Every report here is a single
-grouped aggregate; Spark combines partial results per partition before the
-shuffle, so the dominant model is reduced on the map side rather than
-landing whole in one task.
+model holds about a tenth of all rows).  The reports are grouped
+aggregates (one, or two for the per-drive summary) whose partial results
+are combined per partition before each shuffle, so the dominant model is
+reduced on the map side rather than landing whole in one task.
 """
 
 from __future__ import annotations

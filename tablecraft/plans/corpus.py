@@ -2,9 +2,8 @@
 
 Words are pulled from each text with one ``regexp_extract_all`` pass and
 counted with a grouped aggregate that combines counts per partition before
-the shuffle; the top
-``k`` is a distributed take-ordered, so neither the corpus nor the word
-table passes through one task.
+the shuffle; the top ``k`` is a distributed take-ordered, so neither the
+corpus nor the word table passes through one task.
 """
 
 from __future__ import annotations

@@ -1,4 +1,5 @@
-"""Grouped shares, rates and distributions, each a single pass of aggregation."""
+"""Grouped shares, rates, distributions, gaps to a peak, period changes and ratios of
+per-period statistics, each computed from pre-aggregated rows."""
 
 from __future__ import annotations
 

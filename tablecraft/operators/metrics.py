@@ -1,5 +1,5 @@
 """Grouped shares, rates, distributions, gaps to a peak, period changes and ratios of
-per-period statistics, each computed from pre-aggregated rows."""
+per-period statistics; every aggregate is combined on the map side before its shuffle."""
 
 from __future__ import annotations
 

@@ -41,7 +41,9 @@ def drive_failure_counts_stream(spark: SparkSession, source: str, target: str, c
 
     The running counts live in the stream's state store (one row per model);
     each micro-batch emits the models it changed (update mode) and merges
-    them into the keyed table at ``target``.
+    them into the keyed table at ``target``.  The number of state partitions
+    is ``spark.sql.shuffle.partitions`` when the checkpoint is first created
+    and stays fixed for that checkpoint.
     """
     days = _file_stream(spark, source, DRIVE_DAYS_SCHEMA, fmt, files_per_batch)
     counts = days.groupBy("model").agg(

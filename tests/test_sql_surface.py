@@ -92,3 +92,20 @@ def test_sample_by_key_keeps_whole_keys(spark, sf001):
     whole = orders.join(custs, "o_custkey", "left_semi")
     assert whole.count() == kept.count()
     assert 0.2 < custs.count() / orders.select("o_custkey").distinct().count() < 0.4
+
+
+def test_append_by_name_is_strict_unless_missing_columns_are_allowed(spark):
+    import pytest
+
+    from tablecraft.operators.shape import append_by_name
+
+    a = spark.createDataFrame([(1, "x")], "k int, s string")
+    b = spark.createDataFrame([("y", 2)], "s string, k int")
+    c = spark.createDataFrame([(3,)], "k int")
+    d = spark.createDataFrame([(4.0, "z")], "k double, s string")
+    assert sorted(map(tuple, append_by_name(a, b).collect())) == [(1, "x"), (2, "y")]
+    with pytest.raises(ValueError):
+        append_by_name(a, c)
+    with pytest.raises(TypeError):
+        append_by_name(a, d)
+    assert sorted(map(tuple, append_by_name(a, c, allow_missing=True).collect()), key=repr) == [(1, "x"), (3, None)]

@@ -64,9 +64,12 @@ class Texts:
     data: np.ndarray
     offsets: np.ndarray
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Byte start and end of each word, and for each text the index of its first word (n + 1 values)."""
-        solid = ~_SPACE[self.data]
+    def words(self, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Byte start and end of each word, and for each text the index of its first word (n + 1 values).
+
+        ``gaps`` tells for each byte value whether it separates words.
+        """
+        solid = ~gaps[self.data]
         edge = np.zeros(len(solid) + 1, bool)
         edge[self.offsets] = True
         after_gap = np.ones(len(solid), bool)

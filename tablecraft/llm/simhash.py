@@ -2,13 +2,15 @@
 
 Fingerprints become points: the number of ones in each pair of bits.  Two
 fingerprints differ in at least as many bits as their points lie apart (sum of
-differences), so a range join on a grid of such points finds every close pair, and
-the bits themselves decide.
+differences).  Points up to k apart agree on all axes of at least 8 - k of eight
+groups, so a range join on the grid cells of so many groups finds every close pair,
+and the bits themselves decide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablecraft.llm._stored import stored
 from tablecraft.llm._words import slices
 from tablecraft.llm.components import connected_components
-from tablecraft.tables import ensure_checkpointing, read_table
+from tablecraft.tables import read_table
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
 
-#: Each range join looks at one half of the bits: of MOST_BITS differences, a half has at most two.
+#: Eight groups of four axes each, a byte of the fingerprint; more differing bits than this leave too little to join on.
 MOST_BITS = 5
-_HALF_PAIRS = 16
-_ODD_BITS = 0x55555555
+_GROUPS = 8
+_ODD_BITS = 0x5555555555555555
 
 
 def simhash(text: bytes, shingle: int) -> int:
@@ -68,14 +71,13 @@ def with_fingerprints(docs: DataFrame, shingle: int, name: str = "fingerprint")
     return docs.mapInArrow(add, T.StructType([*fields, T.StructField(name, T.LongType())]))
 
 
-def _grid_cells(half: Column) -> Column:
-    """The point of 32 bits (two bits hold each coordinate, 0 to 2) and all grid points one step away."""
-    ones = half.bitwiseAND(F.lit(_ODD_BITS)) + F.shiftright(half, 1).bitwiseAND(F.lit(_ODD_BITS))
-    steps = [F.lit(0)]
-    for k in range(_HALF_PAIRS):
-        here = F.shiftright(ones, 2 * k).bitwiseAND(F.lit(3))
-        steps += [F.when(here > 0, F.lit(-(1 << 2 * k))), F.when(here < 2, F.lit(1 << 2 * k))]
-    return F.transform(F.array_compact(F.array(*[s.cast("long") for s in steps])), lambda step: ones + step)
+def _grid_cells(value: Column, most: int) -> Column:
+    """The point of a fingerprint (two bits hold each coordinate, 0 to 2), seen from each choice of ``8 - most`` groups."""
+    low, high = (v.bitwiseAND(F.lit(_ODD_BITS)) for v in (value, F.shiftrightunsigned(value, 1)))
+    point = low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))  # their sum, which as a signed value would overflow
+    masks = [sum(0xFF << 8 * g for g in groups) for groups in combinations(range(_GROUPS), _GROUPS - most)]
+    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
+    return F.transform(F.array(*[F.lit(m).cast("long") for m in signed]), lambda mask: point.bitwiseAND(mask))
 
 
 def _links(prints: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
@@ -102,10 +104,9 @@ def close_pairs(prints: DataFrame, most: int, cell_rows: int = 20_000) -> DataFr
     """
     if not 0 <= most <= MOST_BITS:
         raise ValueError(f"fingerprints can be joined at 0 to {MOST_BITS} differing bits")
-    value = F.col("print")
-    halves = [value.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(value, 32)]
-    cells = F.concat(_grid_cells(halves[0]), F.transform(_grid_cells(halves[1]), lambda cell: cell + F.lit(1 << 33)))
-    points = prints.toDF("print").select("print", F.explode(cells).alias("cell"))
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = prints.toDF("print").repartition(tasks, "print")  # a small table that grows many times over
+    points = spread.select("print", F.explode(_grid_cells(F.col("print"), most)).alias("cell"))
     sizes = points.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     part = F.pmod(F.xxhash64("print"), F.col("parts"))
     met = (points.join(sizes, "cell").withColumn("parts", F.ceil(F.col("n") / F.lit(cell_rows)))
@@ -150,18 +151,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, most: int = 4) -> D
     """``doc_id``, ``fingerprint`` (long) and ``component_id`` of each row of ``docs``.
 
     Null and empty texts share fingerprint 0 and are linked like any others.  The
-    narrow table of fingerprints is kept in the checkpoint folder, since both the
+    narrow table of fingerprints is kept in the shared work folder, since both the
     grouping and the result read it.
     """
-    ensure_checkpointing(docs.sparkSession)
-    prints = with_fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint").checkpoint()
+    prints = stored(with_fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint"), "fingerprints")
     return prints.join(fingerprint_groups(prints, most), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def first_of_each_group(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group, one row with its smallest ``doc_id`` stays."""
-    ensure_checkpointing(docs.sparkSession)
-    prints = with_fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint").checkpoint()
+    prints = stored(with_fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint"), "fingerprints")
     marked = with_fingerprints(docs.select(F.struct("*").alias("row"), "text"), shingle).drop("text")
     kept = (marked.join(fingerprint_groups(prints, most), "fingerprint")
             .where(F.col("row.doc_id").eqNullSafe(F.col("component_id"))).dropDuplicates(["component"]))

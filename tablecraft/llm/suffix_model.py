@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.llm._stored import stored
 from tablecraft.llm._words import SequenceHash, Texts, lower_ascii, signed, slices, word_hashes
-from tablecraft.tables import ensure_checkpointing, read_table
+from tablecraft.tables import read_table
 
 _DEPTH = 5
 _BITS = 6
@@ -254,7 +255,7 @@ def train(texts: DataFrame, counts: DataFrame, share: float = 1e-5, gain: float
     alphabet = Alphabet.of(np.array([seen.get(b, 0) for b in range(256)]))
 
     grams = texts.mapInArrow(lambda b: _summed(b, lambda part: Stream(part, alphabet).grams(), "gram"), "gram long, n long")
-    grams = grams.groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
+    grams = stored(grams.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
     total = grams.agg(F.sum("n")).first()[0] or 0
     sized = []
     for d in range(_DEPTH + 1):
@@ -279,7 +280,6 @@ def score_texts(docs: DataFrame, model: SuffixModel, counts: DataFrame) -> DataF
     an empty text, which is one end.  Words beyond the model's dictionary are few
     and never frequent; they get their counts by a join.
     """
-    ensure_checkpointing(docs.sparkSession)
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     sent = docs.sparkSession.sparkContext.broadcast(model)
     rare_type = pa.list_(pa.int64())
@@ -305,7 +305,7 @@ def score_texts(docs: DataFrame, model: SuffixModel, counts: DataFrame) -> DataF
     kept = [c for c in docs.columns if c.lower() not in added]
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), "text")
     schema = f"row {packed.schema['row'].dataType.simpleString()}, n_tokens long, known long, logs double, score double, rare array<long>"
-    scored = packed.mapInArrow(run, schema).withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    scored = stored(packed.mapInArrow(run, schema).withColumn("id", F.monotonically_increasing_id()), "scores")
     found = (scored.select("id", F.explode("rare").alias("word")).join(counts, "word")
              .groupBy("id").agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 0.1)).alias("rare_logs")))
     joined = scored.join(found, "id", "left").na.fill(0, ["rare_known", "rare_logs"])
@@ -320,7 +320,6 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
     docs = read_table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
     learned = docs.where("not held_out")
-    ensure_checkpointing(spark)
-    counts = word_counts(learned).checkpoint()
+    counts = stored(word_counts(learned), "words")
     scored = score_texts(docs, train(learned, counts), counts)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

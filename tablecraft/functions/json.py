@@ -15,11 +15,16 @@ def parse_declared(text, schema: StructType | DataType | str, **options: str) ->
     return F.from_json(as_column(text), schema, opts)
 
 
-def _field_type(variant_schema: str) -> str:
-    """The narrowest of bigint, double and string that holds a field's values."""
+def _field_type(variant_schema: str, inexact: bool) -> str:
+    """The narrowest of bigint, double and string that holds a field's values.
+
+    ``inexact`` says that some integer among them would change as a double.
+    """
     kind = variant_schema.upper()
-    if kind == "BIGINT":
+    if kind in ("BIGINT", "VOID"):
         return "bigint"
+    if inexact:
+        return "string"
     if kind == "DOUBLE" or kind == "FLOAT" or kind.startswith("DECIMAL"):
         return "double"
     return "string"
@@ -34,13 +39,15 @@ def infer_object_fields(df: DataFrame, text_col: str) -> list[tuple[str, str]]:
     """
     parsed = df.select(F.try_parse_json(as_column(text_col)).alias("v")).where(F.col("v").isNotNull())
     per_key = df.sparkSession.sql(
-        "SELECT e.key AS key, schema_of_variant_agg(e.value) AS kind "
+        "SELECT e.key AS key, schema_of_variant_agg(e.value) AS kind, "
+        "coalesce(bool_or(try_cast(try_variant_get(e.value, '$', 'double') AS DECIMAL(38, 0)) "
+        "<> try_variant_get(e.value, '$', 'bigint') AND schema_of_variant(e.value) = 'BIGINT'), false) AS inexact "
         "FROM {src}, LATERAL variant_explode(v) AS e "
         "WHERE e.key IS NOT NULL GROUP BY e.key",
         src=parsed,
     )
     rows = sorted(per_key.collect(), key=lambda r: r["key"])
-    return [(r["key"], _field_type(r["kind"])) for r in rows]
+    return [(r["key"], _field_type(r["kind"], r["inexact"])) for r in rows]
 
 
 def json_path(key: str) -> str:

@@ -135,7 +135,8 @@ def enrollment_by_year(raw: DataFrame) -> DataFrame:
         F.avg("enrolled").alias("mean_enrolled")
     )
     return per_school.groupBy("schoolYear").agg(
-        F.floor(F.sum("mean_enrolled")).cast("bigint").alias("enrolled")
+        # Ten means of 0.1 add up to a little under 1; that noise must not cost a pupil.
+        F.floor(F.round(F.sum("mean_enrolled"), 6)).cast("bigint").alias("enrolled")
     )
 
 
@@ -173,12 +174,11 @@ def years_compared(raw: DataFrame, year1: int, year2: int) -> DataFrame:
 
     One aggregate with conditional means replaces a full outer join of two
     per-year tables.  The filter is also stated on the raw text column so it
-    reaches the Parquet scan.
+    reaches the Parquet scan; the newest year has rows with and without a text.
     """
     def raw_rows_of(year: int) -> Column:
-        if year == NEWEST_LAYOUT_YEAR:
-            return F.col("schoolYear").isNull()
-        return F.col("schoolYear").startswith(str(year))
+        named = F.col("schoolYear").startswith(str(year))
+        return named | F.col("schoolYear").isNull() if year == NEWEST_LAYOUT_YEAR else named
 
     rows = with_school_year(raw.where(raw_rows_of(year1) | raw_rows_of(year2)))
     rows = rows.where(F.col("schoolYear").isin(year1, year2))

@@ -21,7 +21,6 @@ from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, Stru
 
 from tablecraft.functions.clock import fixed_clock_seconds, time_of_day_seconds
 from tablecraft.functions.ranges import in_time_ranges
-from tablecraft.operators.joins import bounded_lookup
 from tablecraft.operators.metrics import conditional_share
 from tablecraft.operators.shape import replicate_rows
 from tablecraft.sources.files import read_delimited
@@ -70,8 +69,8 @@ def timed_logs(logs: DataFrame) -> DataFrame:
 
 def primary_feed_airtime(logs: DataFrame, services: DataFrame, classes: DataFrame) -> DataFrame:
     """Timed rows of primary feeds with channel and class code (null when unknown)."""
-    kept = timed_logs(logs).join(bounded_lookup(primary_channels(services)), "LogServiceID")
-    return kept.join(bounded_lookup(class_codes(classes)), "ProgramClassID", "left")
+    kept = timed_logs(logs).join(primary_channels(services), "LogServiceID")
+    return kept.join(class_codes(classes), "ProgramClassID", "left")
 
 
 def commercial_share(logs: DataFrame, services: DataFrame, classes: DataFrame,
@@ -90,8 +89,8 @@ def daily_commercial_share(logs: DataFrame, services: DataFrame, classes: DataFr
     """Commercial share per primary channel and log date, to follow changes over time."""
     kept = logs.select("LogServiceID", "ProgramClassID", "LogDate",
                        fixed_clock_seconds("Duration").alias("seconds"))
-    rows = kept.join(bounded_lookup(primary_channels(services)), "LogServiceID").join(
-        bounded_lookup(class_codes(classes)), "ProgramClassID", "left")
+    rows = kept.join(primary_channels(services), "LogServiceID").join(
+        class_codes(classes), "ProgramClassID", "left")
     return conditional_share(
         rows, ["LogIdentifierID", "LogDate"], F.col("seconds"), F.col("ProgramClassCD").isin(commercial),
         "duration_commercial", "duration_total", "commercial_ratio",
@@ -100,7 +99,7 @@ def daily_commercial_share(logs: DataFrame, services: DataFrame, classes: DataFr
 
 def airtime_by_class(logs: DataFrame, classes: DataFrame) -> DataFrame:
     """Items, items with known airtime and airtime seconds per class code, all feeds."""
-    rows = timed_logs(logs).join(bounded_lookup(class_codes(classes)), "ProgramClassID", "left")
+    rows = timed_logs(logs).join(class_codes(classes), "ProgramClassID", "left")
     return rows.groupBy("ProgramClassCD").agg(
         F.count(F.lit(1)).alias("items"),
         F.count("seconds").alias("known_items"),

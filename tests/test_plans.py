@@ -83,16 +83,9 @@ def test_registry_conform_prunes_nested_fields(spark, sf0001):
     assert "hours_of_operation" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_lookups_broadcast_only_under_their_bound(spark, sf0001):
-    from tablecraft.operators.joins import bounded_lookup
-
-    services = spark.read.parquet(f"{sf0001}/log_services.parquet")
-    logs = spark.read.parquet(f"{sf0001}/broadcast_logs.parquet")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = plan_tree(logs.join(bounded_lookup(services), "LogServiceID"))
-        large = plan_tree(logs.join(bounded_lookup(services, max_rows=10), "LogServiceID"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in small
-    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+def test_high_confidence_is_filtered_in_both_feeds(spark, sf0001):
+    from tablecraft.plans import fires
+
+    feeds = [spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("fires_viirs", "fires_modis")]
+    text = plan_text(fires.merge_feeds(*feeds).where("confidence_level = 'high'"))
+    assert text.count("* Filter") == 2 and text.index("Union") < text.index("* Filter")

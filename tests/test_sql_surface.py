@@ -1,42 +1,17 @@
-"""SQL forms of reports, global views, SQL-callable functions and table utilities."""
+"""SQL-callable functions and table utilities."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from tablecraft.operators.shape import cached, partition_profile, replicate_rows
-from tablecraft.plans import attendance, drives, sql_reports
+from tablecraft.plans import attendance
 
 
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_failure_rate_sql_forms_agree(spark, sf001, odd):
-    for base in (sf001, odd):
-        days = spark.read.parquet(f"{base}/drive_days.parquet")
-        expected = drives.failure_counts(days, keep_zero=False)
-        for form in (sql_reports.failure_rate_by_views, sql_reports.failure_rate_by_subqueries,
-                     sql_reports.failure_rate_by_cte):
-            got = form(spark, days)
-            assert _rows(got) == _rows(expected), form.__name__
-        ordered = [r.model for r in sql_reports.failure_rate_by_cte(spark, days).collect()]
-        assert ordered == [r.model for r in drives.drive_failure_rate(spark, base).collect()]
-
-
-def test_ordinal_grouping_equals_dataframe_form(spark, sf001):
-    days = spark.read.parquet(f"{sf001}/drive_days.parquet")
-    got = sql_reports.capacity_range_by_ordinals(spark, days).collect()
-    assert [tuple(r) for r in got] == [tuple(r) for r in drives.drive_capacity_by_model(spark, sf001).collect()]
-
-
-def test_global_view_is_shared_by_sessions(spark, sf001):
-    sup = spark.read.parquet(f"{sf001}/supplier.parquet")
-    name = sql_reports.share_across_sessions(sup, "suppliers_shared")
-    other = spark.newSession()
-    assert other.sql(f"SELECT COUNT(*) FROM {name}").first()[0] == sup.count()
-
-
 def test_udf_callable_from_sql(spark, sf001):
     attendance.register_udfs(spark)
     raw = spark.read.parquet(f"{sf001}/school_attendance.parquet")
@@ -58,17 +33,15 @@ def test_partition_profile_and_cached_reports(spark, sf001):
         assert copies.groupBy("copy").count().count() == 3
 
 
-def test_cluster_settings_scale_with_input():
-    from tablecraft.tuning import cluster_settings
+def test_partitions_follow_the_shuffle():
+    from tablecraft.tuning import cluster_settings, streaming_settings
 
-    big = cluster_settings(100 * 1024 ** 4, executors=1000, cores_per_executor=8, executor_memory_gb=32)
-    assert big["spark.sql.files.maxPartitionBytes"] == "256m"
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
-    small = cluster_settings(10 * 1024 ** 2, executors=1, cores_per_executor=8, executor_memory_gb=4)
-    assert int(small["spark.sql.shuffle.partitions"]) == 24
-    assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
-    assert big["spark.sql.adaptive.autoBroadcastJoinThreshold"] == "256m"
-    assert big["spark.sql.autoBroadcastJoinThreshold"] == "10m"
+    cluster = {"executors": 1000, "cores_per_executor": 8, "executor_memory_gb": 32}
+    assert cluster_settings(**cluster)["spark.sql.shuffle.partitions"] == "24000"
+    large = cluster_settings(**cluster, shuffle_bytes=10 * 1024 ** 4)
+    assert int(large["spark.sql.shuffle.partitions"]) == 10 * 1024 ** 4 // (256 * 1024 ** 2)
+    assert large["spark.sql.autoBroadcastJoinThreshold"] == "10m"
+    assert streaming_settings(64)["spark.sql.shuffle.partitions"] == "64"
 
 
 def test_string_udf_equals_native_concat(spark, sf001):

@@ -21,17 +21,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablecraft.functions.columns import as_column
-from tablecraft.llm._stored import stored
 from tablecraft.llm._words import WORD_GAP, SequenceHash, Texts, signed, slices, word_hashes
-from tablecraft.tables import read_table
+from tablecraft.tables import ensure_checkpointing, read_table
 
-_ANCHOR_WORDS = 8
+_ANCHOR_WORDS = 6
 _KEY = ["row_key", "text_key"]
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Two hashes that tell rows apart: of id and text, and of the text."""
-    return docs.withColumns({"row_key": F.xxhash64("doc_id", "text"), "text_key": F.xxhash64("text")})
+    """What tells rows apart: the id and a hash of the text.
+
+    Ids that are whole numbers stay as they are, since they take less room in a
+    shuffle than a hash.  Rows alike in both have the same repeats.
+    """
+    whole = docs.schema["doc_id"].dataType.typeName() in ("long", "integer", "short", "byte")
+    row_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1).cast("long")) if whole else F.xxhash64("doc_id")
+    return docs.withColumns({"row_key": row_key, "text_key": F.xxhash64("text")})
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -111,23 +116,22 @@ def _single_windows(docs: DataFrame, places: DataFrame, window: int) -> DataFram
 def repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     """Where windows of ``window`` words begin that also begin somewhere else.
 
-    Columns: ``row_key`` and ``text_key`` (see the documents' hashes), ``start``
+    Columns: ``row_key`` and ``text_key`` (the document's id and a hash of its text), ``start``
     (word, from 0) and ``windows`` (so many in a row).  Places of copies in the
     same document count.  All copies are counted before anything is joined, and
     of blocks that are alike only one goes on to the lookup of single windows, so
     a passage with a great many copies costs no more there than one with two.
     """
+    ensure_checkpointing(docs.sparkSession)
     blocks = _all_blocks(docs, window)
     anchors = blocks.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("loose").alias("any_loose")).where("n > 1 or any_loose")
-    shared = stored(blocks.join(anchors.select("anchor"), "anchor"), "blocks")
-    counted = shared.groupBy("anchor", "block").agg(F.count(F.lit(1)).alias("n"), F.max("loose").alias("loose"))
-    boundaries = counted.groupBy("anchor").agg(
-        (F.max("loose") | (F.count(F.lit(1)) > 1)).alias("boundary"))
-    judged = shared.drop("loose").join(counted.drop("loose").join(boundaries, "anchor").where("n > 1 or boundary"), ["anchor", "block"])
-    long_factors = judged.where("n > 1").select(*_KEY, "start", "windows")
-    one_each = judged.where("boundary").dropDuplicates(["anchor", "block"])
-    to_look_up = one_each.select(*_KEY, "start", "windows", F.least("n", F.lit(2)).cast("long").alias("weight"))
-    single = stored(_single_windows(docs, to_look_up, window), "windows")
+    shared = blocks.join(anchors.select("anchor"), "anchor").checkpoint()
+    counted = shared.groupBy("anchor", "block").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(*_KEY, "start", "windows")).alias("one"), F.max("loose").alias("loose"))
+    long_factors = shared.join(counted.where("n > 1").select("anchor", "block"), ["anchor", "block"]).select(*_KEY, "start", "windows")
+    boundaries = counted.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.max("loose").alias("any_loose")).where("kinds > 1 or any_loose")
+    to_look_up = counted.join(boundaries.select("anchor"), "anchor").select("one.*", F.least("n", F.lit(2)).cast("long").alias("weight"))
+    single = _single_windows(docs, to_look_up, window).checkpoint()
     again = single.groupBy("window").agg(F.sum("weight").alias("n")).where("n > 1").select("window")
     short_factors = single.where("weight = 1").join(again, "window").select(*_KEY, "start", F.lit(1).cast("long").alias("windows"))
     return long_factors.union(short_factors)

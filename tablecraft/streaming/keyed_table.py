@@ -1,98 +1,140 @@
-"""A keyed table kept current by micro-batches: one Parquet snapshot per batch id.
-
-Each micro-batch writes the merged table to ``<root>/v=<batch id>``,
-starting from the newest committed snapshot with a smaller batch id, and
-then appends its id to the version log ``<root>/_versions``.  A batch that
-is re-run after a failure starts from the same base and overwrites its own
-folder with the same rows, which makes the sink idempotent; together with
-the stream's checkpoint this gives exactly-once results.  Readers take the
-newest logged version, so a snapshot that was still being written is never
-read.  One stream writes a given table; old snapshots are kept and
-retention is left to the table's owner.
-
-Where Delta Lake is installed, ``MERGE INTO`` on a Delta table is the
-better home for the same upsert, as it rewrites only touched files.
+"""A keyed table kept current by micro-batches, stored in buckets of keys.
+
+The hash of its key gives each row a bucket.  A micro-batch merges only the
+buckets that its own keys fall into and writes them to a new folder, so what
+it writes follows the batch and not the table.  Then one entry per bucket goes to the version
+log ``<root>/_versions``.  Readers take the newest logged folder of each
+bucket, so a folder that was still being written is never read.
+
+Merging a batch again changes nothing: a row that ranks highest, or that
+replaces its key's row, does so once more.  Versions are therefore counted by
+the table itself.  A batch repeated after a failure gives the same table, and
+so does a stream that starts over with a new checkpoint once it has read its input
+again.  One stream writes a given table.  Replaced folders are kept, since
+readers may still use them; :func:`replaced_folders` lists them for the
+table's owner.
+
+Where Delta Lake is installed, ``MERGE INTO`` on a Delta table serves the
+same upsert.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.operators.ranking import best_per_key
 
-VERSION_PREFIX = "v="
 VERSION_LOG = "_versions"
+_LOG_SCHEMA = "version long, bucket int, buckets int, folder string"
+_BUCKET = "_bucket"
 
 
-def _log_path(root: str) -> str:
-    return f"{root.rstrip('/')}/{VERSION_LOG}"
-
-
-def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """The newest committed batch id (optionally below ``below``), or ``None``."""
+def _log(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        log = spark.read.schema("version long").json(_log_path(root))
+        return spark.read.schema(_LOG_SCHEMA).json(f"{root.rstrip('/')}/{VERSION_LOG}")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
         raise
-    if below is not None:
-        log = log.where(F.col("version") < below)
-    return log.agg(F.max("version")).first()[0]
 
 
-def snapshot_path(root: str, version: int) -> str:
-    """Folder of the snapshot written by micro-batch ``version``."""
-    return f"{root.rstrip('/')}/{VERSION_PREFIX}{version:012d}"
+def _newest(log: DataFrame) -> DataFrame:
+    """The newest version and folder of each bucket."""
+    return log.groupBy("bucket").agg(F.max("version").alias("version"), F.max_by("folder", "version").alias("folder"),
+                                     F.max("buckets").alias("buckets"))
+
+
+def _current(spark: SparkSession, root: str) -> list[Row]:
+    log = _log(spark, root)
+    return [] if log is None else _newest(log).collect()
+
+
+def _path(root: str, entry: Row) -> str:
+    return f"{root.rstrip('/')}/{entry.folder}/{_BUCKET}={entry.bucket}"
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """The number of the newest merge (from 0), or ``None`` before the first one."""
+    return max((entry.version for entry in _current(spark, root)), default=None)
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed snapshot, or ``None`` before the first batch."""
-    version = latest_version(spark, root)
-    return None if version is None else spark.read.parquet(snapshot_path(root, version))
+    """The table as of the newest merge, or ``None`` before the first row."""
+    entries = _current(spark, root)
+    return spark.read.parquet(*[_path(root, entry) for entry in entries]) if entries else None
+
+
+def replaced_folders(spark: SparkSession, root: str) -> list[str]:
+    """Bucket folders that newer ones have replaced; they may go when nobody reads them any more."""
+    log = _log(spark, root)
+    if log is None:
+        return []
+    old = log.join(_newest(log).select("bucket", "folder"), ["bucket", "folder"], "left_anti")
+    return sorted(_path(root, entry) for entry in old.collect())
+
 
+def _bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    """Bucket of a row; keys are hashed as text, so that a widened key type keeps its bucket."""
+    return F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in keys]), F.lit(buckets)).cast("int")
 
-def _commit(spark: SparkSession, root: str, version: int) -> None:
-    entry = spark.createDataFrame([(version,)], "version long")
-    entry.write.mode("append").json(_log_path(root))
 
+def _merged(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``batch``, and the stored rows of all other keys."""
+    incoming = batch.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
+    return stored.join(incoming, same_key, "left_anti").unionByName(batch)
 
-def merge_batch(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str],
-                rank_by: Sequence[str] | None = None) -> None:
+
+def merge_batch(batch: DataFrame, root: str, keys: Sequence[str], rank_by: Sequence[str] | None = None,
+                buckets: int = 32) -> None:
     """Merge one micro-batch into the keyed table at ``root``.
 
     With ``rank_by`` a key keeps whichever row ranks highest (nulls lowest),
     whether it was already stored or arrived now, so a late old version never
     replaces a newer one.  Without it each batch row replaces the stored row
     of its key (for running aggregates whose batch rows are already
-    cumulative and unique per key): stored rows of other keys are kept with
-    a left anti join and the batch is appended.
+    cumulative and unique per key).
+
+    ``buckets`` counts when the table is first written and stays fixed from
+    then on.  One task writes a bucket, so choose it for buckets of a few
+    hundred megabytes.  An empty batch changes nothing.
     """
     spark = batch.sparkSession
-    base = latest_version(spark, root, below=batch_id)
-    stored = None if base is None else spark.read.parquet(snapshot_path(root, base))
-    if stored is None:
-        merged = best_per_key(batch, keys, rank_by) if rank_by else batch
-    elif rank_by:
-        merged = best_per_key(stored.unionByName(batch), keys, rank_by)
-    else:
-        incoming = batch.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-        same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
-        merged = stored.join(incoming, same_key, "left_anti").unionByName(batch)
-    merged.write.mode("overwrite").parquet(snapshot_path(root, batch_id))
-    _commit(spark, root, batch_id)
-
-
-def upsert_into(root: str, keys: Sequence[str],
-                rank_by: Sequence[str] | None = None) -> Callable[[DataFrame, int], None]:
+    current = _current(spark, root)
+    buckets = current[0].buckets if current else buckets
+    bucket = _bucket_of(keys, buckets)
+    batch = batch.persist()
+    try:
+        touched = sorted(row[0] for row in batch.select(bucket).distinct().collect())
+        if not touched:
+            return
+        paths = [_path(root, entry) for entry in current if entry.bucket in touched]
+        stored = spark.read.parquet(*paths) if paths else None
+        if rank_by:
+            merged = best_per_key(stored.unionByName(batch) if paths else batch, keys, rank_by)
+        else:
+            merged = _merged(stored, batch, keys) if paths else batch
+        version = max((entry.version for entry in current), default=-1) + 1
+        folder = f"v={version:012d}-{uuid.uuid4().hex}"
+        (merged.withColumn(_BUCKET, bucket).repartition(_BUCKET)
+         .write.partitionBy(_BUCKET).parquet(f"{root.rstrip('/')}/{folder}"))
+    finally:
+        batch.unpersist()
+    entries = spark.createDataFrame([(version, b, buckets, folder) for b in touched], _LOG_SCHEMA)
+    entries.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{VERSION_LOG}")  # one file: all buckets or none
+
+
+def upsert_into(root: str, keys: Sequence[str], rank_by: Sequence[str] | None = None,
+                buckets: int = 32) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function merging each micro-batch into the table at ``root``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, batch_id, root, keys, rank_by)
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        merge_batch(batch, root, keys, rank_by, buckets)
 
     return handle

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.plans import civic, drives, fires
 from tablecraft.streaming import jobs
-from tablecraft.streaming.keyed_table import latest_version, read_current
+from tablecraft.streaming.keyed_table import latest_version, merge_batch, read_current, replaced_folders
 
 
 def _rows(df):
@@ -77,12 +77,38 @@ def test_fire_stream_appends_each_row_once(spark, workdir):
 
 
 def test_replace_merge_is_null_safe_and_idempotent(spark, workdir):
-    from tablecraft.streaming.keyed_table import merge_batch
-
     root = f"{workdir}/keyed"
     first = spark.createDataFrame([(None, 1), ("a", 1)], "k string, n int")
-    merge_batch(first, 0, root, ["k"])
+    merge_batch(first, root, ["k"])
     second = spark.createDataFrame([(None, 5)], "k string, n int")
-    merge_batch(second, 1, root, ["k"])
-    merge_batch(second, 1, root, ["k"])
+    merge_batch(second, root, ["k"])
+    merge_batch(second, root, ["k"])
     assert _rows(read_current(spark, root)) == _rows(spark.createDataFrame([(None, 5), ("a", 1)], "k string, n int"))
+
+
+def test_merge_writes_only_the_buckets_of_the_batch(spark, workdir):
+    root = f"{workdir}/keyed"
+    merge_batch(spark.range(200).selectExpr("id", "0 as n"), root, ["id"], buckets=8)
+    assert replaced_folders(spark, root) == []
+    merge_batch(spark.range(1).selectExpr("id", "1 as n"), root, ["id"], buckets=3)
+    assert len(replaced_folders(spark, root)) == 1
+    merge_batch(spark.range(0).selectExpr("id", "1 as n"), root, ["id"])
+    assert latest_version(spark, root) == 1
+    assert _rows(read_current(spark, root)) == _rows(spark.range(200).selectExpr("id", "int(id = 0) as n"))
+
+
+def test_new_checkpoint_keeps_merging(spark, workdir):
+    # The records below are made up for this test.
+    src, target = f"{workdir}/in", f"{workdir}/out"
+
+    def arrive(*events):
+        rows = spark.createDataFrame(events, "id string, title string, day int")
+        known = {"id": "id", "title": "title", "updatedAt": "timestamp_seconds(day * 86400)"}
+        rows.selectExpr(*[f"cast({known.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}"
+                          for f in civic.EVENT_SCHEMA.fields]).write.mode("append").parquet(src)
+
+    arrive(("a", "old", 1), ("b", "kept", 1))
+    jobs.civic_events_upsert_stream(spark, src, target, f"{workdir}/first").awaitTermination()
+    arrive(("a", "new", 9), ("c", "added", 9))
+    jobs.civic_events_upsert_stream(spark, src, target, f"{workdir}/second").awaitTermination()
+    assert {r.id: r.title for r in read_current(spark, target).collect()} == {"a": "new", "b": "kept", "c": "added"}

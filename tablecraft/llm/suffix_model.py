@@ -32,6 +32,9 @@ _OTHER = _SYMBOLS - 1
 _LANE = 256
 _HELD = 4_000_000
 
+#: Texts are worked on in slices of about so many bytes; each byte takes about a hundred meanwhile.
+_SLICE = 1 << 20
+
 #: So many words recall what followed them earlier in the text, and the chance given to that word.
 _RECALL, _RECALLED = 3, 0.8
 
@@ -201,7 +204,7 @@ def _summed(batches: Iterator[pa.RecordBatch], codes_of, name: str) -> Iterator[
         return codes, n
 
     for batch in batches:
-        for texts in slices(batch.column("text")):
+        for texts in slices(batch.column("text"), _SLICE):
             held.append(np.unique(codes_of(texts), return_counts=True))
             size += len(held[-1][0])
             if size > _HELD:
@@ -246,7 +249,7 @@ def train(texts: DataFrame, counts: DataFrame, share: float = 1e-5, gain: float
     def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(256, np.int64)
         for batch in batches:
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), _SLICE):
                 n += np.bincount(lower_ascii(part.data), minlength=256)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(n)], ["byte", "n"])
 
@@ -288,7 +291,7 @@ def score_texts(docs: DataFrame, model: SuffixModel, counts: DataFrame) -> DataF
         model = sent.value
         for batch in batches:
             parts = []
-            for texts in slices(batch.column("text")):
+            for texts in slices(batch.column("text"), _SLICE):
                 stream = Stream(texts, model.alphabet)
                 score, n = model.score(stream)
                 size = texts.last - texts.first

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from tablecraft.functions.udfs import add_counts, register
 from tablecraft.operators.metrics import gap_to_peak, ratio_of_period_stats
@@ -25,7 +26,8 @@ from tablecraft.operators.ranking import ranked_lists
 from tablecraft.operators.shape import append_by_name, content_sample
 from tablecraft.sources import jdbc
 from tablecraft.sources.files import all_strings, read_delimited
-from tablecraft.tables import read_table
+from tablecraft.sources.sinks import write_parquet
+from tablecraft.tables import fresh_folder, read_table
 
 # School years (by starting year) whose files write dates as MM/dd/yyyy.
 SLASH_DATE_YEARS = ["2015", "2016", "2017"]
@@ -117,8 +119,13 @@ def load_attendance_files(spark: SparkSession, globs: Mapping[str, str]) -> Data
 
 
 def with_school_year(raw: DataFrame) -> DataFrame:
-    """Rows with the integer school year, keeping only the columns reports use."""
-    return raw.select("schoolId", school_year().alias("schoolYear"), "enrolled", "present", "absent")
+    """Rows with the integer school year, keeping only the columns reports use.
+
+    A unified table has that year already.
+    """
+    unified = raw.schema["schoolYear"].dataType == IntegerType()
+    year = F.col("schoolYear") if unified else school_year()
+    return raw.select("schoolId", year.alias("schoolYear"), "enrolled", "present", "absent")
 
 
 def means_by_school_year(raw: DataFrame) -> DataFrame:
@@ -206,6 +213,29 @@ def export_attendance(unified: DataFrame, url: str, table: str,
     return jdbc.read_table(unified.sparkSession, url, table, properties)
 
 
+def statistics_report(unified: DataFrame) -> DataFrame:
+    """Four attendance reports in one long table, all computed from ``unified``.
+
+    ``report`` names the report, ``measure`` its value column and ``value`` the
+    number; ``schoolId`` and ``schoolYear`` are null where a report has none.
+    """
+    reports = {
+        "attendance_means_by_school_year": means_by_school_year(unified),
+        "enrollment_gap_to_peak": gap_to_peak(enrollment_by_year(unified), "enrolled", "delta"),
+        "attendance_extremes_by_school_year": extremes_by_school_year(unified),
+        "absenteeism_by_school": absenteeism(unified),
+    }
+
+    def long(name: str, report: DataFrame) -> DataFrame:
+        keys = {"schoolId": "string", "schoolYear": "int"}
+        measures = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                    for c in report.columns if c not in keys]
+        own = [(F.col(k) if k in report.columns else F.lit(None)).cast(t).alias(k) for k, t in keys.items()]
+        return report.select(F.lit(name).alias("report"), *own, F.inline(F.array(*measures)))
+
+    return append_by_name(*(long(name, report) for name, report in reports.items()))
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
@@ -277,6 +307,13 @@ def attendance_udf_total(spark: SparkSession, base: str) -> DataFrame:
     return accounted_pupils(_raw(spark, base))
 
 
+def school_statistics_report(spark: SparkSession, base: str) -> DataFrame:
+    """All attendance statistics of the district; the unified table is written once for all of them."""
+    prepared = fresh_folder(spark, "attendance")
+    write_parquet(attendance_unified(spark, base), prepared)
+    return statistics_report(spark.read.parquet(prepared))
+
+
 _YEAR_SQL = ("CASE WHEN schoolYear IS NULL THEN 2018 "
              "ELSE TRY_CAST(substr(schoolYear, 1, 4) AS INTEGER) END")
 
@@ -355,3 +392,17 @@ ATTENDANCE_UDF_TOTAL_SQL = """
 SELECT schoolId, date, enrolled, CAST(present + absent + released AS INTEGER) AS accounted
 FROM school_attendance
 """
+
+SCHOOL_STATISTICS_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{report}' AS report, {school} AS schoolId, {year} AS schoolYear, '{measure}' AS measure, "
+    f"CAST({measure} AS DOUBLE) AS value FROM ({sql})"
+    for report, school, year, measures, sql in (
+        ("attendance_means_by_school_year", "schoolId", "schoolYear", ("avg_enrolled", "avg_present", "avg_absent"),
+         ATTENDANCE_MEANS_BY_SCHOOL_YEAR_SQL),
+        ("enrollment_gap_to_peak", "NULL", "schoolYear", ("enrolled", "delta"), ENROLLMENT_GAP_TO_PEAK_SQL),
+        ("attendance_extremes_by_school_year", "schoolId", "schoolYear", ("max_enrolled", "min_absent"),
+         ATTENDANCE_EXTREMES_BY_SCHOOL_YEAR_SQL),
+        ("absenteeism_by_school", "schoolId", "NULL", ("avg_enrolled", "avg_absent", "absent_pct"), ABSENTEEISM_BY_SCHOOL_SQL),
+    )
+    for measure in measures
+)

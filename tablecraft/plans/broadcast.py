@@ -5,8 +5,7 @@ skewed feeds), ``log_services`` (feed -> channel lookup, small) and
 ``program_classes`` (class code lookup, small).
 
 Plan shape: the log scan is pruned to the few columns used, the lookups are
-joined with broadcast hash joins after their row counts are checked
-against a bound (a larger lookup joins by shuffle instead), and the sums
+joined plainly, so that Spark broadcasts them if they measure small, and the sums
 are partially aggregated before the single shuffle on the channel key, so a
 feed holding a large share of the rows never concentrates raw rows in one
 task.
@@ -146,6 +145,38 @@ def read_delivered_logs(spark: SparkSession, logs: str, services: str,
             read_delimited(spark, classes, CLASSES_SCHEMA, sep="|", header=True))
 
 
+def commercial_breaks_of(logs: DataFrame, classes: DataFrame,
+                         commercial: list[str] = COMMERCIAL_CLASSES) -> DataFrame:
+    """Unbroken runs of commercial items of each feed, with their items and seconds.
+
+    Runs are found within each day of a feed first.  Only a day's first and last
+    run can go on into another day, so just these two are put in order over the
+    whole feed, and a feed with a large share of the rows is spread over its days.
+    """
+    items = (logs.dropDuplicates(["BroadcastLogID"]).join(class_codes(classes), "ProgramClassID", "left")
+             .select("LogServiceID", "LogDate", "SequenceNO", "BroadcastLogID", "StartTime",
+                     fixed_clock_seconds("Duration").alias("seconds"),
+                     F.coalesce(F.col("ProgramClassCD").isin(commercial), F.lit(False)).alias("commercial")))
+    day = Window.partitionBy("LogServiceID", "LogDate")
+    in_day = day.orderBy("SequenceNO", "BroadcastLogID")
+    turns = F.coalesce((F.col("commercial") != F.lag("commercial").over(in_day)).cast("int"), F.lit(0))
+    place = F.struct("LogDate", "SequenceNO", "BroadcastLogID", "StartTime")
+    runs = (items.withColumn("turn", turns).withColumn("run", F.sum("turn").over(in_day))
+            .withColumn("last_run", F.max("run").over(day))
+            .groupBy("LogServiceID", "LogDate", "run", "last_run", "commercial")
+            .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("items"), F.sum("seconds").alias("seconds")))
+    at_edge = (F.col("run") == 0) | (F.col("run") == F.col("last_run"))
+    feed = Window.partitionBy("LogServiceID").orderBy("LogDate", "run")
+    goes_on = F.lag("commercial").over(feed) & (F.lag("LogDate").over(feed) != F.col("LogDate")) & F.col("commercial")
+    joined = (runs.where(at_edge).withColumn("begins", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+              .withColumn("break", F.sum("begins").over(feed)).where("commercial")
+              .groupBy("LogServiceID", "break")
+              .agg(F.min("first").alias("first"), F.sum("items").alias("items"), F.sum("seconds").alias("seconds")))
+    whole = runs.where(~at_edge & F.col("commercial")).unionByName(joined, allowMissingColumns=True)
+    return whole.select("LogServiceID", F.col("first.BroadcastLogID").alias("first_log_id"), "first.LogDate",
+                        "first.StartTime", "items", F.coalesce("seconds", F.lit(0)).cast("bigint").alias("duration_seconds"))
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
@@ -189,6 +220,11 @@ def replicated_rows(spark: SparkSession, base: str, n: int = 61) -> DataFrame:
     return replicate_rows(read_table(spark, base, "log_services"), n)
 
 
+def commercial_breaks(spark: SparkSession, base: str) -> DataFrame:
+    """The commercial breaks of every feed."""
+    return commercial_breaks_of(read_table(spark, base, "broadcast_logs"), read_table(spark, base, "program_classes"))
+
+
 _SECONDS_SQL = """CASE WHEN regexp_full_match(substr(Duration, 1, 2), '[0-9]{2}')
                   AND regexp_full_match(substr(Duration, 4, 2), '[0-9]{2}')
                   AND regexp_full_match(substr(Duration, 7, 2), '[0-9]{2}')
@@ -269,3 +305,18 @@ REPLICATED_ROWS_SQL = """
 SELECT CAST(g.copy AS INT) AS copy, s.LogServiceID, s.LogIdentifierID, s.PrimaryFG
 FROM log_services s, (SELECT range AS copy FROM range(1, 62)) g
 """
+
+COMMERCIAL_BREAKS_SQL = f"""
+WITH items AS (
+  SELECT l.*, {_SECONDS_SQL} AS seconds,
+         COALESCE(trim(ProgramClassCD) IN ('COM', 'PRC', 'PGI', 'PRO', 'LOC', 'SPO', 'MER', 'SOL'), FALSE) AS c
+  FROM (SELECT DISTINCT ON (BroadcastLogID) * FROM broadcast_logs) l LEFT JOIN program_classes USING (ProgramClassID)),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY LogServiceID ORDER BY LogDate, SequenceNO, BroadcastLogID)
+          - row_number() OVER (PARTITION BY LogServiceID, c ORDER BY LogDate, SequenceNO, BroadcastLogID) AS g
+  FROM items)
+SELECT LogServiceID, arg_min(BroadcastLogID, (LogDate, SequenceNO, BroadcastLogID)) AS first_log_id,
+       MIN(LogDate) AS LogDate, arg_min(StartTime, (LogDate, SequenceNO, BroadcastLogID)) AS StartTime,
+       COUNT(*) AS items, COALESCE(SUM(seconds), 0) AS duration_seconds
+FROM numbered WHERE c GROUP BY LogServiceID, g
+"""

@@ -9,13 +9,16 @@ reduced on the map side rather than landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
 from tablecraft.functions.columns import as_column
 from tablecraft.operators.metrics import event_rate
+from tablecraft.operators.ranking import best_per_key
 from tablecraft.operators.shape import cast_matching
 from tablecraft.sources.files import read_delimited
 from tablecraft.tables import read_table
@@ -25,6 +28,9 @@ GIB = float(1024 ** 3)
 SMART_RAW = ["smart_1_raw", "smart_5_raw", "smart_9_raw", "smart_12_raw", "smart_187_raw",
              "smart_194_raw", "smart_197_raw", "smart_198_raw", "smart_241_raw", "smart_242_raw"]
 
+# Counters of reallocated, uncorrectable, pending and unreadable sectors.
+ERROR_COUNTERS = ["smart_5_raw", "smart_187_raw", "smart_197_raw", "smart_198_raw"]
+
 DRIVE_DAYS_SCHEMA = StructType(
     [StructField("date", DateType()), StructField("serial_number", StringType()),
      StructField("model", StringType()), StructField("capacity_bytes", LongType()),
@@ -122,6 +128,26 @@ def read_daily_snapshots(spark: SparkSession, folder: str, pattern: str = "2019-
                           date_format="yyyy-MM-dd")
 
 
+def failure_signals(drive_days: DataFrame, counters: Sequence[str] = ERROR_COUNTERS) -> DataFrame:
+    """How often each error counter is above zero on failed and on surviving drives.
+
+    A drive is judged by its row of the latest date.  One row per counter; a
+    drive without a value there is left out of that counter only, and a share
+    is null when no drive is left.
+    """
+    latest = best_per_key(drive_days.select("serial_number", "date", "failure", *counters), ["serial_number"], ["date"])
+    failed = F.coalesce(F.col("failure") == 1, F.lit(False))
+
+    def signal(counter: str) -> Column:
+        value, out = as_column(counter), [F.lit(counter).alias("counter")]
+        for kind, own in (("failed", failed), ("surviving", ~failed)):
+            known = F.when(own & value.isNotNull(), (value > 0).cast("double"))
+            out += [F.count(known).alias(f"{kind}_drives"), F.avg(known).alias(f"{kind}_share")]
+        return F.struct(*out)
+
+    return latest.agg(F.array(*[signal(c) for c in counters]).alias("signals")).select(F.inline("signals"))
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
@@ -172,6 +198,11 @@ def drive_smart_row_sum(spark: SparkSession, base: str) -> DataFrame:
     return raw_counter_sum(read_table(spark, base, "drive_days"))
 
 
+def drive_smart_failure_signals(spark: SparkSession, base: str) -> DataFrame:
+    """Which error counters warn of failure."""
+    return failure_signals(read_table(spark, base, "drive_days"))
+
+
 DRIVE_FAILED_SERIALS_SQL = """
 SELECT serial_number, arg_min(model, date) AS model, MIN(date) AS failure_date
 FROM drive_days WHERE failure = 1 GROUP BY serial_number
@@ -233,3 +264,16 @@ SELECT date, serial_number,
      + CAST(smart_242_raw AS BIGINT) AS smart_raw_sum
 FROM drive_days
 """
+
+DRIVE_SMART_FAILURE_SIGNALS_SQL = """
+WITH latest AS (SELECT * FROM drive_days
+                QUALIFY row_number() OVER (PARTITION BY serial_number ORDER BY date DESC) = 1),
+v AS (SELECT failure, unnest(['smart_5_raw', 'smart_187_raw', 'smart_197_raw', 'smart_198_raw']) AS counter,
+             unnest([smart_5_raw, smart_187_raw, smart_197_raw, smart_198_raw]) AS x FROM latest)
+SELECT counter,
+       COUNT(x) FILTER (WHERE failure = 1) AS failed_drives,
+       AVG(CAST(x > 0 AS INTEGER)) FILTER (WHERE failure = 1) AS failed_share,
+       COUNT(x) FILTER (WHERE failure <> 1) AS surviving_drives,
+       AVG(CAST(x > 0 AS INTEGER)) FILTER (WHERE failure <> 1) AS surviving_share
+FROM v GROUP BY counter
+"""

@@ -95,6 +95,45 @@ def library_open_at(spark: SparkSession, base: str) -> DataFrame:
     return open_at(read_table(spark, base, "library_hours"))
 
 
+# Minutes that a day's opening-hours text covers; time in several ranges counts once.
+OPEN_MINUTES_FUNCTION = r"""
+CREATE OR REPLACE TEMPORARY FUNCTION open_minutes(hours STRING) RETURNS INT
+RETURN aggregate(
+  array_sort(transform(
+    filter(regexp_extract_all(hours, '([0-9]{2}):([0-9]{2})-([0-9]{2}):([0-9]{2})', 0),
+           r -> int(substr(r, 1, 2)) <= 23 AND int(substr(r, 4, 2)) <= 59
+                AND int(substr(r, 7, 2)) <= 23 AND int(substr(r, 10, 2)) <= 59
+                AND substr(r, 1, 5) < substr(r, 7, 5)),
+    r -> struct(int(substr(r, 1, 2)) * 60 + int(substr(r, 4, 2)) AS opens,
+                int(substr(r, 7, 2)) * 60 + int(substr(r, 10, 2)) AS closes))),
+  struct(0 AS minutes, 0 AS reached),
+  (day, r) -> struct(day.minutes + greatest(0, r.closes - greatest(r.opens, day.reached)) AS minutes,
+                     greatest(r.closes, day.reached) AS reached),
+  day -> day.minutes)
+"""
+
+
+def weekly_hours(libraries: DataFrame) -> DataFrame:
+    """Minutes each library is open a week, and its open and unknown days, asked in SQL.
+
+    The function ``open_minutes`` stays callable by name in the session's SQL.
+    """
+    spark = libraries.sparkSession
+    spark.sql(OPEN_MINUTES_FUNCTION)
+    days = ", ".join(f"open_minutes({c})" for c in DAY_COLUMNS)
+    return spark.sql(f"""
+        SELECT Council_ID, Name,
+               aggregate(days, 0, (sum, minutes) -> sum + coalesce(minutes, 0)) AS weekly_minutes,
+               size(filter(days, minutes -> minutes > 0)) AS open_days,
+               size(filter(days, minutes -> minutes IS NULL)) AS unknown_days
+        FROM (SELECT Council_ID, Name, array({days}) AS days FROM {{libraries}})""", libraries=libraries)
+
+
+def library_weekly_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly opening time of every library."""
+    return weekly_hours(read_table(spark, base, "library_hours"))
+
+
 LIBRARY_OPEN_AT_SQL = """
 WITH probes AS (
   SELECT CAST(p AS TIMESTAMP) AS probe

@@ -10,6 +10,7 @@ premises id *before* joining the registry, so the join sees one row per id.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +22,11 @@ from tablecraft.functions.clock import utc_date
 from tablecraft.functions.text import concat_key, split_item
 from tablecraft.operators.nested import count_children, flatten_all, nest_children
 from tablecraft.operators.ranking import first_per_key
-from tablecraft.operators.shape import append_by_name, conform
+from tablecraft.operators.shape import append_by_name, cached, conform
 from tablecraft.sources import jdbc
 from tablecraft.sources.files import read_delimited, read_json, read_xml
-from tablecraft.tables import read_table
+from tablecraft.sources.sinks import write_parquet
+from tablecraft.tables import fresh_folder, read_table
 
 COUNTY_A, COUNTY_B = "Alder", "Brook"
 
@@ -217,6 +219,64 @@ def read_inspections_db(spark: SparkSession, url: str, table: str, lower: int, u
                            lower=lower, upper=upper, partitions=partitions)
 
 
+def with_problems(merged: DataFrame) -> DataFrame:
+    """Premises with ``problems``: the names of the checks that a row fails, sorted.
+
+    ``bad_zip``: no postal code of five digits, with four more after a hyphen at
+    most; ``duplicate_id``: another row has this id; ``no_id``; ``no_location``:
+    a coordinate is missing or zero.
+    """
+    repeated = merged.groupBy("id").agg((F.count(F.lit(1)) > 1).alias("repeated")).where("repeated and id is not null")
+    checks = {
+        "bad_zip": ~F.coalesce(F.trim("zip").rlike(r"^[0-9]{5}(-[0-9]{4})?\z"), F.lit(False)),
+        "duplicate_id": F.col("repeated").isNotNull(),
+        "no_id": F.col("id").isNull(),
+        "no_location": F.coalesce(F.col("geoX") == 0, F.lit(True)) | F.coalesce(F.col("geoY") == 0, F.lit(True)),
+    }
+    failed = F.array_compact(F.array(*[F.when(fails, F.lit(name)) for name, fails in sorted(checks.items())]))
+    return merged.join(repeated, "id", "left").select(*merged.columns, failed.alias("problems"))
+
+
+def publish_sound_rows(merged: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Write sound premises to one table and the others, with their problems, to another.
+
+    Returns what both tables hold, with the problems of each row.
+    """
+    with cached(with_problems(merged)) as checked:
+        sound = F.size("problems") == 0
+        write_parquet(checked.where(sound).drop("problems"), clean_path)
+        write_parquet(checked.where(~sound), quarantine_path)
+    spark = merged.sparkSession
+    clean = spark.read.parquet(clean_path).withColumn("problems", F.array().cast("array<string>"))
+    return clean.unionByName(spark.read.parquet(quarantine_path))
+
+
+# The report on overdue inspections, over the two prepared views it names.
+OVERDUE_REPORT = """
+CREATE OR REPLACE GLOBAL TEMPORARY VIEW overdue_premises AS
+WITH latest AS (
+  SELECT business_id, max(inspected_on) AS last_inspection
+  FROM global_temp.dated_inspections WHERE inspected_on <= DATE'{as_of}' GROUP BY business_id),
+due AS (SELECT business_id, last_inspection, add_months(last_inspection, {months}) AS next_due FROM latest)
+SELECT HSISID, last_inspection, next_due, datediff(DATE'{as_of}', next_due) AS days_overdue
+FROM (SELECT DISTINCT HSISID FROM global_temp.registered_premises) LEFT JOIN due ON business_id = HSISID
+WHERE next_due IS NULL OR next_due < DATE'{as_of}'
+"""
+
+
+def overdue_report(registry: DataFrame, inspections: DataFrame, as_of: dt.date = dt.date(2019, 12, 31),
+                   months: int = 6) -> DataFrame:
+    """Premises whose next inspection was due before ``as_of``, or that never had one.
+
+    Every session of the application can query the report as
+    ``global_temp.overdue_premises``.
+    """
+    registry.select("HSISID").createOrReplaceGlobalTempView("registered_premises")
+    inspections.select("business_id", inspection_date().alias("inspected_on")).createOrReplaceGlobalTempView("dated_inspections")
+    registry.sparkSession.sql(OVERDUE_REPORT.format(as_of=as_of.isoformat(), months=int(months)))
+    return registry.sparkSession.table("global_temp.overdue_premises")
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
@@ -280,6 +340,18 @@ def first_inspection_per_premise(spark: SparkSession, base: str) -> DataFrame:
     return first_inspections(read_table(spark, base, "inspections"))
 
 
+def registry_quality_check(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Publish sound premises, quarantine the others, and list each row's problems."""
+    out = out_dir or fresh_folder(spark, "registry")
+    checked = publish_sound_rows(registry_merged(spark, base), f"{out}/clean", f"{out}/quarantine")
+    return checked.select("county", "datasetId", "id", "problems")
+
+
+def premises_inspection_overdue(spark: SparkSession, base: str) -> DataFrame:
+    """Premises with an overdue inspection at the end of 2019."""
+    return overdue_report(read_table(spark, base, "registry_flat"), read_table(spark, base, "inspections"))
+
+
 _CONFORM_FLAT = """
 SELECT CAST(HSISID AS VARCHAR) AS datasetId, NAME AS name, ADDRESS1 AS address1, ADDRESS2 AS address2,
        CITY AS city, STATE AS state, POSTALCODE AS zip, PHONENUMBER AS tel,
@@ -370,3 +442,16 @@ REGISTRY_FLATTEN_ALL_SQL = (
     "unnest(CASE WHEN len(fields.geolocation) > 0 THEN fields.geolocation ELSE [NULL::DOUBLE] END) AS t1(g), "
     "unnest(CASE WHEN len(geometry.coordinates) > 0 THEN geometry.coordinates ELSE [NULL::DOUBLE] END) AS t2(c)"
 )
+
+PREMISES_INSPECTION_OVERDUE_SQL = """
+WITH i AS (
+  SELECT business_id, CAST(COALESCE(
+           CASE WHEN regexp_full_match(date, '[0-9]{8}') THEN try_strptime(date, '%Y%m%d') END,
+           CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date, '%Y-%m-%d') END) AS DATE) AS d
+  FROM inspections),
+l AS (SELECT business_id, MAX(d) AS last_inspection, CAST(MAX(d) + INTERVAL 6 MONTH AS DATE) AS next_due
+      FROM i WHERE d <= DATE '2019-12-31' GROUP BY business_id)
+SELECT HSISID, last_inspection, next_due, DATE '2019-12-31' - next_due AS days_overdue
+FROM (SELECT DISTINCT HSISID FROM registry_flat) LEFT JOIN l ON business_id = HSISID
+WHERE next_due IS NULL OR next_due < DATE '2019-12-31'
+"""

@@ -39,8 +39,10 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tablecraft", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="module.function, for example drives.drive_failure_rate")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet inputs")
-    parser.add_argument("output", nargs="?", help="folder to write the result to (replaced)")
+    parser.add_argument("output", nargs="?", help="new folder to write the result to")
     parser.add_argument("--format", default="parquet", help="output format (parquet, orc, json, csv)")
+    parser.add_argument("--mode", default="error", choices=["error", "append", "overwrite"],
+                        help="what to do if the output folder exists")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = table_jobs()
@@ -54,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"tablecraft {args.job}").getOrCreate()
     result = jobs[args.job](spark, args.tables)
-    result.write.mode("overwrite").format(args.format).option("header", True).save(args.output)
+    result.write.mode(args.mode).format(args.format).option("header", True).save(args.output)
     return 0
 
 

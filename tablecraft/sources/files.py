@@ -107,7 +107,7 @@ def read_xml(spark: SparkSession, path: str, row_tag: str, schema: StructType |
     return reader.load(path)
 
 
-def write_xml(df: DataFrame, path: str, row_tag: str, root_tag: str, mode: str = "overwrite") -> None:
+def write_xml(df: DataFrame, path: str, row_tag: str, root_tag: str, mode: str = "error") -> None:
     """Write one ``row_tag`` element per row; null columns are left out."""
     (df.write.mode(mode).format("xml").option("rowTag", row_tag).option("rootTag", root_tag)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").save(path))
@@ -133,7 +133,7 @@ def read_avro(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.format(AVRO_SOURCE_CLASS).load(path)
 
 
-def write_avro(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_avro(df: DataFrame, path: str, mode: str = "error") -> None:
     """Write Avro container files."""
     try:
         df.write.mode(mode).format(AVRO_SOURCE).save(path)

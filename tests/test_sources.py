@@ -6,6 +6,7 @@ import glob
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tablecraft.sources import files, sinks
@@ -72,7 +73,9 @@ def test_single_csv_and_row_counts(spark, workdir):
     back = read_delimited(spark, f"{workdir}/c", "id long, s string")
     assert back.count() == 100 and back.first().s == "  padded  "
     assert sinks.write_parquet(df, f"{workdir}/p") == 100
-    assert sinks.write_parquet(df.limit(3), f"{workdir}/p") == 3
+    with pytest.raises(AnalysisException):
+        sinks.write_parquet(df.limit(3), f"{workdir}/p")
+    assert sinks.write_parquet(df.limit(3), f"{workdir}/p", mode="overwrite") == 3
     assert spark.read.parquet(f"{workdir}/p").count() == 3
 
 

@@ -4,17 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
 
 from tablecraft.functions.columns import as_column
 
 
-def parse_declared(text, schema: StructType | DataType | str, **options: str) -> Column:
-    """Parse JSON text with a declared schema; unparsable text gives null fields."""
-    opts = {"mode": "PERMISSIVE", **options}
-    return F.from_json(as_column(text), schema, opts)
-
-
 def _field_type(variant_schema: str, inexact: bool) -> str:
     """The narrowest of bigint, double and string that holds a field's values.
 

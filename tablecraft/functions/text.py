@@ -18,11 +18,6 @@ def concat_key(sep: str, *parts) -> Column:
     return F.concat(*pieces)
 
 
-def lower_trim(text) -> Column:
-    """Lower-case and strip outer spaces."""
-    return F.lower(F.trim(as_column(text)))
-
-
 def leading_word(token) -> Column:
     """Lower-case a token and keep its leading run of ``a-z`` and apostrophes.
 

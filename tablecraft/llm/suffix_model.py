@@ -2,8 +2,8 @@
 
 The tree predicts a text symbol by symbol from the longest stretch of preceding
 symbols that it keeps.  A stretch is kept if it predicts the next symbol otherwise
-than the stretch without its first symbol does (weighted divergence).  Because all
-frequent stretches are states of one automaton, a text is scored in a single walk.
+than the stretch without its first symbol does (weighted divergence).  The tree is a table
+that grows with the texts it learns from, and is joined to the texts to be scored.
 
 Words are also predicted as wholes, by how often they occur, and the two
 predictions are mixed, so frequent words cost what their frequency says and unseen
@@ -15,10 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.llm._stored import stored
@@ -29,12 +32,17 @@ _DEPTH = 5
 _BITS = 6
 _SYMBOLS = 1 << _BITS
 _OTHER = _SYMBOLS - 1
-_LANE = 256
 _HELD = 4_000_000
 
 #: Texts are worked on in slices of about so many bytes; each byte takes about a hundred meanwhile.
 _SLICE = 1 << 20
 
+#: So many bytes of text ask for what the model holds together.
+_CHUNK = 32 << 20
+
+#: A context predicts by itself if it was seen so often and saves so many nats.
+_LEAST_SEEN, _LEAST_GAIN = 2, 3.0
+
 #: So many words recall what followed them earlier in the text, and the chance given to that word.
 _RECALL, _RECALLED = 3, 0.8
 
@@ -85,15 +93,18 @@ class Stream:
         self.extra[place] = self.alphabet.extra[data[source]]
         self.hashes = word_hashes(data, starts, ends)
 
-    def grams(self) -> np.ndarray:
-        """Codes of each symbol of the texts with the symbols before it."""
-        code = np.zeros(len(self.symbols) - _DEPTH, np.int64)
+    def codes(self) -> np.ndarray:
+        """Codes of each symbol, from the first text's first one on, with the symbols before it."""
+        code = np.zeros(max(0, len(self.symbols) - _DEPTH), np.int64)
         for k in range(_DEPTH + 1):
             code = (code << _BITS) | self.symbols[k:k + len(code)]
+        return code
+
+    def grams(self) -> np.ndarray:
+        """Codes of the symbols that are part of a text."""
         real = self.symbols > 0
         real[self.ends] = True
-        return code[real[_DEPTH:]]
-
+        return self.codes()[real[_DEPTH:]]
 
     def recalled(self) -> tuple[np.ndarray, np.ndarray]:
         """For each word, then each end: whether the text so far suggests a next word, and whether it is this one."""
@@ -114,84 +125,100 @@ class Stream:
 
 
 @dataclass
-class Dictionary:
-    """Hashes of the most frequent words, sorted, and their counts."""
+class Found:
+    """What the model holds of the words and stretches of some texts."""
 
     words: np.ndarray
     counts: np.ndarray
+    grams: np.ndarray
+    log_odds: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, first: np.ndarray) -> Found:
+        """From rows of ``size`` (0 for a word), ``key``, ``share`` and ``rest``; ``first`` are the chances without context."""
+        size, key = rows["size"].to_numpy(), rows["key"].to_numpy()
+        order = np.lexsort((key, size))
+        cuts = np.searchsorted(size[order], np.arange(_DEPTH + 3))
+        keys, share, rest = (c[order] for c in (key, rows["share"].to_numpy(), rows["rest"].to_numpy()))
+
+        def value(of: np.ndarray, size: int, wanted: np.ndarray, missing: float) -> np.ndarray:
+            own, of = keys[cuts[size]:cuts[size + 1]], of[cuts[size]:cuts[size + 1]]
+            if not len(own):
+                return np.full(len(wanted), missing)
+            at = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
+            return np.where(own[at] == wanted, of[at], missing)
+
+        grams = keys[cuts[_DEPTH + 1]:]
+        chance = first[grams & (_SYMBOLS - 1)]
+        for d in range(1, _DEPTH + 1):
+            chance = value(share, d + 1, _last(grams, d + 1), 0.0) + value(rest, d, _last(grams >> _BITS, d), 1.0) * chance
+        return cls(keys[:cuts[1]], share[:cuts[1]], grams, np.log(chance))
 
     def count_of(self, hashes: np.ndarray) -> np.ndarray:
-        """Training count of each word, 0 if it is not among the frequent ones."""
+        """Training count of each word."""
         if not len(self.words):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, self.counts[at], 0)
+            return np.zeros(len(hashes))
+        at = np.minimum(np.searchsorted(self.words, signed(hashes)), len(self.words) - 1)
+        return np.where(self.words[at] == signed(hashes), self.counts[at], 0)
+
+    def spelled(self, stream: Stream) -> np.ndarray:
+        """Log probability of each symbol of the texts after those before it."""
+        out = np.zeros(len(stream.symbols))
+        if len(self.grams):
+            codes, at = np.unique(stream.codes(), return_inverse=True)
+            out[_DEPTH:] = self.log_odds[np.minimum(np.searchsorted(self.grams, codes), len(self.grams) - 1)][at]
+        return out
 
 
 @dataclass
 class SuffixModel:
-    """States and predictions of the tree, and the frequent words with their counts."""
+    """Predictions of the tree and word counts as a table, and the few figures that every text needs.
+
+    ``held`` has a row for each word (``size`` 0) with its count as ``share``, and
+    for each stretch of ``size`` symbols that the tree needs.  The chance of a
+    symbol after a context is the ``share`` of the stretch that both make, plus the
+    ``rest`` of the context times the chance after the next shorter context.
+    """
 
     alphabet: Alphabet
-    follow: np.ndarray
-    log_odds: np.ndarray
-    dictionary: Dictionary
+    first: np.ndarray
+    held: DataFrame
     end_count: int
     total: int
     kinds: int
     whole_words: float
 
-    def walk(self, symbols: np.ndarray) -> np.ndarray:
-        """Log probability of each symbol.  Many stretches advance together, each after a run-up of its own."""
-        lanes = max(1, len(symbols) // _LANE)
-        length = -(-len(symbols) // lanes)
-        padded = np.concatenate([np.zeros(_DEPTH, np.int64), symbols, np.zeros(lanes * length - len(symbols), np.int64)])
-        out, state = np.zeros(lanes * length, np.float32), np.zeros(lanes, np.int64)
-        for k in range(length + _DEPTH):
-            at = state * _SYMBOLS + padded[k:k + (lanes - 1) * length + 1:length]
-            if k >= _DEPTH:
-                out[k - _DEPTH::length] = self.log_odds[at]
-            state = self.follow[at]
-        return out[:len(symbols)]
-
-    def score(self, stream: Stream) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 probability of each text, and the training count of each word as far as the model holds it."""
-        sums = np.concatenate([[0.0], np.cumsum(self.walk(stream.symbols) + stream.extra)])
-        spelled = np.exp(np.concatenate([sums[stream.spaces + 1] - sums[stream.begins], sums[stream.ends + 1] - sums[stream.ends]]))
-        n = self.dictionary.count_of(stream.hashes)
-        seen = np.concatenate([n, np.full(len(stream.ends), self.end_count)]) / max(self.total, 1)
-        chance = self.whole_words * seen + (1 - self.whole_words) * spelled
-        suggested, right = stream.recalled()
-        chance = np.where(suggested, (1 - _RECALLED) * chance + _RECALLED * right, chance)
-        mixed = np.log10(np.maximum(chance, 1e-300))
-        text = np.concatenate([stream.text, np.arange(len(stream.ends))])
-        return np.bincount(text, mixed, minlength=len(stream.ends)), n
-
-
-def _tree(grams: pa.Table, total: int, gain: float) -> tuple[np.ndarray, np.ndarray]:
-    """Next state and log probability for every state and symbol, from counts by ``size``, ``context`` and ``symbol``."""
-    size, context, symbol, n = (grams[c].to_numpy() for c in ("size", "context", "symbol", "n"))
-    states = np.unique(np.stack([size, context]), axis=1) if len(size) else np.zeros((2, 1), np.int64)
-    name = (states[0] << (_BITS * _DEPTH)) | states[1]
-
-    def state(size, context):
-        return np.searchsorted(name, (size << (_BITS * _DEPTH)) | context)
-
-    counts = np.zeros((len(name), _SYMBOLS))
-    counts[state(size, context), symbol] = n
-    follow, chances = np.zeros(counts.shape, np.int64), np.full(counts.shape, 1 / _SYMBOLS)
-    for d in range(_DEPTH + 1):
-        own = np.flatnonzero(states[0] == d)
-        seen, kinds = counts[own].sum(axis=1, keepdims=True), (counts[own] > 0).sum(axis=1, keepdims=True)
-        parent = state(d - 1, states[1][own] & ((1 << _BITS * (d - 1)) - 1)) if d else own
-        smooth = (counts[own] + (kinds + 1e-9) * chances[parent]) / (seen + kinds + 1e-9)
-        divergence = (counts[own] * np.log(smooth / chances[parent])).sum(axis=1)
-        chances[own] = np.where((divergence >= max(3.0, gain * total))[:, None] | (d == 0), smooth, chances[parent])
-        if d:
-            follow[own] = follow[parent]
-        longer = np.flatnonzero(states[0] == d + 1)
-        follow[state(d, states[1][longer] >> _BITS), states[1][longer] & (_SYMBOLS - 1)] = longer
-    return follow.ravel(), np.log(chances).astype(np.float32).ravel()
+
+def _last(codes, n: int):
+    """The last ``n`` symbols of each stretch."""
+    return codes & ((1 << _BITS * n) - 1)
+
+
+def _tree(grams: DataFrame, counts: np.ndarray) -> tuple[np.ndarray, DataFrame]:
+    """Chances of symbols without context, and ``size``, ``key``, ``share`` and ``rest`` of the stretches that predict.
+
+    Longer contexts are judged against the chances after the next shorter one, so
+    each length is a table of its own; a context has at most one row per symbol.
+    """
+    spark, kinds = grams.sparkSession, (counts > 0).sum() + 1e-9
+    first = (counts + kinds / _SYMBOLS) / (counts.sum() + kinds)
+    shorter = spark.createDataFrame([(s, float(c)) for s, c in enumerate(first)], "shorter long, before double")
+    own, held = Window.partitionBy("context"), []
+    for d in range(1, _DEPTH + 1):
+        level = (grams.groupBy(F.col("gram").bitwiseAND(F.lit((1 << _BITS * (d + 1)) - 1)).alias("key")).agg(F.sum("n").alias("n"))
+                 .withColumn("shorter", F.col("key").bitwiseAND(F.lit((1 << _BITS * d) - 1))).join(shorter, "shorter")
+                 .withColumn("context", F.shiftright("key", _BITS))
+                 .withColumn("seen", F.sum("n").over(own)).withColumn("kinds", F.count(F.lit(1)).over(own))
+                 .withColumn("share", F.col("n") / (F.col("seen") + F.col("kinds")))
+                 .withColumn("rest", F.col("kinds") / (F.col("seen") + F.col("kinds")))
+                 .withColumn("after", F.col("share") + F.col("rest") * F.col("before"))
+                 .withColumn("gain", F.sum(F.col("n") * F.log(F.col("after") / F.col("before"))).over(own))
+                 .withColumn("kept", (F.col("seen") >= _LEAST_SEEN) & (F.col("gain") >= _LEAST_GAIN)))
+        level = stored(level.select("key", "context", "share", "rest", "kept", F.when(F.col("kept"), F.col("after")).otherwise(F.col("before")).alias("chance")), "contexts")
+        shorter, kept = level.select(F.col("key").alias("shorter"), F.col("chance").alias("before")), level.where("kept")
+        held += [kept.select(F.lit(d + 1).alias("size"), "key", "share", F.lit(1.0).alias("rest")),
+                 kept.select(F.lit(d).alias("size"), F.col("context").alias("key"), F.lit(0.0).alias("share"), "rest").distinct()]
+    return first, reduce(DataFrame.unionAll, held).groupBy("size", "key").agg(F.sum("share").alias("share"), F.min("rest").alias("rest"))
 
 
 def _summed(batches: Iterator[pa.RecordBatch], codes_of, name: str) -> Iterator[pa.RecordBatch]:
@@ -227,24 +254,15 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(lambda b: _summed(b, codes, "word"), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train(texts: DataFrame, counts: DataFrame, share: float = 1e-5, gain: float = 1e-6, dictionary: int = 500_000) -> SuffixModel:
+def train(texts: DataFrame, counts: DataFrame) -> SuffixModel:
     """Fit a model to all ``texts``; ``counts`` are their :func:`word_counts`.
 
-    The automaton has the contexts of up to five bytes that precede at least
-    ``share`` of all symbols, so no more than 5 / ``share`` whatever the input; a
-    context predicts by itself if that saves ``gain`` nats per symbol of the whole
-    input.  At most ``dictionary`` words, the most frequent ones, are held.
+    A context of up to five bytes predicts by itself if it was seen twice or more
+    and saves three nats over the next shorter one.  Both hold whatever the size of
+    the input, so the model grows with it; it stays a table and is never collected.
     """
-    by_count = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n"))
-    least, repeated, kinds, tokens = None, 0, 0, 0
-    for r in by_count.toLocalIterator():
-        kinds, tokens = kinds + r["words"], tokens + r["n"] * r["words"]
-        if kinds <= dictionary:
-            least, repeated = r["n"], tokens if r["n"] > 1 else repeated
-    common = counts.where(F.col("n") >= (least or 1)).limit(dictionary).toArrow()
-    words = common["word"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    known = Dictionary(words[order], common["n"].to_numpy()[order])
+    words = counts.agg(F.count(F.lit(1)), F.sum("n"), F.sum(F.when(F.col("n") > 1, F.col("n")))).first()
+    kinds, tokens, repeated = (v or 0 for v in words)
 
     def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(256, np.int64)
@@ -259,63 +277,90 @@ def train(texts: DataFrame, counts: DataFrame, share: float = 1e-5, gain: float
 
     grams = texts.mapInArrow(lambda b: _summed(b, lambda part: Stream(part, alphabet).grams(), "gram"), "gram long, n long")
     grams = stored(grams.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    sized = []
-    for d in range(_DEPTH + 1):
-        own = F.col("gram").bitwiseAND(F.lit((1 << _BITS * (d + 1)) - 1))
-        level = grams.groupBy(own.alias("gram")).agg(F.sum("n").alias("n"))
-        context = F.shiftright("gram", _BITS).alias("context")
-        frequent = level.groupBy(context).agg(F.sum("n").alias("all")).where(F.col("all") >= max(2.0, share * total)).select("context")
-        symbol = F.col("gram").bitwiseAND(F.lit(_SYMBOLS - 1)).alias("symbol")
-        sized.append(level.select(F.lit(d).cast("long").alias("size"), context, symbol, "n").join(frequent, "context").toArrow()
-                     .select(["size", "context", "symbol", "n"]))
-    follow, log_odds = _tree(pa.concat_tables(sized), total, gain)
+    symbols = np.zeros(_SYMBOLS)
+    for r in grams.groupBy(F.col("gram").bitwiseAND(F.lit(_SYMBOLS - 1)).alias("symbol")).agg(F.sum("n").alias("n")).collect():
+        symbols[r["symbol"]] = r["n"]
+    first, stretches = _tree(grams, symbols)
+    held = stretches.unionAll(counts.select(F.lit(0), "word", F.col("n").cast("double"), F.lit(1.0)))
     ends = texts.count()
     whole = min(0.95, max(0.05, repeated / max(tokens, 1)))
-    return SuffixModel(alphabet, follow, log_odds, known, ends, tokens + ends, kinds + (ends > 0), whole)
+    return SuffixModel(alphabet, first, stored(held, "model"), ends, tokens + ends, kinds + (ends > 0), whole)
+
 
+def _asked(words: list[np.ndarray], grams: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """Sizes and keys of all that a model may hold about these words and grams."""
+    grams = np.unique(np.concatenate(grams))
+    yield 0, np.unique(np.concatenate(words))
+    yield _DEPTH + 1, grams
+    for n in range(_DEPTH, 0, -1):
+        yield n, np.unique(np.concatenate([_last(grams, n), _last(grams >> _BITS, n)]))
 
-def score_texts(docs: DataFrame, model: SuffixModel, counts: DataFrame) -> DataFrame:
+
+def score_texts(docs: DataFrame, model: SuffixModel) -> DataFrame:
     """Add log10 probabilities of ``text`` to ``docs``: ``score`` by the model, ``base_score`` by word counts alone.
 
     Also adds ``n_tokens`` (words and one end), ``n_known`` (those seen in
     training) and ``train_tokens``; all replace columns of these names.  A null is
-    an empty text, which is one end.  Words beyond the model's dictionary are few
-    and never frequent; they get their counts by a join.
+    an empty text, which is one end.  Texts are dealt into chunks; what the model
+    holds of a chunk's words and stretches is joined to it, each asked for once.
     """
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    rare_type = pa.list_(pa.int64())
+    kept = [c for c in docs.columns if c.lower() not in added]
+    text = next(c for c in kept if c.lower() == "text")
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"))
+    row_type = packed.schema["row"].dataType.simpleString()
+    alphabet, first, end_count, total, whole = model.alphabet, model.first, model.end_count, model.total, model.whole_words
+    key_type = pa.list_(pa.int64())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
-        for batch in batches:
-            parts = []
-            for texts in slices(batch.column("text"), _SLICE):
-                stream = Stream(texts, model.alphabet)
-                score, n = model.score(stream)
-                size = texts.last - texts.first
-                known = np.bincount(stream.text, n > 0, minlength=size) + (model.end_count > 0)
-                logs = np.bincount(stream.text, np.where(n > 0, np.log10(n + 0.1), 0.0), minlength=size) + np.log10(model.end_count + 0.1)
-                rare = np.flatnonzero(n == 0)
-                cuts = np.searchsorted(stream.text[rare], np.arange(size + 1))
-                parts.append([np.diff(stream.firsts) + 1, known.astype(np.int64), logs, score,
-                              pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(signed(stream.hashes[rare])))])
-            columns = [pa.array(np.concatenate(c)) for c in list(zip(*parts))[:4]] if parts else [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-            rare = pa.concat_arrays([p[4] for p in parts]) if parts else pa.array([], rare_type)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *columns, rare], ["row", "n_tokens", "known", "logs", "score", "rare"])
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size, words, grams = TaskContext.get().partitionId() << 32, 0, [], []
+        names, kind = ["chunk", "row", "size", "keys"], None
 
-    kept = [c for c in docs.columns if c.lower() not in added]
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), "text")
-    schema = f"row {packed.schema['row'].dataType.simpleString()}, n_tokens long, known long, logs double, score double, rare array<long>"
-    scored = stored(packed.mapInArrow(run, schema).withColumn("id", F.monotonically_increasing_id()), "scores")
-    found = (scored.select("id", F.explode("rare").alias("word")).join(counts, "word")
-             .groupBy("id").agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 0.1)).alias("rare_logs")))
-    joined = scored.join(found, "id", "left").na.fill(0, ["rare_known", "rare_logs"])
-    unseen = F.col("n_tokens") - F.col("known") - F.col("rare_known")
-    base = F.col("logs") + F.col("rare_logs") - unseen - F.col("n_tokens") * F.log10(F.lit(model.total + 0.1 * (model.kinds + 1)))
-    return joined.select(*[F.col("row")[c].alias(c) for c in kept], "n_tokens", (F.col("known") + F.col("rare_known")).alias("n_known"),
-                         F.lit(model.total).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+        def asked() -> Iterator[pa.RecordBatch]:
+            for n, keys in _asked(words, grams):
+                yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.nulls(1, kind), pa.array([n], pa.int32()),
+                                                  pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), pa.array(keys))], names)
+
+        for batch in batches:
+            rows = batch.column("row")
+            kind = rows.type
+            for texts in slices(pc.struct_field(rows, text), _SLICE):
+                stream, n = Stream(texts, alphabet), texts.last - texts.first
+                words.append(np.unique(signed(stream.hashes)))
+                grams.append(np.unique(stream.grams()))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(n, chunk)), rows.slice(texts.first, n), pa.nulls(n, pa.int32()), pa.nulls(n, key_type)], names)
+                size += len(texts.data)
+                if size >= _CHUNK:
+                    yield from asked()
+                    chunk, size, words, grams = chunk + 1, 0, [], []
+        if words:
+            yield from asked()
+
+    def score(own: pa.Table, held: pa.Table) -> pa.Table:
+        found, parts = Found.of(held, first), []
+        rows = own["row"].combine_chunks()
+        for texts in slices(pc.struct_field(rows, text), _SLICE):
+            stream, size = Stream(texts, alphabet), texts.last - texts.first
+            sums = np.concatenate([[0.0], np.cumsum(found.spelled(stream) + stream.extra)])
+            spelled = np.exp(np.concatenate([sums[stream.spaces + 1] - sums[stream.begins], sums[stream.ends + 1] - sums[stream.ends]]))
+            n = np.concatenate([found.count_of(stream.hashes), np.full(size, end_count)])
+            chance = whole * n / max(total, 1) + (1 - whole) * spelled
+            suggested, right = stream.recalled()
+            chance = np.where(suggested, (1 - _RECALLED) * chance + _RECALLED * right, chance)
+            of = np.concatenate([stream.text, np.arange(size)])
+            parts.append([np.diff(stream.firsts) + 1, np.bincount(of, n > 0, size).astype(np.int64), np.bincount(of, np.log10(n + 0.1), size),
+                          np.bincount(of, np.log10(np.maximum(chance, 1e-300)), size)])
+        return pa.table([rows, *[pa.array(np.concatenate(c)) for c in zip(*parts)]], ["row", "n_tokens", "n_known", "logs", "score"])
+
+    dealt = stored(packed.mapInArrow(deal, f"chunk long, row {row_type}, size int, keys array<long>"), "chunks")
+    asked = dealt.where("size is not null").select("chunk", "size", F.explode("keys").alias("key"))
+    held = (asked.join(model.held, ["size", "key"], "left").where((F.col("size") == _DEPTH + 1) | F.col("share").isNotNull())
+            .select(F.col("chunk").alias("asker"), "size", "key", F.coalesce("share", F.lit(0.0)).alias("share"), F.coalesce("rest", F.lit(1.0)).alias("rest")))
+    scored = (dealt.where("size is null").select("chunk", "row").groupBy("chunk").cogroup(held.groupBy("asker"))
+              .applyInArrow(score, f"row {row_type}, n_tokens long, n_known long, logs double, score double"))
+    base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(total + 0.1 * (model.kinds + 1)))
+    return scored.select(*[F.col("row")[c].alias(c) for c in kept], "n_tokens", "n_known",
+                         F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,5 +369,5 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
     learned = docs.where("not held_out")
     counts = stored(word_counts(learned), "words")
-    scored = score_texts(docs, train(learned, counts), counts)
+    scored = score_texts(docs, train(learned, counts))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -14,7 +14,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.llm import suffix_model
-from tablecraft.llm._words import slices
 
 
 def tokens(text: str | None) -> list:
@@ -37,34 +36,54 @@ def test_base_scores_of_a_folder(spark, odd):
     assert all(r.score < 0 and math.isfinite(r.score) for r in got)
 
 
-def test_rare_words_are_joined(spark):
+def test_columns_and_empty_models(spark):
     texts = ["a b c a b a", "a c d", None, "", "A e\tf f", "zz " * 1000]
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, score string")
-    counts = suffix_model.word_counts(docs.where("doc_id < 4"))
-    small, large = (suffix_model.score_texts(docs, suffix_model.train(docs.where("doc_id < 4"), counts, dictionary=n), counts)
-                    for n in (1, 100))
-    pick = ["doc_id", "n_tokens", "n_known", "train_tokens", F.round("base_score", 9)]
-    assert sorted(small.select(*pick).collect()) == sorted(large.select(*pick).collect())
-    assert small.columns == ["doc_id", "text", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    learned = docs.where("doc_id < 4")
+    scored = suffix_model.score_texts(docs, suffix_model.train(learned, suffix_model.word_counts(learned)))
+    assert scored.columns == ["doc_id", "text", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    counts = Counter(w for t in texts[:4] for w in tokens(t))
+    total = sum(counts.values())
+    for r, text in zip(sorted(scored.collect()), texts, strict=True):
+        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in tokens(text))
+        assert r[1:5] == (text, len(tokens(text)), sum(counts[w] > 0 for w in tokens(text)), total) and r.base_score == pytest.approx(base)
     none = docs.limit(0)
-    no_counts = suffix_model.word_counts(none)
-    empty = suffix_model.train(none, no_counts)
-    assert suffix_model.score_texts(none, empty, no_counts).count() == 0
-    assert all(r.score < 0 for r in suffix_model.score_texts(docs, empty, no_counts).collect())
+    empty = suffix_model.train(none, suffix_model.word_counts(none))
+    assert suffix_model.score_texts(none, empty).count() == 0
+    assert all(r.score < 0 for r in suffix_model.score_texts(docs, empty).collect())
 
 
 def test_chances_of_all_texts_stay_below_one(spark):
     docs = spark.createDataFrame([("ab a b ab",), ("b ab",), ("a a",)], "text string")
-    counts = suffix_model.word_counts(docs)
-    model = suffix_model.train(docs, counts)
+    model = suffix_model.train(docs, suffix_model.word_counts(docs))
     words = ["".join(w) for n in (1, 2, 3) for w in itertools.product("abc", repeat=n)]
     every = [" ".join(t) for n in range(3) for t in itertools.product(words, repeat=n)]
-    total = 0.0
-    for texts in slices(pa.array(every)):
-        total += np.power(10.0, model.score(suffix_model.Stream(texts, model.alphabet))[0]).sum()
-    assert 0.2 < total <= 1.0
-    odds = np.exp(model.log_odds.reshape(-1, 64).astype(float)).sum(axis=1)
-    assert np.allclose(odds, 1, atol=1e-4)
+    scored = suffix_model.score_texts(spark.createDataFrame([(t,) for t in every], "text string"), model)
+    assert 0.2 < sum(10 ** r.score for r in scored.collect()) <= 1.0
+
+
+def test_chances_after_each_context_sum_to_one(spark):
+    docs = spark.createDataFrame([("abcab cab abc " * 9,), ("bca cab",)], "text string")
+    model = suffix_model.train(docs, suffix_model.word_counts(docs))
+    held = model.held.where("size > 0").toPandas()
+    assert (held["size"] == 6).any()
+    contexts = [0, *held[held["size"] == 5]["key"]]
+    grams = [(6, c << 6 | s, 0.0, 1.0) for c in contexts for s in range(64)]
+    known = {(r.size, r.key): r for r in model.held.collect()}
+    rows = [known.get(g[:2], g) for g in grams] + [r for r in known.values() if r["size"] < 6]
+    found = suffix_model.Found.of(pa.table([pa.array(c) for c in zip(*rows)], ["size", "key", "share", "rest"]), model.first)
+    assert np.allclose(np.exp(found.log_odds).reshape(-1, 64).sum(axis=1), 1, atol=1e-9)
+
+
+def test_rare_contexts_and_words_count_in_a_large_corpus(spark):
+    rare = spark.createDataFrame([("qxzjv qxzjw " * 3,)], "text string")
+    common = spark.range(600_000).where("id % 1000 != 7").selectExpr("concat('w', id, ' some words that all texts have') as text")
+    texts = common.unionAll(rare)
+    model = suffix_model.train(texts, suffix_model.word_counts(texts))
+    asked = spark.createDataFrame([("qxzjv",), ("qxzjk",), ("jqvxz",), ("w599008",), ("w599007",)], "text string")
+    score = {r.text: r.score for r in suffix_model.score_texts(asked, model).collect()}
+    assert score["qxzjv"] > score["qxzjk"] > score["jqvxz"] + 1
+    assert score["w599008"] > score["w599007"] + 0.3
 
 
 def test_held_out_texts_score_above_the_word_counts(spark, sf001):

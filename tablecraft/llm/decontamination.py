@@ -4,7 +4,8 @@ A passage of m characters with k edits still shares at least m - q + 1 - k * q o
 its q-grams with its copy, and all of them lie within k diagonals of each other (a
 diagonal is the place in the document less the place in the passage).  Counting
 shared q-grams in bands of diagonals that overlap by half leaves few places, and a
-banded alignment settles each of them.
+banded alignment settles each of them.  Excerpts without edits and short texts are
+looked up by the hash of all their characters.
 """
 
 from __future__ import annotations
@@ -26,24 +27,29 @@ _NO_CHARACTER = np.uint32(0xFFFFFFFF)
 
 #: Lower case of each character of the basic plane whose lower case is one character.
 _LOWER = np.array([ord(low) if len(low := chr(c).lower()) == 1 else c for c in range(1 << 16)], np.uint32)
+_IN_WORD = np.array([chr(c).isalnum() for c in range(1 << 16)])
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a copy.
 
-    Texts of up to ``passage`` characters are compared whole; longer ones in
+    Any ``excerpt`` characters in a row of a benchmark text do, and so does a whole
+    passage with a few edits.  Texts of up to ``passage`` characters are compared whole; longer ones in
     passages of that length, each beginning half a passage after the last.
     ``edits`` is the share of a passage's characters that may differ.  Benchmark
-    texts under ``shortest`` characters are left out: chance alone repeats them.
+    texts under ``shortest`` characters count only unchanged and as whole words.
     """
 
     q: int = 10
     edits: float = 0.08
     passage: int = 200
     shortest: int = 40
+    excerpt: int = 50
 
     def __post_init__(self):
+        if not self.shortest <= self.excerpt <= self.passage // 2:
+            raise ValueError("an excerpt must be as long as the shortest passage and fit into the overlap of two")
         if self.shortest - self.q + 1 - int(self.shortest * self.edits) * self.q < 1:
             raise ValueError("with so many edits the shortest passage need not share a single q-gram")
 
@@ -65,9 +71,30 @@ def _characters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return codes, heads[texts.offsets]
 
 
-def _grams(codes: np.ndarray, q: int) -> np.ndarray:
-    at = np.arange(max(0, len(codes) - q + 1))
-    return SequenceHash(mix(codes.astype(np.uint64) + np.uint64(1)))(at, at + q)
+def _hashed(codes: np.ndarray) -> SequenceHash:
+    return SequenceHash(mix(codes.astype(np.uint64) + np.uint64(1)))
+
+
+def _grams(hashed: SequenceHash, q: int) -> np.ndarray:
+    at = np.arange(max(0, len(hashed.sums) - q))
+    return hashed(at, at + q)
+
+
+class Lookup:
+    """Stretches of one length by hash, each with a number."""
+
+    def __init__(self, grams: np.ndarray, numbers: np.ndarray):
+        order = np.argsort(grams, kind="stable")
+        self.grams, self.numbers = grams[order], numbers[order]
+        self.seen = np.zeros(1 << _FILTER_BITS, bool)
+        self.seen[self.grams >> np.uint64(64 - _FILTER_BITS)] = True
+
+    def __call__(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``grams`` that are held, with every number held there."""
+        at = np.flatnonzero(self.seen[grams >> np.uint64(64 - _FILTER_BITS)])
+        low, high = (np.searchsorted(self.grams, grams[at], side) for side in ("left", "right"))
+        n = high - low
+        return np.repeat(at, n), self.numbers[np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)]
 
 
 @dataclass
@@ -81,11 +108,19 @@ class PassageIndex:
     lengths: np.ndarray
 
     def __post_init__(self):
-        q, n = self.how.q, self.lengths - self.how.q + 1
+        hashed, short = _hashed(self.codes), self.lengths < self.how.shortest
+        self.exact = {int(n): Lookup(_grams(hashed, n)[self.begins[own]], self.items[own])
+                      for n in np.unique(self.lengths[short]) for own in [np.flatnonzero(self.lengths == n)]}
+        n = np.maximum(0, self.lengths - self.how.excerpt + 1)
+        own = np.repeat(np.arange(len(n)), n)
+        if len(own):
+            at = self.begins[own] + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            self.exact[self.how.excerpt] = Lookup(_grams(hashed, self.how.excerpt)[at], self.items[own])
+        q, n = self.how.q, np.where(short, 0, self.lengths - self.how.q + 1)
         self.budgets = (self.lengths * self.how.edits).astype(np.int64)
         passage = np.repeat(np.arange(len(n)), n)
         offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        grams = _grams(self.codes, q)[self.begins[passage] + offset]
+        grams = _grams(hashed, q)[self.begins[passage] + offset]
         order = np.argsort(grams, kind="stable")
         self.passage, self.offset = passage[order].astype(np.int32), offset[order].astype(np.int32)
         self.grams, firsts = np.unique(grams[order], return_index=True)
@@ -93,9 +128,30 @@ class PassageIndex:
         self.seen = np.zeros(1 << _FILTER_BITS, bool)
         self.seen[self.grams >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def shared(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every q-gram that ``codes`` shares with a passage: its place, the passage and the place there."""
-        grams = _grams(codes, self.how.q)
+    def unchanged(self, codes: np.ndarray, hashed: SequenceHash, begins: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Text, item, begin and end of the longest excerpt of each item in each text, and of each short item."""
+        for length, lookup in self.exact.items():
+            at, item = lookup(_grams(hashed, length))
+            text = np.searchsorted(begins, at, "right") - 1
+            fits = at + length <= begins[text + 1]
+            if length < self.how.shortest:
+                word = np.append(_IN_WORD[np.minimum(codes, len(_IN_WORD) - 1)], False)
+                fits &= ~((at > begins[text]) & word[at - 1] & word[at])
+                fits &= ~((at + length < begins[text + 1]) & word[at + length - 1] & word[np.minimum(at + length, len(codes))])
+            text, item, at = np.unique(np.stack([text[fits], item[fits], at[fits]]), axis=1)
+            cuts = np.flatnonzero((np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(at) != 1)) + 1
+            firsts, lasts = np.append(0, cuts)[:len(at)], np.append(cuts, len(at))[:len(at)] - 1
+            longest = np.lexsort((firsts - lasts, item[firsts], text[firsts]))
+            firsts, lasts = firsts[longest], lasts[longest]
+            new = np.ones(len(firsts), bool)
+            new[1:] = (np.diff(text[firsts]) != 0) | (np.diff(item[firsts]) != 0)
+            yield from zip(*(c.tolist() for c in (text[firsts[new]], item[firsts[new]], at[firsts[new]], at[lasts[new]] + length)))
+
+    def shared(self, hashed: SequenceHash) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every q-gram that a text shares with a passage: its place, the passage and the place there."""
+        grams = _grams(hashed, self.how.q)
+        if not len(self.grams):
+            return (np.zeros(0, np.int64),) * 3
         at = np.flatnonzero(self.seen[grams >> np.uint64(64 - _FILTER_BITS)])
         which = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         hit = self.grams[which] == grams[at]
@@ -104,9 +160,9 @@ class PassageIndex:
         posting = np.arange(n.sum()) + np.repeat(self.firsts[which] - np.cumsum(n) + n, n)
         return np.repeat(at, n), self.passage[posting].astype(np.int64), self.offset[posting].astype(np.int64)
 
-    def bands(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def bands(self, codes: np.ndarray, hashed: SequenceHash) -> tuple[np.ndarray, np.ndarray]:
         """Passages and the first diagonals of bands that hold enough shared q-grams for the edit budget."""
-        at, passage, offset = self.shared(codes)
+        at, passage, offset = self.shared(hashed)
         width = self.budgets[passage] + 1
         longest = int(self.lengths.max(initial=0))
         band = (at - offset + longest) // width
@@ -149,7 +205,8 @@ class PassageIndex:
             if not len(texts.data):
                 continue
             codes, begins, kept = _plain(*_characters(texts))
-            passage, diagonal = self.bands(codes)
+            hashed = _hashed(codes)
+            passage, diagonal = self.bands(codes, hashed)
             found: dict[tuple[int, int], tuple[int, int, int]] = {}
             for k in range(0, len(passage), _ALIGN_AT_ONCE):
                 some = passage[k:k + _ALIGN_AT_ONCE]
@@ -160,6 +217,9 @@ class PassageIndex:
                     place = (int(edits[j]), int(kept[start]) - first, int(kept[end[j] - 1]) + 1 - int(kept[start]))
                     key = (texts.first + int(text[j]), int(self.items[some[j]]))
                     found[key] = min(found.get(key, place), place)
+            for text, item, start, end in self.unchanged(codes, hashed, begins):
+                place = (0, int(kept[start] - kept[begins[text]]), int(kept[end - 1] + 1 - kept[start]))
+                found.setdefault((texts.first + text, item), place)
             for (row, item), (edits, start, length) in sorted(found.items()):
                 yield row, item, start, length, edits
 
@@ -179,8 +239,10 @@ def passage_indexes(benchmark: DataFrame, how: Matching = Matching(), block_char
     for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
         codes = np.frombuffer(row["text"].encode("utf-32-le", "surrogatepass"), np.uint32)
         codes = _plain(codes, np.array([0, len(codes)]))[0]
-        if len(codes) < how.shortest:
+        solid = np.flatnonzero(codes != 32)
+        if not len(solid):
             continue
+        codes = codes[solid[0]:solid[-1] + 1]
         half = how.passage // 2
         last = max(0, len(codes) - how.passage)
         cuts = [codes[a:a + how.passage] for a in sorted({*range(0, last, half), last})]
@@ -200,7 +262,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, how: Matching = Ma
 
     Columns: ``doc_id``, ``item_id``, ``start`` and ``length`` (characters of the
     copy in the text, give or take the edits) and ``edits``.  Case and the width
-    of gaps do not count.  Null and short texts match nothing; repeated documents
+    of gaps do not count.  Null and empty texts match nothing; repeated documents
     and repeated items each give their rows.  Documents are read once for each
     block of the benchmark and never shuffled.
     """

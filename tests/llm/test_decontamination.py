@@ -52,6 +52,20 @@ def test_copies_within_the_edit_budget(spark):
                 assert fewest_edits(plain[:20], from_there) <= edits
 
 
+def test_excerpts_and_short_items(spark):
+    rng = random.Random(8)
+    items = [made_up(rng, 360), made_up(rng, 180), "Who wrote it?", "art"]
+    around = made_up(rng, 80).replace("art", "")
+    cut = [items[0][50:250], items[0][155:210], items[1][60:115], items[0][100:140], "so: who  wrote it?", "start", "(Art)"]
+    docs = spark.createDataFrame([(i, f"{around}. {c} .{around}") for i, c in enumerate(cut)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = decon.benchmark_passages(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(0, 0), (1, 0), (2, 1), (4, 2), (6, 3)}
+    for r in got:
+        text = f"{around}. {cut[r.doc_id]} .{around}"[r.start:r.start + r.length]
+        assert r.edits == 0 and " ".join(text.lower().split()) in " ".join(items[r.item_id].lower().split())
+
+
 def test_odd_rows(spark):
     rng = random.Random(6)
     long, short = made_up(rng, 900), "too short to tell"
@@ -62,10 +76,10 @@ def test_odd_rows(spark):
          (4, long, "x"), (4, long, "x"), (None, "a " * 100_000 + long[:250], "x"), (5, long[100:250], "x")],
         "doc_id long, text string, item_id string")
     got = decon.benchmark_passages(docs, benchmark)
-    assert sorted(str(r.doc_id) for r in got.select("doc_id", "item_id").distinct().collect()) == ["4", "None"]
-    assert got.count() == 8  # four documents, and the item is there twice
+    assert sorted(str(r.doc_id) for r in got.select("doc_id", "item_id").distinct().collect()) == ["3", "4", "5", "None"]
+    assert got.count() == 11  # five documents hold the item that is there twice, and one the short item
     kept = decon.without_benchmark_passages(docs, benchmark)
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 5] and kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2] and kept.columns == docs.columns
     none = benchmark.limit(0)
     assert decon.benchmark_passages(docs, none).count() == 0
     assert decon.without_benchmark_passages(docs, none).count() == docs.count()

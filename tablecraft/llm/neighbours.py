@@ -100,9 +100,12 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, curves: int = 8, reach: fl
                                                   pa.array(np.full(len(place), curve)), pa.array(place)],
                                                  ["vec_id", "search", "embedding", "curve", "place"])
 
+    held = candidates.count()
+    small = held < _LEAST_BLOCKS * 2 * (k + 1)  # blocks would hold too few vectors, so all are compared
+    curves = 1 if small else curves
     kind = vectors.schema["embedding"].dataType.simpleString()
     placed = both.mapInArrow(place, f"vec_id long, search long, embedding {kind}, curve long, place long")
-    blocks = curves * max(_LEAST_BLOCKS, -(-candidates.count() // _BLOCK_ROWS))
+    blocks = 1 if small else curves * max(_LEAST_BLOCKS, -(-held // _BLOCK_ROWS))
     ordered = placed.repartitionByRange(blocks, "curve", "place").select(
         "vec_id", "search", "embedding", F.spark_partition_id().alias("block")).checkpoint()
     dealt = ordered.agg(F.max("block"), F.count("search")).first()

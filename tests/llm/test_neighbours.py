@@ -43,6 +43,16 @@ def test_copies_ties_and_odd_vectors(spark):
     assert neighbours.nearest(rows.where("vec_id = 100"), F.lit(True)).count() == 0
 
 
+def test_small_tables_are_compared_whole(spark):
+    rng = np.random.default_rng(3)
+    for _ in range(3):
+        vectors = {i: rng.normal(size=8).tolist() for i in range(6)}
+        rows = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+        got = neighbours.nearest(rows, F.lit(True)).collect()
+        for q in vectors:
+            assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == [i for i, _ in by_hand(vectors, q, 5)]
+
+
 def test_recall(spark, data_root):
     folder = f"{data_root}/sf0.1"
     vectors = {r.vec_id: r.embedding for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()}

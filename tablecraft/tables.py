@@ -46,3 +46,13 @@ def ensure_checkpointing(spark: SparkSession) -> None:
     session without it gets one from :func:`checkpoint_root`.
     """
     checkpoint_root(spark)
+
+
+def kept(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written as Parquet into the shared work folder and read again.
+
+    For tables that several later steps read: a lost executor then costs no work that led to them.
+    """
+    folder = fresh_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)

@@ -52,6 +52,9 @@ def _start_year_int() -> Column:
     return _start_year().try_cast("int")
 
 
+# How dates of each pattern are written; the parser alone would also read a sign and a longer year.
+_DIGITS = {"yyyyMMdd": r"^[0-9]{8}\z", "MM/dd/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"}
+
 LAYOUTS = [
     Layout("newest", lambda: F.col("schoolYear").isNull(), "yyyyMMdd",
            lambda: F.lit(NEWEST_LAYOUT_YEAR)),
@@ -81,7 +84,7 @@ def conform_layout(raw: DataFrame, layout: Layout, select_rows: bool = True) ->
     rows = raw.where(layout.rows()) if select_rows else raw
     return rows.select(
         F.col("schoolId").cast("string").alias("schoolId"),
-        F.try_to_date("date", layout.date_pattern).alias("date"),
+        F.when(F.col("date").rlike(_DIGITS[layout.date_pattern]), F.try_to_date("date", layout.date_pattern)).alias("date"),
         layout.school_year().cast("int").alias("schoolYear"),
         *[F.col(c).try_cast("int").alias(c) for c in ("enrolled", "present", "absent", "released")],
     )

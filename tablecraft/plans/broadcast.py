@@ -20,6 +20,7 @@ from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, Stru
 
 from tablecraft.functions.clock import fixed_clock_seconds, time_of_day_seconds
 from tablecraft.functions.ranges import in_time_ranges
+from tablecraft.operators.asof import overlaps
 from tablecraft.operators.metrics import conditional_share
 from tablecraft.operators.shape import replicate_rows
 from tablecraft.sources.files import read_delimited
@@ -177,9 +178,57 @@ def commercial_breaks_of(logs: DataFrame, classes: DataFrame,
                         "first.StartTime", "items", F.coalesce("seconds", F.lit(0)).cast("bigint").alias("duration_seconds"))
 
 
+def same_programmes(logs: DataFrame, classes: DataFrame, commercial: list[str] = COMMERCIAL_CLASSES) -> DataFrame:
+    """Programmes with one title that two feeds have on air together, when that begins and for how many seconds.
+
+    A programme is any item that is not commercial; it is on air from its start for
+    its known airtime, also past midnight.  Titles are compared without letter case
+    and outer white space.
+    """
+    start = F.unix_date("LogDate").cast("bigint") * 86400 + time_of_day_seconds("StartTime")
+    items = (logs.dropDuplicates(["BroadcastLogID"]).join(class_codes(classes), "ProgramClassID", "left")
+             .where(~F.coalesce(F.col("ProgramClassCD").isin(commercial), F.lit(False)))
+             .select(F.col("BroadcastLogID").alias("log"), F.col("LogServiceID").alias("feed"), start.alias("start"),
+                     (start + fixed_clock_seconds("Duration")).alias("end"),
+                     F.lower(F.regexp_replace("ProgramTitle", r"(?U)^\s+|\s+\z", "")).alias("title")).where("title != ''"))
+    pairs = overlaps(items, ["title"], "start", "end", F.col("a.feed") < F.col("b.feed"))
+    begin = F.greatest("a.start", "b.start")
+    return pairs.select(F.col("a.log").alias("log_id_1"), F.col("b.log").alias("log_id_2"), F.col("a.feed").alias("feed_1"),
+                        F.col("b.feed").alias("feed_2"), F.timestamp_seconds(begin).alias("overlap_start"),
+                        (F.least("a.end", "b.end") - begin).alias("overlap_seconds"))
+
+
+def subtotalled_airtime(logs: DataFrame, services: DataFrame, classes: DataFrame) -> DataFrame:
+    """Items and airtime by channel, class and day, with every subtotal and the grand total, over primary feeds.
+
+    ``grouped_by`` names the columns of a row's grouping, which tells a subtotal from
+    an unknown class.  Logs are added up by all three columns before they are
+    repeated for the eight groupings.
+    """
+    names = ["LogIdentifierID", "ProgramClassCD", "LogDate"]
+    kept = logs.select("LogServiceID", "ProgramClassID", "LogDate", fixed_clock_seconds("Duration").alias("seconds"))
+    rows = kept.join(primary_channels(services), "LogServiceID").join(class_codes(classes), "ProgramClassID", "left")
+    finest = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("items"), F.coalesce(F.sum("seconds"), F.lit(0)).alias("seconds"))
+    grouped_by = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in names])
+    return finest.cube(*names).agg(
+        grouped_by.alias("grouped_by"), F.sum("items").alias("items"), F.sum("seconds").alias("duration_seconds")
+    ).where("items > 0").select("grouped_by", *names, "items", "duration_seconds")
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
+def programmes_on_two_feeds(spark: SparkSession, base: str) -> DataFrame:
+    """Programmes that two feeds broadcast at the same time."""
+    return same_programmes(read_table(spark, base, "broadcast_logs"), read_table(spark, base, "program_classes"))
+
+
+def airtime_subtotals(spark: SparkSession, base: str) -> DataFrame:
+    """Airtime by channel, class and day, with all subtotals."""
+    return subtotalled_airtime(read_table(spark, base, "broadcast_logs"), read_table(spark, base, "log_services"),
+                               read_table(spark, base, "program_classes"))
+
+
 def commercial_share_by_channel(spark: SparkSession, base: str) -> DataFrame:
     """Share of each primary channel's airtime that is commercial."""
     return commercial_share(
@@ -320,3 +369,29 @@ SELECT LogServiceID, arg_min(BroadcastLogID, (LogDate, SequenceNO, BroadcastLogI
        COUNT(*) AS items, COALESCE(SUM(seconds), 0) AS duration_seconds
 FROM numbered WHERE c GROUP BY LogServiceID, g
 """
+
+PROGRAMMES_ON_TWO_FEEDS_SQL = f"""
+WITH items AS (
+  SELECT DISTINCT BroadcastLogID AS log, LogServiceID AS feed, lower(trim(ProgramTitle)) AS title,
+         CAST(LogDate AS TIMESTAMP) + CAST(StartTime AS INTERVAL) AS start_at, {_SECONDS_SQL} AS seconds
+  FROM broadcast_logs l LEFT JOIN program_classes c ON l.ProgramClassID = c.ProgramClassID
+  WHERE regexp_full_match(StartTime, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') AND trim(ProgramTitle) != ''
+    AND coalesce(trim(ProgramClassCD) NOT IN ('COM','PRC','PGI','PRO','LOC','SPO','MER','SOL'), true)),
+timed AS (SELECT *, start_at + to_seconds(seconds) AS end_at FROM items WHERE seconds > 0)
+SELECT a.log AS log_id_1, b.log AS log_id_2, a.feed AS feed_1, b.feed AS feed_2, greatest(a.start_at, b.start_at) AS overlap_start,
+       date_diff('second', greatest(a.start_at, b.start_at), least(a.end_at, b.end_at)) AS overlap_seconds
+FROM timed a JOIN timed b ON a.title = b.title AND a.feed < b.feed AND a.start_at < b.end_at AND b.start_at < a.end_at
+"""
+
+AIRTIME_SUBTOTALS_SQL = f"""
+WITH rows AS (
+  SELECT s.LogIdentifierID, trim(c.ProgramClassCD) AS ProgramClassCD, l.LogDate, {_SECONDS_SQL} AS seconds
+  FROM broadcast_logs l
+  JOIN log_services s ON l.LogServiceID = s.LogServiceID AND s.PrimaryFG = 1
+  LEFT JOIN program_classes c ON l.ProgramClassID = c.ProgramClassID)
+SELECT concat_ws(',', CASE WHEN GROUPING(LogIdentifierID) = 0 THEN 'LogIdentifierID' END,
+                 CASE WHEN GROUPING(ProgramClassCD) = 0 THEN 'ProgramClassCD' END,
+                 CASE WHEN GROUPING(LogDate) = 0 THEN 'LogDate' END) AS grouped_by,
+       LogIdentifierID, ProgramClassCD, LogDate, COUNT(*) AS items, CAST(coalesce(SUM(seconds), 0) AS BIGINT) AS duration_seconds
+FROM rows GROUP BY CUBE (LogIdentifierID, ProgramClassCD, LogDate) HAVING COUNT(*) > 0
+"""

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
 from tablecraft.functions.columns import as_column
+from tablecraft.operators.asof import last_before
 from tablecraft.operators.metrics import event_rate
 from tablecraft.operators.ranking import best_per_key
 from tablecraft.operators.shape import cast_matching
@@ -148,6 +149,40 @@ def failure_signals(drive_days: DataFrame, counters: Sequence[str] = ERROR_COUNT
     return latest.agg(F.array(*[signal(c) for c in counters]).alias("signals")).select(F.inline("signals"))
 
 
+def counters_before_failure(days: DataFrame, days_before: int = 7) -> DataFrame:
+    """Health counters of each failed drive as they stood ``days_before`` days before it failed, or at the last report before that.
+
+    One row per drive and failure date.  A drive without so early a report keeps its row, with nulls.
+    """
+    smart = [c for c in days.columns if c.lower().startswith("smart_")]
+    failures = days.where("failure = 1").groupBy("serial_number", F.col("date").alias("failed_on")).agg(F.max("model").alias("model"))
+    asked = failures.withColumn("moment", F.date_sub("failed_on", days_before))
+    found = last_before(asked, days.select("serial_number", "date", *smart), ["serial_number"], "moment", "date", "seen")
+    return found.select("serial_number", "failed_on", "model", F.col("seen.date").alias("seen_on"),
+                        *[F.col("seen")[c].alias(c) for c in smart])
+
+
+def survival_by_age(days: DataFrame) -> DataFrame:
+    """Share of each model's drives that survive to each age at which any fails; running drives count as unfinished.
+
+    Age is the days a drive has run.  A drive is at risk from its lowest to its
+    highest age, so one that was first seen old doesn't count among the young.
+    """
+    age = F.floor(F.col("smart_9_raw") / 24)
+    drives = days.groupBy("serial_number").agg(
+        F.max(F.struct("date", "model", "failure")).alias("latest"), F.min(age).alias("youngest"), F.max(age).alias("oldest")
+    ).where(F.col("oldest").isNotNull())
+    failed = F.when(F.col("latest.failure") == 1, 1).otherwise(0)
+    changes = drives.select(F.col("latest.model").alias("model"), F.inline(F.array(
+        F.struct(F.col("youngest").alias("age_days"), F.lit(1).alias("enter"), F.lit(0).alias("leave"), F.lit(0).alias("failed")),
+        F.struct(F.col("oldest").alias("age_days"), F.lit(0).alias("enter"), F.lit(1).alias("leave"), failed.alias("failed")))))
+    ages = changes.groupBy("model", "age_days").agg(*[F.sum(c).alias(c) for c in ("enter", "leave", "failed")])
+    so_far = Window.partitionBy("model").orderBy("age_days").rowsBetween(Window.unboundedPreceding, 0)
+    counted = ages.withColumn("at_risk", F.sum("enter").over(so_far) - F.sum("leave").over(so_far) + F.col("leave")).where("failed > 0")
+    return counted.select("model", "age_days", "at_risk", F.col("failed").alias("failures"),
+                          F.product(1 - F.col("failed") / F.col("at_risk")).over(so_far).alias("survival"))
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
@@ -277,3 +312,35 @@ SELECT counter,
        AVG(CAST(x > 0 AS INTEGER)) FILTER (WHERE failure <> 1) AS surviving_share
 FROM v GROUP BY counter
 """
+
+
+def drive_counters_before_failure(spark: SparkSession, base: str) -> DataFrame:
+    """Counters of failed drives a week before they failed."""
+    return counters_before_failure(read_table(spark, base, "drive_days"))
+
+
+def drive_survival(spark: SparkSession, base: str) -> DataFrame:
+    """Survival of each model's drives by age in days."""
+    return survival_by_age(read_table(spark, base, "drive_days"))
+
+
+DRIVE_COUNTERS_BEFORE_FAILURE_SQL = """
+WITH days AS (SELECT DISTINCT * FROM drive_days),
+f AS (SELECT DISTINCT serial_number, date AS failed_on, model FROM days WHERE failure = 1)
+SELECT f.serial_number, f.failed_on, f.model, d.date AS seen_on, d.smart_1_normalized, d.smart_1_raw, d.smart_5_raw,
+       d.smart_9_raw, d.smart_12_raw, d.smart_187_raw, d.smart_194_raw, d.smart_197_raw, d.smart_198_raw,
+       d.smart_241_raw, d.smart_242_raw
+FROM f ASOF LEFT JOIN days d ON f.serial_number = d.serial_number AND f.failed_on - 7 >= d.date
+"""
+
+DRIVE_SURVIVAL_SQL = """
+WITH d AS (
+  SELECT serial_number, arg_max(model, date) AS model, arg_max(failure, date) = 1 AS failed,
+         CAST(min(floor(smart_9_raw / 24)) AS BIGINT) AS youngest, CAST(max(floor(smart_9_raw / 24)) AS BIGINT) AS oldest
+  FROM drive_days GROUP BY serial_number HAVING max(smart_9_raw) IS NOT NULL),
+f AS (SELECT model, oldest AS age_days, COUNT(*) AS failures FROM d WHERE failed GROUP BY ALL),
+r AS (
+  SELECT f.model, age_days, COUNT(*) AS at_risk, any_value(failures) AS failures
+  FROM f JOIN d ON d.model = f.model AND age_days BETWEEN youngest AND oldest GROUP BY ALL)
+SELECT *, product(1 - failures / at_risk) OVER (PARTITION BY model ORDER BY age_days) AS survival FROM r
+"""

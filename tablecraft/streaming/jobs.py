@@ -6,19 +6,29 @@ consumed, so a stopped job resumes where it left off without losing or
 repeating input.  ``available_now=True`` processes whatever has arrived and
 stops (useful for scheduled runs and tests); otherwise the query keeps
 running with a processing-time trigger.
+
+Jobs whose result changes with later rows append what each micro-batch holds as
+plain Parquet, and the function beside the job joins it to the current state on
+reading.  A batch that is repeated after a failure, or a stream that starts over with
+a new checkpoint, only repeats rows there, which changes no result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablecraft.plans.civic import EVENT_SCHEMA, VERSION_RANK
+from tablecraft.operators.ranking import best_per_key
+from tablecraft.plans.civic import EVENT_SCHEMA, latest_versions
 from tablecraft.plans.drives import DRIVE_DAYS_SCHEMA
 from tablecraft.plans.fires import MODIS_SCHEMA, VIIRS_SCHEMA, align_score_feed, align_text_feed
-from tablecraft.streaming.keyed_table import upsert_into
+from tablecraft.plans.usage import SESSION_GAP, joined_sessions, session_pieces
+
+USER_EVENTS_SCHEMA = "event_id long, ts timestamp_ntz, user_id long, event_type string, value double, props string"
 
 
 def _file_stream(spark: SparkSession, folder: str, schema: StructType | str, fmt: str,
@@ -29,6 +39,14 @@ def _file_stream(spark: SparkSession, folder: str, schema: StructType | str, fmt
     return reader.load(folder)
 
 
+def _append_to(target: str, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends each prepared micro-batch to the Parquet folder ``target``."""
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        prepare(batch).write.mode("append").parquet(target)
+
+    return handle
+
+
 def _start(writer, available_now: bool, interval: str) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
@@ -40,8 +58,8 @@ def drive_failure_counts_stream(spark: SparkSession, source: str, target: str, c
     """Keep per-model drive-day and failure counts current as snapshot files arrive.
 
     The running counts live in the stream's state store (one row per model);
-    each micro-batch emits the models it changed (update mode) and merges
-    them into the keyed table at ``target``.  The number of state partitions
+    each micro-batch appends the models it changed (update mode) to ``target``,
+    which :func:`drive_failure_counts` reads.  The number of state partitions
     is ``spark.sql.shuffle.partitions`` when the checkpoint is first created
     and stays fixed for that checkpoint.
     """
@@ -51,10 +69,15 @@ def drive_failure_counts_stream(spark: SparkSession, source: str, target: str, c
         F.count_if(F.col("failure") == 1).alias("failures"),
     ).withColumn("failure_rate", F.col("failures") / F.col("drive_days"))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert_into(target, ["model"])))
+              .foreachBatch(_append_to(target)))
     return _start(writer, available_now, interval)
 
 
+def drive_failure_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The current counts of each model: those with most drive-days, since counts only grow."""
+    return best_per_key(spark.read.parquet(target), ["model"], ["drive_days"])
+
+
 def fire_detections_stream(spark: SparkSession, viirs_source: str, modis_source: str, sink: str,
                            checkpoint: str, *, fmt: str = "parquet", files_per_batch: int | None = None,
                            available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
@@ -74,13 +97,31 @@ def fire_detections_stream(spark: SparkSession, viirs_source: str, modis_source:
 def civic_events_upsert_stream(spark: SparkSession, source: str, target: str, checkpoint: str, *,
                                fmt: str = "parquet", files_per_batch: int | None = None,
                                available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-    """Upsert arriving civic event versions into a table keyed by event id.
-
-    A stored version is replaced only by one ranking higher (later
-    ``updatedAt``, then greater title, then greater body), so versions that
-    arrive late never overwrite newer ones.
-    """
+    """Append arriving civic event versions to ``target``, which :func:`current_civic_events` reads."""
     events = _file_stream(spark, source, EVENT_SCHEMA, fmt, files_per_batch)
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_append_to(target))
+    return _start(writer, available_now, interval)
+
+
+def current_civic_events(spark: SparkSession, target: str) -> DataFrame:
+    """The latest version of each event, so versions that arrive late never hide newer ones."""
+    return latest_versions(spark.read.parquet(target))
+
+
+def user_sessions_stream(spark: SparkSession, source: str, target: str, checkpoint: str, *, gap: str = SESSION_GAP,
+                         fmt: str = "parquet", files_per_batch: int | None = None,
+                         available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    """Turn arriving events into pieces of sessions, appended to ``target``, which :func:`current_sessions` reads."""
+    events = _file_stream(spark, source, USER_EVENTS_SCHEMA, fmt, files_per_batch)
     writer = (events.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert_into(target, ["id"], VERSION_RANK)))
+              .foreachBatch(_append_to(target, lambda batch: session_pieces(batch, gap))))
     return _start(writer, available_now, interval)
+
+
+def current_sessions(spark: SparkSession, target: str, gap: str = SESSION_GAP) -> DataFrame:
+    """All sessions so far.
+
+    Late events count however late they are, and may join two sessions into one, so
+    the result equals that of the batch job over the same events.
+    """
+    return joined_sessions(spark.read.parquet(target), gap)

@@ -87,3 +87,12 @@ def test_layout_file_sets_are_read_and_appended(spark, workdir):
     got = sorted((r.schoolId, str(r.date) if r.date else None, r.schoolYear, r.absent) for r in out.collect())
     assert got == [("A", "2010-01-05", 2009, 2), ("A", "2016-01-05", 2015, None), ("A", "2019-01-05", 2018, 2),
                    ("B", None, 2015, 0)]
+
+
+def test_dates_that_only_look_like_dates_become_null(spark):
+    # The rows below are made up for this test.
+    rows = [("s", d, y, 1, 1, 0, 0) for d, y in (("20190301", "20182019"), ("+120190301", "20182019"), ("2019031", "20182019"), ("20191301", "20182019"),
+                                                 ("03/01/2016", "20152016"), ("3/1/2016", "20152016"), ("+2019301", None))]
+    table = spark.createDataFrame(rows, "schoolId string, date string, schoolYear string, enrolled int, present int, absent int, released int")
+    unified = attendance.unify_layouts({layout.name: table for layout in attendance.LAYOUTS})
+    assert sorted(str(r.date) for r in unified.where("date is not null").collect()) == ["2016-03-01", "2019-03-01"]

@@ -6,9 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tablecraft.plans import civic, drives, fires
+from tablecraft.plans import civic, drives, fires, usage
 from tablecraft.streaming import jobs
-from tablecraft.streaming.keyed_table import latest_version, merge_batch, read_current, replaced_folders
 
 
 def _rows(df):
@@ -29,8 +28,7 @@ def test_drive_counts_survive_restart(spark, workdir):
     jobs.drive_failure_counts_stream(spark, src, target, ckpt, files_per_batch=1).awaitTermination()
     jobs.drive_failure_counts_stream(spark, src, target, ckpt).awaitTermination()
     expected = drives.failure_counts(spark.createDataFrame(first + second, schema))
-    assert _rows(read_current(spark, target)) == _rows(expected.select("model", "drive_days", "failures", "failure_rate"))
-    assert latest_version(spark, target) >= 1
+    assert _rows(jobs.drive_failure_counts(spark, target)) == _rows(expected.select("model", "drive_days", "failures", "failure_rate"))
 
 
 def test_event_upsert_keeps_newest_version(spark, workdir):
@@ -51,10 +49,10 @@ def test_event_upsert_keeps_newest_version(spark, workdir):
     jobs.civic_events_upsert_stream(spark, src, target, ckpt).awaitTermination()
     spark.createDataFrame(late, civic.EVENT_SCHEMA).write.mode("append").parquet(src)
     jobs.civic_events_upsert_stream(spark, src, target, ckpt).awaitTermination()
-    got = {r.id: r.title for r in read_current(spark, target).collect()}
+    got = {r.id: r.title for r in jobs.current_civic_events(spark, target).collect()}
     assert got == {"e1": "new", "e2": "zz", "e3": "x"}
     batch = civic.latest_versions(spark.createDataFrame(newer + late, civic.EVENT_SCHEMA))
-    assert _rows(read_current(spark, target).select(*cols)) == _rows(batch)
+    assert _rows(jobs.current_civic_events(spark, target).select(*cols)) == _rows(batch)
 
 
 def test_fire_stream_appends_each_row_once(spark, workdir):
@@ -76,25 +74,24 @@ def test_fire_stream_appends_each_row_once(spark, workdir):
     assert _rows(spark.read.parquet(sink)) == _rows(fires.merge_feeds(viirs, modis))
 
 
-def test_replace_merge_is_null_safe_and_idempotent(spark, workdir):
-    root = f"{workdir}/keyed"
-    first = spark.createDataFrame([(None, 1), ("a", 1)], "k string, n int")
-    merge_batch(first, root, ["k"])
-    second = spark.createDataFrame([(None, 5)], "k string, n int")
-    merge_batch(second, root, ["k"])
-    merge_batch(second, root, ["k"])
-    assert _rows(read_current(spark, root)) == _rows(spark.createDataFrame([(None, 5), ("a", 1)], "k string, n int"))
-
-
-def test_merge_writes_only_the_buckets_of_the_batch(spark, workdir):
-    root = f"{workdir}/keyed"
-    merge_batch(spark.range(200).selectExpr("id", "0 as n"), root, ["id"], buckets=8)
-    assert replaced_folders(spark, root) == []
-    merge_batch(spark.range(1).selectExpr("id", "1 as n"), root, ["id"], buckets=3)
-    assert len(replaced_folders(spark, root)) == 1
-    merge_batch(spark.range(0).selectExpr("id", "1 as n"), root, ["id"])
-    assert latest_version(spark, root) == 1
-    assert _rows(read_current(spark, root)) == _rows(spark.range(200).selectExpr("id", "int(id = 0) as n"))
+def test_sessions_do_not_depend_on_batches(spark, workdir):
+    # The events below are made up for this test.
+    noon = dt.datetime(2024, 1, 1, 12)
+    minutes = {1: [0, 29, 59, 89, 700, 731], 2: [-3, 720], 3: [0, 20, 45]}
+    events = [(100 * user + k, noon + dt.timedelta(minutes=m), user, "view", 1.0, None) for user, own in minutes.items() for k, m in enumerate(own)]
+    events += [events[1], (999, None, 1, "view", 1.0, None), (998, noon, None, "view", 1.0, None)]
+    src, target, ckpt = f"{workdir}/in", f"{workdir}/out", f"{workdir}/ckpt"
+    for part in (events[4:], events[:1] + events[2:4], events[1:2]):  # the last event joins two sessions
+        spark.createDataFrame(part, jobs.USER_EVENTS_SCHEMA).write.mode("append").parquet(src)
+        jobs.user_sessions_stream(spark, src, target, ckpt, files_per_batch=1).awaitTermination()
+    jobs.user_sessions_stream(spark, src, target, f"{workdir}/new").awaitTermination()
+    expected = [(1, noon, noon + dt.timedelta(minutes=29), 2), (1, noon + dt.timedelta(minutes=59), noon + dt.timedelta(minutes=59), 1),
+                (1, noon + dt.timedelta(minutes=89), noon + dt.timedelta(minutes=89), 1), (1, noon + dt.timedelta(minutes=700), noon + dt.timedelta(minutes=700), 1),
+                (1, noon + dt.timedelta(minutes=731), noon + dt.timedelta(minutes=731), 1), (2, noon - dt.timedelta(minutes=3), noon - dt.timedelta(minutes=3), 1),
+                (2, noon + dt.timedelta(minutes=720), noon + dt.timedelta(minutes=720), 1), (3, noon, noon + dt.timedelta(minutes=45), 3)]
+    table = spark.createDataFrame(events, jobs.USER_EVENTS_SCHEMA)
+    assert sorted(tuple(r) for r in jobs.current_sessions(spark, target).collect()) == expected
+    assert sorted(tuple(r) for r in usage.joined_sessions(usage.session_pieces(table)).collect()) == expected
 
 
 def test_new_checkpoint_keeps_merging(spark, workdir):
@@ -111,4 +108,4 @@ def test_new_checkpoint_keeps_merging(spark, workdir):
     jobs.civic_events_upsert_stream(spark, src, target, f"{workdir}/first").awaitTermination()
     arrive(("a", "new", 9), ("c", "added", 9))
     jobs.civic_events_upsert_stream(spark, src, target, f"{workdir}/second").awaitTermination()
-    assert {r.id: r.title for r in read_current(spark, target).collect()} == {"a": "new", "b": "kept", "c": "added"}
+    assert {r.id: r.title for r in jobs.current_civic_events(spark, target).collect()} == {"a": "new", "b": "kept", "c": "added"}

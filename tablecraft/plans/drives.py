@@ -183,6 +183,25 @@ def survival_by_age(days: DataFrame) -> DataFrame:
                           F.product(1 - F.col("failed") / F.col("at_risk")).over(so_far).alias("survival"))
 
 
+def reported_days(days: DataFrame) -> DataFrame:
+    """``serial_number``, ``date`` and whether the drive ``failed`` that day, once for each day."""
+    return days.groupBy("serial_number", "date").agg(F.max(F.coalesce(F.col("failure") == 1, F.lit(False))).alias("failed"))
+
+
+def silences(reported: DataFrame, days: int = 7) -> DataFrame:
+    """Each time a drive stopped reporting for more than ``days`` days without having failed.
+
+    ``reported`` are the :func:`reported_days`, repeats allowed.  ``alarm_date`` is the
+    first day that made the silence too long, ``back_date`` the next report, if any.  A
+    drive that never came back is judged by the latest date of all.
+    """
+    once = reported.groupBy("serial_number", "date").agg(F.max("failed").alias("failed"))
+    back = once.withColumn("back_date", F.lead("date").over(Window.partitionBy("serial_number").orderBy("date")))
+    until = F.coalesce("back_date", reported.agg(F.max("date")).scalar())
+    silent = back.where(~F.col("failed") & (until > F.date_add("date", days)))
+    return silent.select("serial_number", F.col("date").alias("last_date"), F.date_add("date", days + 1).alias("alarm_date"), "back_date")
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
@@ -344,3 +363,10 @@ r AS (
   FROM f JOIN d ON d.model = f.model AND age_days BETWEEN youngest AND oldest GROUP BY ALL)
 SELECT *, product(1 - failures / at_risk) OVER (PARTITION BY model ORDER BY age_days) AS survival FROM r
 """
+
+DRIVE_SILENCE_ALARMS_SQL = """
+WITH d AS (SELECT serial_number, date, max(failure) = 1 AS failed FROM drive_days GROUP BY ALL),
+n AS (SELECT *, lead(date) OVER (PARTITION BY serial_number ORDER BY date) AS back_date, max(date) OVER () AS latest FROM d)
+SELECT serial_number, date AS last_date, date + 8 AS alarm_date, back_date
+FROM n WHERE NOT failed AND coalesce(back_date, latest) > date + 7
+"""

@@ -20,13 +20,15 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, St
 
 from tablecraft.functions.clock import utc_date
 from tablecraft.functions.text import concat_key, split_item
+from tablecraft.operators.graph import connected_components
 from tablecraft.operators.nested import count_children, flatten_all, nest_children
 from tablecraft.operators.ranking import first_per_key
 from tablecraft.operators.shape import append_by_name, cached, conform
+from tablecraft.operators.similar import similar_sets
 from tablecraft.sources import jdbc
 from tablecraft.sources.files import read_delimited, read_json, read_xml
 from tablecraft.sources.sinks import write_parquet
-from tablecraft.tables import fresh_folder, read_table
+from tablecraft.tables import fresh_folder, kept, read_table
 
 COUNTY_A, COUNTY_B = "Alder", "Brook"
 
@@ -277,6 +279,30 @@ def overdue_report(registry: DataFrame, inspections: DataFrame, as_of: dt.date =
     return registry.sparkSession.table("global_temp.overdue_premises")
 
 
+def registered_twice(registrations: DataFrame) -> DataFrame:
+    """Which registrations name the same premises, and the one of them to keep.
+
+    ``registrations`` has ``county`` and ``record``, which name a row, and ``name``,
+    ``address1`` and ``city``.  Two match if they share at least 60% of the words in
+    either, whatever their order, case and punctuation; matches of matches are the same
+    premises too.  The registration with the smallest county, then record, is kept.
+
+    Registrations with equal words are compared once, as one set.
+    """
+    text = F.lower(F.concat_ws(" ", "name", "address1", "city"))
+    words = F.array_sort(F.array_distinct(F.array_remove(F.split(text, r"[^\p{L}\p{M}\p{Nd}]+"), "")))
+    rows = registrations.select("county", "record", words.alias("members"))
+    sets = kept(rows.where(F.size("members") > 0).select("members").distinct().withColumn("id", F.monotonically_increasing_id()), "word-sets")
+    same = connected_components(similar_sets(sets))
+    grouped = sets.join(same, sets["id"] == same["node"], "left").select("members", F.coalesce("component", "id").alias("premises"))
+    # A registration without words is premises of its own.
+    placed = rows.join(grouped, "members", "left").withColumn("alone", F.when(F.col("premises").isNull(), F.struct("county", "record")))
+    one = placed.groupBy("premises", "alone").agg(F.min(F.struct("county", "record")).alias("keep"), F.count(F.lit(1)).alias("registrations"))
+    joined = placed.alias("r").join(one.alias("p"), F.col("r.premises").eqNullSafe(F.col("p.premises")) & F.col("r.alone").eqNullSafe(F.col("p.alone")))
+    return joined.select("r.county", "r.record", F.col("p.keep.county").alias("premises_county"),
+                         F.col("p.keep.record").alias("premises_record"), "p.registrations")
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
@@ -347,6 +373,15 @@ def registry_quality_check(spark: SparkSession, base: str, out_dir: str | None =
     return checked.select("county", "datasetId", "id", "problems")
 
 
+def premises_registered_twice(spark: SparkSession, base: str) -> DataFrame:
+    """Registrations of both counties with the premises they belong to."""
+    columns = ["name", "address1", "city", "county"]
+    flat, nested = flat_mapping(COUNTY_A), nested_mapping(COUNTY_B)
+    a = read_table(spark, base, "registry_flat").select(F.col("OBJECTID").cast("string").alias("record"), *[flat[c].alias(c) for c in columns])
+    b = read_table(spark, base, "registry_nested").select(F.col("recordid").alias("record"), *[nested[c].alias(c) for c in columns])
+    return registered_twice(a.unionByName(b))
+
+
 def premises_inspection_overdue(spark: SparkSession, base: str) -> DataFrame:
     """Premises with an overdue inspection at the end of 2019."""
     return overdue_report(read_table(spark, base, "registry_flat"), read_table(spark, base, "inspections"))

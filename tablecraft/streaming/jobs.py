@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from tablecraft.operators.ranking import best_per_key
 from tablecraft.plans.civic import EVENT_SCHEMA, latest_versions
-from tablecraft.plans.drives import DRIVE_DAYS_SCHEMA
+from tablecraft.plans.drives import DRIVE_DAYS_SCHEMA, reported_days, silences
 from tablecraft.plans.fires import MODIS_SCHEMA, VIIRS_SCHEMA, align_score_feed, align_text_feed
 from tablecraft.plans.usage import SESSION_GAP, joined_sessions, session_pieces
 
@@ -78,6 +78,20 @@ def drive_failure_counts(spark: SparkSession, target: str) -> DataFrame:
     return best_per_key(spark.read.parquet(target), ["model"], ["drive_days"])
 
 
+def drive_silence_stream(spark: SparkSession, source: str, target: str, checkpoint: str, *,
+                         fmt: str = "parquet", files_per_batch: int | None = None,
+                         available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    """Note the days on which drives report in ``target``, from which :func:`silence_alarms` tells who fell silent."""
+    days = _file_stream(spark, source, DRIVE_DAYS_SCHEMA, fmt, files_per_batch)
+    writer = days.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_append_to(target, reported_days))
+    return _start(writer, available_now, interval)
+
+
+def silence_alarms(spark: SparkSession, target: str, days: int = 7) -> DataFrame:
+    """The alarms that stand now, one per silence; those that late snapshots refute are gone."""
+    return silences(spark.read.parquet(target), days)
+
+
 def fire_detections_stream(spark: SparkSession, viirs_source: str, modis_source: str, sink: str,
                            checkpoint: str, *, fmt: str = "parquet", files_per_batch: int | None = None,
                            available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:

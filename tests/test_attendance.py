@@ -94,5 +94,5 @@ def test_dates_that_only_look_like_dates_become_null(spark):
     rows = [("s", d, y, 1, 1, 0, 0) for d, y in (("20190301", "20182019"), ("+120190301", "20182019"), ("2019031", "20182019"), ("20191301", "20182019"),
                                                  ("03/01/2016", "20152016"), ("3/1/2016", "20152016"), ("+2019301", None))]
     table = spark.createDataFrame(rows, "schoolId string, date string, schoolYear string, enrolled int, present int, absent int, released int")
-    unified = attendance.unify_layouts({layout.name: table for layout in attendance.LAYOUTS})
+    unified = at.unify_layouts({layout.name: table for layout in at.LAYOUTS})
     assert sorted(str(r.date) for r in unified.where("date is not null").collect()) == ["2016-03-01", "2019-03-01"]

@@ -25,11 +25,11 @@ from pyspark.sql import types as T
 from tablecraft.functions.columns import as_column
 from tablecraft.llm._sketch import key_filter, may_hold
 from tablecraft.llm._stored import stored
-from tablecraft.llm._words import SequenceHash, Texts, signed, slices
+from tablecraft.llm._words import SequenceHash, Texts, mix, signed, slices
 from tablecraft.llm.substrings import _lowest
 from tablecraft.tables import read_table
 
-_ANCHOR = 24
+_ANCHOR = 40
 _SLICE = 1 << 20
 
 #: Suffixes of about so many bytes are sorted together.
@@ -60,7 +60,7 @@ class Blocks:
         self.texts, self.window = texts, window
         self.sequence = SequenceHash(_BYTE_CODES[texts.data])
         at = np.arange(max(0, len(texts.data) - _ANCHOR + 1))
-        short = self.sequence(at, at + _ANCHOR)
+        short = mix((self.sequence.sums[_ANCHOR:] - self.sequence.sums[:len(at)]) * self.sequence.back[:len(at)])
         reach = window - _ANCHOR + 1
         anchors = _lowest(short, reach)
         ends = np.repeat(texts.offsets[1:], np.diff(texts.offsets))[:len(anchors)]
@@ -97,7 +97,7 @@ def _all_blocks(docs: DataFrame, window: int, schema: str, rows_of) -> DataFrame
 def _ranks(data: np.ndarray, depth: int) -> np.ndarray:
     """Rank in byte order of the ``depth`` bytes (over 8) from each position on; equal strings share a rank.
 
-    Ranks of strings of one length, taken in pairs, order those of up to twice the length.
+    Ranks of strings of one length, taken two or more together, order longer strings.
     """
     rank, length = np.append(data, np.zeros(depth, np.uint8)).astype(np.uint64), 1
     while length < 8:
@@ -105,9 +105,13 @@ def _ranks(data: np.ndarray, depth: int) -> np.ndarray:
         length *= 2
     rank = np.unique(rank, return_inverse=True)[1]
     while length < depth:
-        step = min(length, depth - length)
-        rank = np.unique(rank[:-step] * len(rank) + rank[step:], return_inverse=True)[1]
-        length += step
+        size, joined, reach = len(rank), rank, length
+        for _ in range(63 // size.bit_length() - 1):
+            if reach < depth:
+                at = min(reach, depth - length)
+                joined = joined[:size - at] * size + rank[at:]
+                reach = at + length
+        rank, length = np.unique(joined, return_inverse=True)[1], reach
     return rank
 
 
@@ -264,8 +268,8 @@ def without_later_copies(docs: DataFrame, window: int = 100) -> DataFrame:
     A null text has null ``kept`` and no bytes.  Rows alike in id and text count as
     one document; rows alike in id alone are ordered by a hash of the text.
     """
-    if window < 2 * _ANCHOR:
-        raise ValueError(f"a window has at least {2 * _ANCHOR} bytes")
+    if window < _ANCHOR + 8:
+        raise ValueError(f"a window has at least {_ANCHOR + 8} bytes")
     spans = repeated_windows(docs, window).groupBy("row_key", "text_key").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     added = ("kept", "n_bytes", "n_removed", "n_spans")
     names = [c for c in docs.columns if c.lower() not in added]

@@ -1,7 +1,7 @@
 """Grouping spelling variants: each word finds the frequent word that it may be a misspelling of.
 
 One word of a pair contributes its two halves as chunks, the other all stretches of
-its text that could be such a half, each with its position.  One edit leaves one of
+its text that such a half can have become, each with its position.  One edit leaves one of
 the two chunks whole and moves it by at most one position, so words that share no
 chunk need no comparison.  Chunks are half a word long, which keeps them rare; a
 chunk that very many words share is joined to a chunk of what is left of them.
@@ -32,19 +32,19 @@ def letter_runs(docs: DataFrame) -> DataFrame:
     return docs.select(*others, F.explode(F.split(lower, "[^A-Za-zÀ-ÿ]+")).alias("word")).where("word != ''")
 
 
-# What a word's text and its length give: chunks with their position and what they leave, and stretches that equal
-# a chunk of a word one character shorter, longer or as long, at most one position aside.
+# Each part has a key of the chunk, its position and the length of the word it belongs to, and what it leaves.  A word
+# of ``size`` has two chunks.  The stretches are those that equal a chunk of a word of ``s`` characters: ``size``, one
+# more or one less.  How far such a chunk has moved, by one position at most, follows from the two lengths.
 _CHUNKS = """
   transform(array(struct(0 as at, size div 2 as long), struct(size div 2 as at, size - size div 2 as long)), c -> struct(
     xxhash64(path, size, c.at, substr(rest, int(c.at + 1), int(c.long))) as key,
     concat(substr(rest, 1, int(c.at)), substr(rest, int(c.at + c.long + 1))) as rest))
 """
 _GRAMS = """
-  array_distinct(flatten(flatten(transform(filter(array(size - 1, size, size + 1), s -> s >= 2), s -> transform(
-    array(struct(0 as at, s div 2 as long), struct(s div 2 as at, s - s div 2 as long)), c -> transform(
-      filter(array(c.at - 1, c.at, c.at + 1), p -> p >= 0 and p + c.long <= size), p -> struct(
-        xxhash64(path, s, c.at, substr(rest, int(p + 1), int(c.long))) as key,
-        concat(substr(rest, 1, int(p)), substr(rest, int(p + c.long + 1))) as rest)))))))
+  flatten(transform(filter(array(size - 1, size, size + 1), s -> s >= 2), s -> transform(
+    filter(array(struct(0 as at, 0 as p, s div 2 as long), struct(s div 2 as at, s div 2 + size - s as p, s - s div 2 as long)), c -> c.p >= 0 and c.p + c.long <= size),
+    c -> struct(xxhash64(path, s, c.at, substr(rest, int(c.p + 1), int(c.long))) as key,
+                concat(substr(rest, 1, int(c.p)), substr(rest, int(c.p + c.long + 1))) as rest))))
 """
 
 
@@ -67,7 +67,8 @@ def near_words(words: DataFrame, most_pairs: int = _MOST_PAIRS) -> DataFrame:
     in half in turn.  A common beginning or ending thus never leads to all pairs of
     a large group.  Words that share all but a character are compared at once.
     """
-    start = _spread(words.toDF("word").where("word is not null").distinct(), "words").select("word", F.lit(0).cast("long").alias("path"), F.col("word").alias("rest"))
+    once = words.toDF("word").where("word is not null").distinct()
+    start = _spread(once.select("word", F.lit(0).cast("long").alias("path"), F.col("word").alias("rest")), "words")
     left, right, found = start, start, []
     while True:
         chunks, grams = _cut(left.where("length(rest) > 1"), _CHUNKS), _cut(right, _GRAMS)

@@ -1,373 +1,249 @@
-"""A probabilistic suffix tree that scores texts.
+"""A probabilistic suffix tree over words that scores texts.
 
-The tree predicts a text symbol by symbol from the longest stretch of preceding
-symbols that it keeps.  A stretch is kept if it predicts the next symbol otherwise
-than the stretch without its first symbol does (weighted divergence).  The tree is a table
-that grows with the texts it learns from, and is joined to the texts to be scored.
+The tree predicts each word from the longest stretch of one or two preceding words
+that it keeps.  A stretch is kept if it predicts the next words better than the
+stretch without its first word does; each occurrence is judged by the others alone.
+The chances after a kept stretch are smoothed towards those after the shorter one, and
+without any stretch towards how often each word occurs.
 
-Words are also predicted as wholes, by how often they occur, and the two
-predictions are mixed, so frequent words cost what their frequency says and unseen
-ones what their spelling says.  Where the last few words have stood earlier in the
-same text, the word that followed them then is expected again.
+Neither tree nor counts are ever held in one place.  Texts are dealt into chunks.  Each
+chunk sends the counts of its stretches, packed by ranges of their hashes; every range
+is added up by itself, and the totals go back to the chunks that asked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tablecraft.llm._stored import stored
-from tablecraft.llm._words import SequenceHash, Texts, lower_ascii, signed, slices, word_hashes
+from tablecraft.llm._words import lower_ascii, mix, slices, word_hashes
 from tablecraft.tables import read_table
 
-_DEPTH = 5
-_BITS = 6
-_SYMBOLS = 1 << _BITS
-_OTHER = _SYMBOLS - 1
-_HELD = 4_000_000
-
-#: Texts are worked on in slices of about so many bytes; each byte takes about a hundred meanwhile.
-_SLICE = 1 << 20
-
-#: So many bytes of text ask for what the model holds together.
-_CHUNK = 32 << 20
-
-#: A context predicts by itself if it was seen so often and saves so many nats.
-_LEAST_SEEN, _LEAST_GAIN = 2, 3.0
-
-#: So many words recall what followed them earlier in the text, and the chance given to that word.
-_RECALL, _RECALLED = 3, 0.8
-
-
-@dataclass
-class Alphabet:
-    """Symbols of bytes: 0 ends a text, the most frequent bytes have one each, the others share the last."""
-
-    symbol: np.ndarray
-    extra: np.ndarray
-
-    @classmethod
-    def of(cls, counts: np.ndarray) -> Alphabet:
-        own = np.argsort(-counts, kind="stable")[:_OTHER - 1]
-        symbol = np.full(256, _OTHER)
-        symbol[own] = np.arange(len(own)) + 1
-        shared = symbol == _OTHER
-        extra = np.where(shared, np.log((counts + 1) / (counts[shared] + 1).sum()), 0.0)
-        return cls(symbol, extra)
-
-
-@dataclass
-class Stream:
-    """The texts of a slice as one row of symbols: words each followed by a space, an end, and room before each text."""
-
-    texts: Texts
-    alphabet: Alphabet
-
-    def __post_init__(self):
-        data = lower_ascii(self.texts.data)
-        starts, ends, self.firsts = self.texts.words()
-        n = ends - starts
-        self.text = np.repeat(np.arange(len(self.firsts) - 1), np.diff(self.firsts))
-        before = np.cumsum(n) - n
-        shift = np.arange(len(n)) + _DEPTH * (self.text + 1) + self.text
-        source = np.arange(n.sum()) + np.repeat(starts - before, n)
-        place = np.arange(n.sum()) + np.repeat(shift, n)
-        self.begins = before + shift
-        self.spaces = self.begins + n
-        words = len(n) + int(n.sum())
-        texts = np.arange(len(self.firsts) - 1)
-        per_text = np.concatenate([[0], np.cumsum(n + 1)])
-        self.ends = per_text[self.firsts[1:]] + _DEPTH * (texts + 1) + texts
-        self.symbols = np.zeros(words + (_DEPTH + 1) * len(texts), np.int64)
-        self.symbols[place] = self.alphabet.symbol[data[source]]
-        self.symbols[self.spaces] = self.alphabet.symbol[32]
-        self.extra = np.zeros(len(self.symbols))
-        self.extra[place] = self.alphabet.extra[data[source]]
-        self.hashes = word_hashes(data, starts, ends)
-
-    def codes(self) -> np.ndarray:
-        """Codes of each symbol, from the first text's first one on, with the symbols before it."""
-        code = np.zeros(max(0, len(self.symbols) - _DEPTH), np.int64)
-        for k in range(_DEPTH + 1):
-            code = (code << _BITS) | self.symbols[k:k + len(code)]
-        return code
-
-    def grams(self) -> np.ndarray:
-        """Codes of the symbols that are part of a text."""
-        real = self.symbols > 0
-        real[self.ends] = True
-        return self.codes()[real[_DEPTH:]]
-
-    def recalled(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, then each end: whether the text so far suggests a next word, and whether it is this one."""
-        words, texts = len(self.hashes), np.arange(len(self.ends))
-        place = np.concatenate([np.arange(words) + self.text, self.firsts[1:] + texts])
-        token, text = np.zeros(len(place), np.uint64), np.zeros(len(place), np.int64)
-        token[place[:words]] = self.hashes
-        text[place] = np.concatenate([self.text, texts])
-        at = np.flatnonzero(text[_RECALL:] == text[:-_RECALL]) + _RECALL
-        context = SequenceHash(token)(at - _RECALL, at) + text[at].astype(np.uint64)
-        order = np.argsort(context, kind="stable")
-        again = np.flatnonzero(context[order][1:] == context[order][:-1])
-        now, then = at[order[again + 1]], at[order[again]]
-        suggested, right = np.zeros((2, len(place)), bool)
-        suggested[now] = True
-        right[now] = token[now] == token[then]
-        return suggested[place], right[place]
-
-
-@dataclass
-class Found:
-    """What the model holds of the words and stretches of some texts."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    grams: np.ndarray
-    log_odds: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.Table, first: np.ndarray) -> Found:
-        """From rows of ``size`` (0 for a word), ``key``, ``share`` and ``rest``; ``first`` are the chances without context."""
-        size, key = rows["size"].to_numpy(), rows["key"].to_numpy()
-        order = np.lexsort((key, size))
-        cuts = np.searchsorted(size[order], np.arange(_DEPTH + 3))
-        keys, share, rest = (c[order] for c in (key, rows["share"].to_numpy(), rows["rest"].to_numpy()))
-
-        def value(of: np.ndarray, size: int, wanted: np.ndarray, missing: float) -> np.ndarray:
-            own, of = keys[cuts[size]:cuts[size + 1]], of[cuts[size]:cuts[size + 1]]
-            if not len(own):
-                return np.full(len(wanted), missing)
-            at = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
-            return np.where(own[at] == wanted, of[at], missing)
-
-        grams = keys[cuts[_DEPTH + 1]:]
-        chance = first[grams & (_SYMBOLS - 1)]
-        for d in range(1, _DEPTH + 1):
-            chance = value(share, d + 1, _last(grams, d + 1), 0.0) + value(rest, d, _last(grams >> _BITS, d), 1.0) * chance
-        return cls(keys[:cuts[1]], share[:cuts[1]], grams, np.log(chance))
-
-    def count_of(self, hashes: np.ndarray) -> np.ndarray:
-        """Training count of each word."""
-        if not len(self.words):
-            return np.zeros(len(hashes))
-        at = np.minimum(np.searchsorted(self.words, signed(hashes)), len(self.words) - 1)
-        return np.where(self.words[at] == signed(hashes), self.counts[at], 0)
-
-    def spelled(self, stream: Stream) -> np.ndarray:
-        """Log probability of each symbol of the texts after those before it."""
-        out = np.zeros(len(stream.symbols))
-        if len(self.grams):
-            codes, at = np.unique(stream.codes(), return_inverse=True)
-            out[_DEPTH:] = self.log_odds[np.minimum(np.searchsorted(self.grams, codes), len(self.grams) - 1)][at]
-        return out
-
-
-@dataclass
-class SuffixModel:
-    """Predictions of the tree and word counts as a table, and the few figures that every text needs.
-
-    ``held`` has a row for each word (``size`` 0) with its count as ``share``, and
-    for each stretch of ``size`` symbols that the tree needs.  The chance of a
-    symbol after a context is the ``share`` of the stretch that both make, plus the
-    ``rest`` of the context times the chance after the next shorter context.
-    """
+#: Texts are dealt into chunks of about so many bytes; each byte takes about forty while a chunk is worked on.
+CHUNK_BYTES = 24 << 20
 
-    alphabet: Alphabet
-    first: np.ndarray
-    held: DataFrame
-    end_count: int
-    total: int
-    kinds: int
-    whole_words: float
+_SLICE = 2 << 20
+_KEY_BITS = 56
+_END = np.uint64(0)
+_ADDED = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 
+#: Gains are added up in whole steps of so many to a nat, so that their order does not matter.
+_STEPS = 10_000
 
-def _last(codes, n: int):
-    """The last ``n`` symbols of each stretch."""
-    return codes & ((1 << _BITS * n) - 1)
+Chances = Callable[[np.ndarray], np.ndarray]
 
+_BLOCKS = "chunk long, part long, size long, keys binary, numbers binary"
+_TOTALS = "chunk long, step int, part long, size long, numbers binary, kinds long, tokens long"
 
-def _tree(grams: DataFrame, counts: np.ndarray) -> tuple[np.ndarray, DataFrame]:
-    """Chances of symbols without context, and ``size``, ``key``, ``share`` and ``rest`` of the stretches that predict.
 
-    Longer contexts are judged against the chances after the next shorter one, so
-    each length is a table of its own; a context has at most one row per symbol.
-    """
-    spark, kinds = grams.sparkSession, (counts > 0).sum() + 1e-9
-    first = (counts + kinds / _SYMBOLS) / (counts.sum() + kinds)
-    shorter = spark.createDataFrame([(s, float(c)) for s, c in enumerate(first)], "shorter long, before double")
-    own, held = Window.partitionBy("context"), []
-    for d in range(1, _DEPTH + 1):
-        level = (grams.groupBy(F.col("gram").bitwiseAND(F.lit((1 << _BITS * (d + 1)) - 1)).alias("key")).agg(F.sum("n").alias("n"))
-                 .withColumn("shorter", F.col("key").bitwiseAND(F.lit((1 << _BITS * d) - 1))).join(shorter, "shorter")
-                 .withColumn("context", F.shiftright("key", _BITS))
-                 .withColumn("seen", F.sum("n").over(own)).withColumn("kinds", F.count(F.lit(1)).over(own))
-                 .withColumn("share", F.col("n") / (F.col("seen") + F.col("kinds")))
-                 .withColumn("rest", F.col("kinds") / (F.col("seen") + F.col("kinds")))
-                 .withColumn("after", F.col("share") + F.col("rest") * F.col("before"))
-                 .withColumn("gain", F.sum(F.col("n") * F.log(F.col("after") / F.col("before"))).over(own))
-                 .withColumn("kept", (F.col("seen") >= _LEAST_SEEN) & (F.col("gain") >= _LEAST_GAIN)))
-        level = stored(level.select("key", "context", "share", "rest", "kept", F.when(F.col("kept"), F.col("after")).otherwise(F.col("before")).alias("chance")), "contexts")
-        shorter, kept = level.select(F.col("key").alias("shorter"), F.col("chance").alias("before")), level.where("kept")
-        held += [kept.select(F.lit(d + 1).alias("size"), "key", "share", F.lit(1.0).alias("rest")),
-                 kept.select(F.lit(d).alias("size"), F.col("context").alias("key"), F.lit(0.0).alias("share"), "rest").distinct()]
-    return first, reduce(DataFrame.unionAll, held).groupBy("size", "key").agg(F.sum("share").alias("share"), F.min("rest").alias("rest"))
-
-
-def _summed(batches: Iterator[pa.RecordBatch], codes_of, name: str) -> Iterator[pa.RecordBatch]:
-    """Counts of the codes of all texts, added up over many slices before they leave the task."""
-    held, size = [], 0
-
-    def out():
-        codes, at = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
-        n = np.bincount(at, np.concatenate([n for _, n in held]), minlength=len(codes)).astype(np.int64)
-        return codes, n
-
-    for batch in batches:
-        for texts in slices(batch.column("text"), _SLICE):
-            held.append(np.unique(codes_of(texts), return_counts=True))
-            size += len(held[-1][0])
-            if size > _HELD:
-                held = [out()]
-                size = len(held[0][0])
-                if size > _HELD // 2:
-                    yield pa.RecordBatch.from_arrays([pa.array(held[0][0]), pa.array(held[0][1])], [name, "n"])
-                    held, size = [], 0
-    if held:
-        codes, n = out()
-        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], [name, "n"])
-
-
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` (hash of its bytes, A-Z in lower case) and ``n`` over all ``texts``."""
-    def codes(part: Texts) -> np.ndarray:
-        starts, ends, _ = part.words()
-        return signed(word_hashes(lower_ascii(part.data), starts, ends))
-
-    return texts.select("text").mapInArrow(lambda b: _summed(b, codes, "word"), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def train(texts: DataFrame, counts: DataFrame) -> SuffixModel:
-    """Fit a model to all ``texts``; ``counts`` are their :func:`word_counts`.
-
-    A context of up to five bytes predicts by itself if it was seen twice or more
-    and saves three nats over the next shorter one.  Both hold whatever the size of
-    the input, so the model grows with it; it stays a table and is never collected.
+@dataclass(frozen=True)
+class Smoothing:
+    """How many occurrences the chances after the next shorter stretch weigh, for stretches of one and two words."""
+
+    one_word: float = 300.0
+    two_words: float = 10.0
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers without the high bytes that none of them needs, bytes of equal rank together."""
+    used = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    return np.ascontiguousarray(numbers.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :used].T.tobytes()
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    out = np.zeros((size, 8), np.uint8)
+    if size:
+        out[:, :len(data) // size] = np.frombuffer(data, np.uint8).reshape(-1, size).T
+    return out.view("<u8").ravel()
+
+
+def _folded(numbers: np.ndarray) -> np.ndarray:
+    """Signed whole numbers as unsigned ones that stay small."""
+    return ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)
+
+
+def _unfolded(numbers: np.ndarray) -> np.ndarray:
+    return (numbers >> np.uint64(1)).view(np.int64) ^ -(numbers & np.uint64(1)).view(np.int64)
+
+
+class Chunk:
+    """Tokens of a chunk's texts: the words of each text, then its end, with the keys of the stretches that end there.
+
+    ``word``, ``pair`` and ``triple`` give each token's place in ``keys``, which is
+    sorted.  The end of one text stands before the first word of another; only that
+    first word has no triple, and its ``triple`` is its ``pair``.
     """
-    words = counts.agg(F.count(F.lit(1)), F.sum("n"), F.sum(F.when(F.col("n") > 1, F.col("n")))).first()
-    kinds, tokens, repeated = (v or 0 for v in words)
-
-    def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(256, np.int64)
-        for batch in batches:
-            for part in slices(batch.column("text"), _SLICE):
-                n += np.bincount(lower_ascii(part.data), minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(n)], ["byte", "n"])
-
-    texts = texts.select("text")
-    seen = {r["byte"]: r["n"] for r in texts.mapInArrow(histogram, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect()}
-    alphabet = Alphabet.of(np.array([seen.get(b, 0) for b in range(256)]))
-
-    grams = texts.mapInArrow(lambda b: _summed(b, lambda part: Stream(part, alphabet).grams(), "gram"), "gram long, n long")
-    grams = stored(grams.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
-    symbols = np.zeros(_SYMBOLS)
-    for r in grams.groupBy(F.col("gram").bitwiseAND(F.lit(_SYMBOLS - 1)).alias("symbol")).agg(F.sum("n").alias("n")).collect():
-        symbols[r["symbol"]] = r["n"]
-    first, stretches = _tree(grams, symbols)
-    held = stretches.unionAll(counts.select(F.lit(0), "word", F.col("n").cast("double"), F.lit(1.0)))
-    ends = texts.count()
-    whole = min(0.95, max(0.05, repeated / max(tokens, 1)))
-    return SuffixModel(alphabet, first, stored(held, "model"), ends, tokens + ends, kinds + (ends > 0), whole)
-
-
-def _asked(words: list[np.ndarray], grams: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
-    """Sizes and keys of all that a model may hold about these words and grams."""
-    grams = np.unique(np.concatenate(grams))
-    yield 0, np.unique(np.concatenate(words))
-    yield _DEPTH + 1, grams
-    for n in range(_DEPTH, 0, -1):
-        yield n, np.unique(np.concatenate([_last(grams, n), _last(grams >> _BITS, n)]))
-
-
-def score_texts(docs: DataFrame, model: SuffixModel) -> DataFrame:
-    """Add log10 probabilities of ``text`` to ``docs``: ``score`` by the model, ``base_score`` by word counts alone.
-
-    Also adds ``n_tokens`` (words and one end), ``n_known`` (those seen in
-    training) and ``train_tokens``; all replace columns of these names.  A null is
-    an empty text, which is one end.  Texts are dealt into chunks; what the model
-    holds of a chunk's words and stretches is joined to it, each asked for once.
+
+    def __init__(self, text: pa.Array, learned: np.ndarray):
+        hashes, sizes = [], []
+        for texts in slices(text, _SLICE):
+            starts, ends, firsts = texts.words()
+            words, n = word_hashes(lower_ascii(texts.data), starts, ends), np.diff(firsts)
+            token = np.full(len(words) + len(n), _END, np.uint64)
+            token[np.arange(len(words)) + np.repeat(np.arange(len(n)), n)] = words
+            hashes.append(token)
+            sizes.append(n + 1)
+        token, self.sizes = np.concatenate(hashes), np.concatenate(sizes)
+        self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.learned = learned[self.text]
+        self.first = np.zeros(len(token), bool)
+        self.first[np.cumsum(self.sizes) - self.sizes] = True
+        before = np.roll(token, 1)
+        before[self.first] = _END
+        pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + token + np.uint64(1))
+        triple = np.where(self.first, pair, mix(np.roll(pair, 1) * np.uint64(0xD6E8FEB86659FD93) + token + np.uint64(2)))
+        # The lowest bit tells words from longer stretches.
+        short = np.uint64(64 - _KEY_BITS)
+        every = [mix(token + np.uint64(3)) >> short & ~np.uint64(1), pair >> short | np.uint64(1), triple >> short | np.uint64(1)]
+        self.keys, places = np.unique(np.concatenate(every), return_inverse=True)
+        self.word, self.pair, self.triple = places.astype(np.int32).reshape(3, -1)
+        end = mix(np.array([3], np.uint64)) >> short & ~np.uint64(1)
+        self.after_one = np.roll(self.word, 1)
+        self.after_one[self.first] = np.searchsorted(self.keys, end)[0]
+        self.after_two = np.roll(self.pair, 1)
+
+    def counts(self) -> np.ndarray:
+        """How often each key occurs in the texts to learn from."""
+        longer = self.learned & ~self.first
+        return sum(np.bincount(of, minlength=len(self.keys)) for of in (self.word[self.learned], self.pair[self.learned], self.triple[longer]))
+
+    def chances(self, n: np.ndarray, kinds: int, tokens: int, how: Smoothing, own: int = 0) -> tuple[np.ndarray, Chances, Chances]:
+        """Each token's chance by itself, and what refines a chance by the word and by the two words before.
+
+        ``n`` are the counts of all keys, and ``own`` is 1 to leave each token itself out of them.
+        """
+        def refined(stretch: np.ndarray, context: np.ndarray, weight: float) -> Chances:
+            seen, times = np.maximum(n[stretch] - own, 0), np.maximum(n[context] - own, 0)
+            return lambda shorter: (seen + weight * shorter) / (times + weight)
+
+        alone = (np.maximum(n[self.word] - own, 0) + 0.1) / (tokens + 0.1 * (kinds + 1))
+        return alone, refined(self.pair, self.after_one, how.one_word), refined(self.triple, self.after_two, how.two_words)
+
+    def gains(self, n: np.ndarray, kinds: int, tokens: int, how: Smoothing) -> tuple[np.ndarray, np.ndarray]:
+        """The keys that may serve as contexts, and what each one saves over the next shorter one in the texts to learn from."""
+        alone, after_one, after_two = self.chances(n, kinds, tokens, how, 1)
+        one = after_one(alone)
+        two = after_two(one)
+        longer = self.learned & ~self.first
+        saved = np.zeros(len(self.keys))
+        for of, context, better, worse in ((self.learned, self.after_one, one, alone), (longer, self.after_two, two, one)):
+            steps = np.rint(_STEPS * np.log(better[of] / worse[of]))
+            saved += np.bincount(context[of], steps, len(self.keys))
+        used = np.zeros(len(self.keys), bool)
+        used[self.after_one] = used[self.after_two[~self.first]] = True
+        used = np.flatnonzero(used & (n > 1))
+        return used, saved[used].astype(np.int64)
+
+    def scores(self, n: np.ndarray, kept: np.ndarray, kinds: int, tokens: int, how: Smoothing) -> dict[str, np.ndarray]:
+        """Sums over each text; ``kept`` tells which keys are contexts of the tree."""
+        alone, after_one, after_two = self.chances(n, kinds, tokens, how)
+        chance = np.where(kept[self.after_one], after_one(alone), alone)
+        chance = np.where(kept[self.after_two] & ~self.first, after_two(chance), chance)
+        return {"n_tokens": self.sizes, "n_known": np.bincount(self.text, n[self.word] > 0).astype(np.int64),
+                "train_tokens": np.full(len(self.sizes), tokens),
+                "base_score": np.bincount(self.text, np.log10(alone)), "score": np.bincount(self.text, np.log10(chance))}
+
+
+def _width(parts: int) -> int:
+    """How many hashes fall into one of ``parts`` ranges: an even number, so that a key's lowest bit can be told from its distance."""
+    return -(-(1 << _KEY_BITS) // (2 * parts)) * 2
+
+
+def _cuts(keys: np.ndarray, parts: int) -> np.ndarray:
+    return np.searchsorted(keys, np.arange(parts + 1, dtype=np.uint64) * np.uint64(_width(parts)))
+
+
+def _blocks(chunk: pa.Scalar, parts: int, keys: np.ndarray, numbers: np.ndarray) -> pa.Table:
+    """A chunk's sorted keys and their numbers, one row for each range of keys."""
+    cuts, width = _cuts(keys, parts), _width(parts)
+    between = list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
+    return pa.table({
+        "chunk": pa.array([chunk.as_py()] * parts, pa.int64()), "part": pa.array(np.arange(parts)), "size": pa.array(np.diff(cuts)),
+        "keys": pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(i * width))) for i, (a, b) in enumerate(between)], pa.binary()),
+        "numbers": pa.array([_packed(_folded(numbers[a:b])) for a, b in between], pa.binary())})
+
+
+def _totals(blocks: DataFrame, step: int) -> DataFrame:
+    """For each block the sums of its keys' numbers over all blocks, and how many words its range holds and their sum."""
+    def add(part: pa.Table) -> pa.Table:
+        sizes = part["size"].to_pylist()
+        keys = np.concatenate([np.cumsum(_unpacked(k.as_py(), n), dtype=np.uint64) for k, n in zip(part["keys"], sizes)])
+        numbers = np.concatenate([_unfolded(_unpacked(k.as_py(), n)) for k, n in zip(part["numbers"], sizes)])
+        different, place = np.unique(keys, return_inverse=True)
+        sums = np.bincount(place, numbers, len(different)).astype(np.int64)
+        words = sums[(different & np.uint64(1) == 0) & (sums > 0)]
+        back, cuts, n = _folded(sums)[place], np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), len(sizes)
+        return pa.table({
+            "chunk": part["chunk"], "step": pa.array(np.full(n, step, np.int32)), "part": part["part"], "size": part["size"],
+            "numbers": pa.array([_packed(back[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
+            "kinds": pa.array(np.full(n, len(words))), "tokens": pa.array(np.full(n, words.sum()))})
+
+    return blocks.groupBy("part").applyInArrow(add, _TOTALS)
+
+
+def _received(totals: pa.Table, step: int) -> tuple[np.ndarray, int, int]:
+    """The totals of one step in the order of the chunk's keys, and the numbers of different and of all words."""
+    own = totals.filter(pc.equal(totals["step"], step)).sort_by("part")
+    numbers = [_unfolded(_unpacked(k.as_py(), n)) for k, n in zip(own["numbers"], own["size"].to_pylist())]
+    return np.concatenate(numbers), pc.sum(own["kinds"]).as_py(), pc.sum(own["tokens"]).as_py()
+
+
+def score_texts(docs: DataFrame, learned: Column, how: Smoothing = Smoothing(), chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Add log10 probabilities of ``text`` to ``docs``: ``score`` by the tree, ``base_score`` by word counts alone.
+
+    Both learn from the rows where ``learned`` is true, and score every row.  Also
+    adds ``n_tokens`` (words and one end), ``n_known`` (those seen in training) and
+    ``train_tokens``; all replace columns of these names.  A null is an empty text,
+    which is one end.  Repeated rows count each time.  With nothing to learn from,
+    every token is the one unseen word, and scores are 0.
+
+    Chunks follow from what a row holds, so rows must not be equal in every column in masses.  Scores do not depend on chunks.
     """
-    added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    kept = [c for c in docs.columns if c.lower() not in added]
+    kept = [c for c in docs.columns if c.lower() not in _ADDED]
     text = next(c for c in kept if c.lower() == "text")
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"))
-    row_type = packed.schema["row"].dataType.simpleString()
-    alphabet, first, end_count, total, whole = model.alphabet, model.first, model.end_count, model.total, model.whole_words
-    key_type = pa.list_(pa.int64())
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, size, words, grams = TaskContext.get().partitionId() << 32, 0, [], []
-        names, kind = ["chunk", "row", "size", "keys"], None
-
-        def asked() -> Iterator[pa.RecordBatch]:
-            for n, keys in _asked(words, grams):
-                yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.nulls(1, kind), pa.array([n], pa.int32()),
-                                                  pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), pa.array(keys))], names)
-
-        for batch in batches:
-            rows = batch.column("row")
-            kind = rows.type
-            for texts in slices(pc.struct_field(rows, text), _SLICE):
-                stream, n = Stream(texts, alphabet), texts.last - texts.first
-                words.append(np.unique(signed(stream.hashes)))
-                grams.append(np.unique(stream.grams()))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(n, chunk)), rows.slice(texts.first, n), pa.nulls(n, pa.int32()), pa.nulls(n, key_type)], names)
-                size += len(texts.data)
-                if size >= _CHUNK:
-                    yield from asked()
-                    chunk, size, words, grams = chunk + 1, 0, [], []
-        if words:
-            yield from asked()
-
-    def score(own: pa.Table, held: pa.Table) -> pa.Table:
-        found, parts = Found.of(held, first), []
-        rows = own["row"].combine_chunks()
-        for texts in slices(pc.struct_field(rows, text), _SLICE):
-            stream, size = Stream(texts, alphabet), texts.last - texts.first
-            sums = np.concatenate([[0.0], np.cumsum(found.spelled(stream) + stream.extra)])
-            spelled = np.exp(np.concatenate([sums[stream.spaces + 1] - sums[stream.begins], sums[stream.ends + 1] - sums[stream.ends]]))
-            n = np.concatenate([found.count_of(stream.hashes), np.full(size, end_count)])
-            chance = whole * n / max(total, 1) + (1 - whole) * spelled
-            suggested, right = stream.recalled()
-            chance = np.where(suggested, (1 - _RECALLED) * chance + _RECALLED * right, chance)
-            of = np.concatenate([stream.text, np.arange(size)])
-            parts.append([np.diff(stream.firsts) + 1, np.bincount(of, n > 0, size).astype(np.int64), np.bincount(of, np.log10(n + 0.1), size),
-                          np.bincount(of, np.log10(np.maximum(chance, 1e-300)), size)])
-        return pa.table([rows, *[pa.array(np.concatenate(c)) for c in zip(*parts)]], ["row", "n_tokens", "n_known", "logs", "score"])
-
-    dealt = stored(packed.mapInArrow(deal, f"chunk long, row {row_type}, size int, keys array<long>"), "chunks")
-    asked = dealt.where("size is not null").select("chunk", "size", F.explode("keys").alias("key"))
-    held = (asked.join(model.held, ["size", "key"], "left").where((F.col("size") == _DEPTH + 1) | F.col("share").isNotNull())
-            .select(F.col("chunk").alias("asker"), "size", "key", F.coalesce("share", F.lit(0.0)).alias("share"), F.coalesce("rest", F.lit(1.0)).alias("rest")))
-    scored = (dealt.where("size is null").select("chunk", "row").groupBy("chunk").cogroup(held.groupBy("asker"))
-              .applyInArrow(score, f"row {row_type}, n_tokens long, n_known long, logs double, score double"))
-    base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(total + 0.1 * (model.kinds + 1)))
-    return scored.select(*[F.col("row")[c].alias(c) for c in kept], "n_tokens", "n_known",
-                         F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+    size = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`")) + F.lit(16))).first()[0] or 0
+    chunks = int(size // chunk_bytes) + 1
+    row = F.struct(*[F.col(f"`{c}`") for c in kept])
+    dealt = docs.select(F.pmod(F.xxhash64(row), F.lit(chunks)).alias("chunk"), row.alias("row"), F.coalesce(learned, F.lit(False)).alias("learned"))
+    schema = StructType([dealt.schema["row"]]).add("n_tokens", "long").add("n_known", "long").add("train_tokens", "long")
+
+    def chunk_of(own: pa.Table) -> Chunk:
+        return Chunk(pc.struct_field(own["row"].combine_chunks(), text), own["learned"].to_numpy())
+
+    def count(own: pa.Table) -> pa.Table:
+        chunk = chunk_of(own)
+        return _blocks(own["chunk"][0], chunks, chunk.keys, chunk.counts())
+
+    def judge(own: pa.Table, totals: pa.Table) -> pa.Table:
+        chunk = chunk_of(own)
+        used, saved = chunk.gains(*_received(totals, 0), how)
+        return _blocks(own["chunk"][0], chunks, chunk.keys[used], saved)
+
+    def score(own: pa.Table, totals: pa.Table) -> pa.Table:
+        chunk = chunk_of(own)
+        n, kinds, tokens = _received(totals, 0)
+        used, _ = chunk.gains(n, kinds, tokens, how)
+        kept = np.zeros(len(n), bool)
+        kept[used] = _received(totals, 1)[0] > 0
+        return pa.table({"row": own["row"], **{k: pa.array(v) for k, v in chunk.scores(n, kept, kinds, tokens, how).items()}})
+
+    texts = dealt.groupBy("chunk")
+    counts = _totals(texts.applyInArrow(count, _BLOCKS), 0)
+    gains = _totals(texts.cogroup(counts.groupBy("chunk")).applyInArrow(judge, _BLOCKS), 1)
+    scored = texts.cogroup(counts.unionAll(gains).groupBy("chunk")).applyInArrow(
+        score, schema.add("base_score", "double").add("score", "double"))
+    return scored.select(*[F.col("row")[c].alias(c) for c in kept], *_ADDED)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability by a model of nine folds in ten, with the tenth marked."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
     docs = read_table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    learned = docs.where("not held_out")
-    counts = stored(word_counts(learned), "words")
-    scored = score_texts(docs, train(learned, counts))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return score_texts(docs, ~F.col("held_out")).select("doc_id", "held_out", *_ADDED)

@@ -13,6 +13,7 @@ is added up by itself, and the totals go back to the chunks that asked.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,10 +28,9 @@ from tablecraft.llm._words import lower_ascii, mix, slices, word_hashes
 from tablecraft.tables import read_table
 
 #: Texts are dealt into chunks of about so many bytes; each byte takes about forty while a chunk is worked on.
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 12 << 20
 
 _SLICE = 2 << 20
-_KEY_BITS = 56
 _END = np.uint64(0)
 _ADDED = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 
@@ -52,15 +52,18 @@ class Smoothing:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers without the high bytes that none of them needs, bytes of equal rank together."""
+    """Whole numbers without the high bytes that none of them needs, bytes of equal rank together, in short codes."""
     used = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
-    return np.ascontiguousarray(numbers.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :used].T.tobytes()
+    codes = zlib.compressobj(1, strategy=zlib.Z_HUFFMAN_ONLY)
+    planes = np.ascontiguousarray(numbers.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :used].T
+    return codes.compress(planes.tobytes()) + codes.flush()
 
 
 def _unpacked(data: bytes, size: int) -> np.ndarray:
     out = np.zeros((size, 8), np.uint8)
     if size:
-        out[:, :len(data) // size] = np.frombuffer(data, np.uint8).reshape(-1, size).T
+        planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(-1, size)
+        out[:, :len(planes)] = planes.T
     return out.view("<u8").ravel()
 
 
@@ -78,10 +81,10 @@ class Chunk:
 
     ``word``, ``pair`` and ``triple`` give each token's place in ``keys``, which is
     sorted.  The end of one text stands before the first word of another; only that
-    first word has no triple, and its ``triple`` is its ``pair``.
+    first word has no triple, and its ``triple`` is its ``pair``.  Keys are hashes of ``bits`` bits.
     """
 
-    def __init__(self, text: pa.Array, learned: np.ndarray):
+    def __init__(self, text: pa.Array, learned: np.ndarray, bits: int):
         hashes, sizes = [], []
         for texts in slices(text, _SLICE):
             starts, ends, firsts = texts.words()
@@ -100,7 +103,7 @@ class Chunk:
         pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + token + np.uint64(1))
         triple = np.where(self.first, pair, mix(np.roll(pair, 1) * np.uint64(0xD6E8FEB86659FD93) + token + np.uint64(2)))
         # The lowest bit tells words from longer stretches.
-        short = np.uint64(64 - _KEY_BITS)
+        short = np.uint64(64 - bits)
         every = [mix(token + np.uint64(3)) >> short & ~np.uint64(1), pair >> short | np.uint64(1), triple >> short | np.uint64(1)]
         self.keys, places = np.unique(np.concatenate(every), return_inverse=True)
         self.word, self.pair, self.triple = places.astype(np.int32).reshape(3, -1)
@@ -126,8 +129,14 @@ class Chunk:
         alone = (np.maximum(n[self.word] - own, 0) + 0.1) / (tokens + 0.1 * (kinds + 1))
         return alone, refined(self.pair, self.after_one, how.one_word), refined(self.triple, self.after_two, how.two_words)
 
-    def gains(self, n: np.ndarray, kinds: int, tokens: int, how: Smoothing) -> tuple[np.ndarray, np.ndarray]:
-        """The keys that may serve as contexts, and what each one saves over the next shorter one in the texts to learn from."""
+    def contexts(self, n: np.ndarray) -> np.ndarray:
+        """Places of the keys that stand before a token and were seen more than once."""
+        used = np.zeros(len(self.keys), bool)
+        used[self.after_one] = used[self.after_two[~self.first]] = True
+        return np.flatnonzero(used & (n > 1))
+
+    def gains(self, n: np.ndarray, kinds: int, tokens: int, how: Smoothing) -> np.ndarray:
+        """What each key saves as a context over the next shorter one in the texts to learn from."""
         alone, after_one, after_two = self.chances(n, kinds, tokens, how, 1)
         one = after_one(alone)
         two = after_two(one)
@@ -136,10 +145,7 @@ class Chunk:
         for of, context, better, worse in ((self.learned, self.after_one, one, alone), (longer, self.after_two, two, one)):
             steps = np.rint(_STEPS * np.log(better[of] / worse[of]))
             saved += np.bincount(context[of], steps, len(self.keys))
-        used = np.zeros(len(self.keys), bool)
-        used[self.after_one] = used[self.after_two[~self.first]] = True
-        used = np.flatnonzero(used & (n > 1))
-        return used, saved[used].astype(np.int64)
+        return saved.astype(np.int64)
 
     def scores(self, n: np.ndarray, kept: np.ndarray, kinds: int, tokens: int, how: Smoothing) -> dict[str, np.ndarray]:
         """Sums over each text; ``kept`` tells which keys are contexts of the tree."""
@@ -151,18 +157,15 @@ class Chunk:
                 "base_score": np.bincount(self.text, np.log10(alone)), "score": np.bincount(self.text, np.log10(chance))}
 
 
-def _width(parts: int) -> int:
+def _width(parts: int, bits: int) -> int:
     """How many hashes fall into one of ``parts`` ranges: an even number, so that a key's lowest bit can be told from its distance."""
-    return -(-(1 << _KEY_BITS) // (2 * parts)) * 2
-
+    return -(-(1 << bits) // (2 * parts)) * 2
 
-def _cuts(keys: np.ndarray, parts: int) -> np.ndarray:
-    return np.searchsorted(keys, np.arange(parts + 1, dtype=np.uint64) * np.uint64(_width(parts)))
 
-
-def _blocks(chunk: pa.Scalar, parts: int, keys: np.ndarray, numbers: np.ndarray) -> pa.Table:
+def _blocks(chunk: pa.Scalar, parts: int, bits: int, keys: np.ndarray, numbers: np.ndarray) -> pa.Table:
     """A chunk's sorted keys and their numbers, one row for each range of keys."""
-    cuts, width = _cuts(keys, parts), _width(parts)
+    width = _width(parts, bits)
+    cuts = np.searchsorted(keys, np.arange(parts + 1, dtype=np.uint64) * np.uint64(width))
     between = list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
     return pa.table({
         "chunk": pa.array([chunk.as_py()] * parts, pa.int64()), "part": pa.array(np.arange(parts)), "size": pa.array(np.diff(cuts)),
@@ -210,28 +213,30 @@ def score_texts(docs: DataFrame, learned: Column, how: Smoothing = Smoothing(),
     text = next(c for c in kept if c.lower() == "text")
     size = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`")) + F.lit(16))).first()[0] or 0
     chunks = int(size // chunk_bytes) + 1
+    # Hashes grow with the input, so that an unseen stretch hardly ever takes another one's count.
+    bits = min(62, max(40, int(size).bit_length() + 18))
     row = F.struct(*[F.col(f"`{c}`") for c in kept])
     dealt = docs.select(F.pmod(F.xxhash64(row), F.lit(chunks)).alias("chunk"), row.alias("row"), F.coalesce(learned, F.lit(False)).alias("learned"))
     schema = StructType([dealt.schema["row"]]).add("n_tokens", "long").add("n_known", "long").add("train_tokens", "long")
 
     def chunk_of(own: pa.Table) -> Chunk:
-        return Chunk(pc.struct_field(own["row"].combine_chunks(), text), own["learned"].to_numpy())
+        return Chunk(pc.struct_field(own["row"].combine_chunks(), text), own["learned"].to_numpy(), bits)
 
     def count(own: pa.Table) -> pa.Table:
         chunk = chunk_of(own)
-        return _blocks(own["chunk"][0], chunks, chunk.keys, chunk.counts())
+        return _blocks(own["chunk"][0], chunks, bits, chunk.keys, chunk.counts())
 
     def judge(own: pa.Table, totals: pa.Table) -> pa.Table:
         chunk = chunk_of(own)
-        used, saved = chunk.gains(*_received(totals, 0), how)
-        return _blocks(own["chunk"][0], chunks, chunk.keys[used], saved)
+        n, kinds, tokens = _received(totals, 0)
+        used = chunk.contexts(n)
+        return _blocks(own["chunk"][0], chunks, bits, chunk.keys[used], chunk.gains(n, kinds, tokens, how)[used])
 
     def score(own: pa.Table, totals: pa.Table) -> pa.Table:
         chunk = chunk_of(own)
         n, kinds, tokens = _received(totals, 0)
-        used, _ = chunk.gains(n, kinds, tokens, how)
         kept = np.zeros(len(n), bool)
-        kept[used] = _received(totals, 1)[0] > 0
+        kept[chunk.contexts(n)] = _received(totals, 1)[0] > 0
         return pa.table({"row": own["row"], **{k: pa.array(v) for k, v in chunk.scores(n, kept, kinds, tokens, how).items()}})
 
     texts = dealt.groupBy("chunk")

@@ -81,11 +81,14 @@ def _grams(hashed: SequenceHash, q: int) -> np.ndarray:
 
 
 class Lookup:
-    """Stretches of one length by hash, each with a number."""
+    """Stretches of one length by hash, each with its numbers; a number that has a stretch many times has it once here."""
 
     def __init__(self, grams: np.ndarray, numbers: np.ndarray):
-        order = np.argsort(grams, kind="stable")
-        self.grams, self.numbers = grams[order], numbers[order]
+        order = np.lexsort((numbers, grams))
+        grams, numbers = grams[order], numbers[order]
+        new = np.ones(len(grams), bool)
+        new[1:] = (grams[1:] != grams[:-1]) | (numbers[1:] != numbers[:-1])
+        self.grams, self.numbers = grams[new], numbers[new]
         self.seen = np.zeros(1 << _FILTER_BITS, bool)
         self.seen[self.grams >> np.uint64(64 - _FILTER_BITS)] = True
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from tablecraft.llm import decontamination as decon
 
 LETTERS = "abcdefghij klmno prst "
@@ -95,3 +97,10 @@ def test_blocks_of_the_benchmark_give_the_same(spark, sf001):
     found = {(r.doc_id, r.item_id) for r in decon.documents_with_benchmark_passages(spark, sf001).collect()}
     assert {(d, i) for d, t in texts.items() for i, x in items.items() if x in t} <= found
     assert len(found) < 0.1 * len(texts)
+
+
+def test_a_stretch_that_an_item_repeats_is_held_once():
+    grams = np.array([7, 7, 7, 9, 7], np.uint64)
+    lookup = decon.Lookup(grams, np.array([0, 0, 1, 1, 0]))
+    at, item = lookup(np.array([7, 8, 9], np.uint64))
+    assert list(zip(at.tolist(), item.tolist())) == [(0, 0), (0, 1), (2, 1)]

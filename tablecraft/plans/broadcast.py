@@ -336,6 +336,19 @@ SELECT LogIdentifierID, ProgramClassCD, duration_seconds,
 FROM per
 """
 
+def reload_days(delivery: DataFrame, target: str) -> DataFrame:
+    """Load a delivery of logs into the table kept by day in folder ``target``; returns the table.
+
+    Every ``LogDate`` that the delivery holds replaces that day in the table, and all
+    other days stay, so a delivery may be corrected or loaded again.  An empty delivery
+    changes nothing, and makes an empty table if there is none.  Rows are spread by day
+    before writing, and a very large day over several files.
+    """
+    (delivery.hint("rebalance", "LogDate").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("LogDate").parquet(target))
+    return delivery.sparkSession.read.schema(delivery.schema).parquet(target).select(delivery.columns)
+
+
 IN_TIME_RANGES_SQL = """
 WITH t AS (
   SELECT BroadcastLogID, StartTime,

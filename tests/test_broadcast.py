@@ -122,3 +122,20 @@ def test_commercial_share_from_delivered_pipe_files(spark, workdir):
     assert logs.where(F.col("BroadcastLogID") == 1).first().ProgramTitle == "Ad | spot"
     got = [tuple(r) for r in bc.commercial_share(logs, services, classes).collect()]
     assert got == [("CHAN", 30, 120, 0.25)]
+
+
+def test_a_delivery_replaces_only_its_days(spark, workdir):
+    def logs(rows):
+        return spark.createDataFrame(rows, "id long, LogDate string, title string").withColumn("LogDate", F.to_date("LogDate"))
+
+    def held(table):
+        return sorted((r.id, str(r.LogDate), r.title) for r in table.collect())
+
+    target = f"{workdir}/days"
+    first = logs([(1, "2019-01-01", "a"), (2, "2019-01-02", None), (2, "2019-01-02", None), (3, "2019-01-03", "")])
+    table = bc.reload_days(first, target)
+    assert table.columns == first.columns and table.dtypes == first.dtypes and held(table) == held(first)
+    second = logs([(4, "2019-01-03", "new"), (5, "2019-01-04", "x")])
+    for _ in range(2):
+        assert held(bc.reload_days(second, target)) == held(first.where("id < 3").unionAll(second))
+    assert held(bc.reload_days(second.limit(0), target)) == held(first.where("id < 3").unionAll(second))

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from tablecraft.llm._words import lower_ascii, mix, slices, word_hashes
 from tablecraft.tables import read_table
 
-#: Texts are dealt into chunks of about so many bytes; each byte takes about forty while a chunk is worked on.
+#: Texts are dealt into chunks of about so many bytes; a task holds one chunk at a time.
 CHUNK_BYTES = 12 << 20
 
 _SLICE = 2 << 20

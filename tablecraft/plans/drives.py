@@ -10,7 +10,11 @@ reduced on the map side rather than landing whole in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType,
@@ -22,7 +26,7 @@ from tablecraft.operators.metrics import event_rate
 from tablecraft.operators.ranking import best_per_key
 from tablecraft.operators.shape import cast_matching
 from tablecraft.sources.files import read_delimited
-from tablecraft.tables import read_table
+from tablecraft.tables import kept, read_table
 
 GIB = float(1024 ** 3)
 
@@ -202,6 +206,48 @@ def silences(reported: DataFrame, days: int = 7) -> DataFrame:
     return silent.select("serial_number", F.col("date").alias("last_date"), F.date_add("date", days + 1).alias("alarm_date"), "back_date")
 
 
+def weekly_states(days: DataFrame, until: date, counters: Sequence[str] = ERROR_COUNTERS) -> DataFrame:
+    """How each running drive stood at ``until`` and whole weeks before it, judged by the seven days before each such ``moment``.
+
+    ``<counter>_level`` is the logarithm of the week's highest value and
+    ``<counter>_growth`` that of its rise within the week; a counter that wasn't
+    reported counts as zero.  Weeks whose last report is a failure are left out.
+    """
+    end = F.lit(until)
+    week = F.floor((F.datediff(end, "date") - 1) / 7).cast("int")
+    measures = []
+    for c in counters:
+        value = F.greatest(as_column(c), F.lit(0.0))
+        measures += [F.coalesce(F.log1p(F.max(value)), F.lit(0.0)).alias(f"{c}_level"),
+                     F.coalesce(F.log1p(F.max(value) - F.min(value)), F.lit(0.0)).alias(f"{c}_growth")]
+    states = days.where(F.col("date") < end).groupBy("serial_number", F.date_sub(end, week * 7).alias("moment")).agg(
+        F.max(F.struct("date", "failure"))["failure"].alias("failure"), *measures)
+    return states.where("failure = 0").drop("failure")
+
+
+def failure_forecast(drive_days: DataFrame, as_of: date, days: int = 30, counters: Sequence[str] = ERROR_COUNTERS) -> DataFrame:
+    """``risk`` of each running drive to fail within ``days`` days from ``as_of`` on, learned from what was known before.
+
+    Running are the drives whose last report before ``as_of`` is no failure and at
+    most seven days old.  A logistic regression on :func:`weekly_states` learns from
+    all weeks whose following ``days`` days had passed by ``as_of``.  One imagined
+    drive that failed with every counter raised, and one that ran on without errors,
+    are always added: they rank a fleet that has seen no failure yet by its counters.
+    """
+    spark, before = drive_days.sparkSession, drive_days.where(F.col("date") < F.lit(as_of))
+    failures = before.where("failure = 1").groupBy("serial_number").agg(F.collect_set("date").alias("failed_on"))
+    failed = F.exists("failed_on", lambda d: (d >= F.col("moment")) & (d < F.date_add("moment", days)))
+    past = weekly_states(before, as_of - timedelta(days), counters).join(failures, "serial_number", "left")
+    names = [f"{c}_{kind}" for c in counters for kind in ("level", "growth")]
+    imagined = spark.range(2).select(F.col("id").cast("double").alias("label"), *[(F.col("id") * F.log1p(F.lit(100.0))).alias(n) for n in names])
+    examples = past.select(F.coalesce(failed, F.lit(False)).cast("double").alias("label"), *names).unionByName(imagined)
+    vectors = VectorAssembler(inputCols=names, outputCol="features")
+    model = LogisticRegression(regParam=1e-3).fit(vectors.transform(kept(examples, "drive-weeks")))
+
+    now = weekly_states(before.where(F.col("date") >= F.lit(as_of - timedelta(7))), as_of, counters)
+    return model.transform(vectors.transform(now)).select("serial_number", vector_to_array("probability")[1].alias("risk"))
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
@@ -343,6 +389,11 @@ def drive_survival(spark: SparkSession, base: str) -> DataFrame:
     return survival_by_age(read_table(spark, base, "drive_days"))
 
 
+def drive_failure_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Risk of each drive running on 1 March 2019 to fail within 30 days."""
+    return failure_forecast(read_table(spark, base, "drive_days"), date(2019, 3, 1))
+
+
 DRIVE_COUNTERS_BEFORE_FAILURE_SQL = """
 WITH days AS (SELECT DISTINCT * FROM drive_days),
 f AS (SELECT DISTINCT serial_number, date AS failed_on, model FROM days WHERE failure = 1)

@@ -23,6 +23,10 @@ from tablecraft.tables import read_table
 
 _FILTER_BITS = 21
 _ALIGN_AT_ONCE = 4096
+_SHARED_AT_ONCE = 1 << 21
+
+#: Patterns of up to so many characters are recognised as repetitions.
+_LONGEST_PERIOD = 8
 _NO_CHARACTER = np.uint32(0xFFFFFFFF)
 
 #: Lower case of each character of the basic plane whose lower case is one character.
@@ -65,6 +69,29 @@ def _plain(codes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.where(gap[kept], np.uint32(32), codes[kept]), np.searchsorted(kept, begins), kept
 
 
+def _without_repetitions(codes: np.ndarray, begins: np.ndarray, window: int) -> np.ndarray:
+    """Places of the characters that stay when long repetitions of a short pattern are cut down.
+
+    Whole patterns are taken from the middle, and over ``window`` characters stay, so
+    every stretch of up to so many characters can still be found.
+    """
+    stays = np.ones(len(codes), bool)
+    for period in range(1, _LONGEST_PERIOD + 1):
+        if len(codes) <= window + period:
+            break
+        same = np.zeros(len(codes) + 1, bool)
+        same[period:-1] = codes[period:] == codes[:-period]
+        for k in range(period):  # a pattern does not go on in the next text
+            same[np.minimum(begins + k, len(codes))] = False
+        edges = np.flatnonzero(same[1:] != same[:-1]) + 1
+        first, end = edges[::2], edges[1::2]
+        spare = (end - first - 2 * window) // period * period
+        for at, n in zip((first + window)[spare > 0].tolist(), spare[spare > 0].tolist()):
+            if stays[at:at + n].all():  # else a shorter pattern has already cut it down
+                stays[at:at + n] = False
+    return np.flatnonzero(stays)
+
+
 def _characters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     codes = np.frombuffer(texts.data.tobytes().decode("utf-8", "surrogatepass").encode("utf-32-le", "surrogatepass"), np.uint32)
     heads = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])
@@ -121,6 +148,7 @@ class PassageIndex:
             self.exact[self.how.excerpt] = Lookup(_grams(hashed, self.how.excerpt)[at], self.items[own])
         q, n = self.how.q, np.where(short, 0, self.lengths - self.how.q + 1)
         self.budgets = (self.lengths * self.how.edits).astype(np.int64)
+        self.reach = int((self.lengths + self.budgets).max(initial=0)) + 1  # a copy is shorter than this
         passage = np.repeat(np.arange(len(n)), n)
         offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         grams = _grams(hashed, q)[self.begins[passage] + offset]
@@ -150,30 +178,40 @@ class PassageIndex:
             new[1:] = (np.diff(text[firsts]) != 0) | (np.diff(item[firsts]) != 0)
             yield from zip(*(c.tolist() for c in (text[firsts[new]], item[firsts[new]], at[firsts[new]], at[lasts[new]] + length)))
 
-    def shared(self, hashed: SequenceHash) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every q-gram that a text shares with a passage: its place, the passage and the place there."""
+    def shared(self, hashed: SequenceHash) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Every q-gram that a text shares with a passage: its place, the passage and the place there.
+
+        They come in pieces of about ``_SHARED_AT_ONCE``, in the order of the text.
+        Each piece takes up the last places of the one before, so that every copy of
+        a passage lies whole in one of them.
+        """
         grams = _grams(hashed, self.how.q)
         if not len(self.grams):
-            return (np.zeros(0, np.int64),) * 3
+            return
         at = np.flatnonzero(self.seen[grams >> np.uint64(64 - _FILTER_BITS)])
         which = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         hit = self.grams[which] == grams[at]
         at, which = at[hit], which[hit]
         n = self.firsts[which + 1] - self.firsts[which]
-        posting = np.arange(n.sum()) + np.repeat(self.firsts[which] - np.cumsum(n) + n, n)
-        return np.repeat(at, n), self.passage[posting].astype(np.int64), self.offset[posting].astype(np.int64)
+        so_far, begin = np.cumsum(n), 0
+        while begin < len(at):
+            full = int(np.searchsorted(so_far, so_far[begin] + _SHARED_AT_ONCE))
+            end = max(full, int(np.searchsorted(at, at[begin] + 2 * self.reach)))
+            own = slice(begin, end)
+            posting = np.arange(n[own].sum()) + np.repeat(self.firsts[which[own]] - np.cumsum(n[own]) + n[own], n[own])
+            yield np.repeat(at[own], n[own]), self.passage[posting].astype(np.int64), self.offset[posting].astype(np.int64)
+            begin = end if end >= len(at) else int(np.searchsorted(at, at[end] - self.reach))
 
     def bands(self, codes: np.ndarray, hashed: SequenceHash) -> tuple[np.ndarray, np.ndarray]:
         """Passages and the first diagonals of bands that hold enough shared q-grams for the edit budget."""
-        at, passage, offset = self.shared(hashed)
-        width = self.budgets[passage] + 1
         longest = int(self.lengths.max(initial=0))
-        band = (at - offset + longest) // width
-        keys = passage * (len(codes) + 2 * longest + 2) + band
-        keys, n = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
-        passage, band = np.divmod(keys, len(codes) + 2 * longest + 2)
-        enough = n >= self.lengths[passage] - self.how.q + 1 - self.budgets[passage] * self.how.q
-        passage, band = passage[enough], band[enough]
+        span, found = len(codes) + 2 * longest + 2, [np.zeros(0, np.int64)]
+        for at, passage, offset in self.shared(hashed):
+            keys = passage * span + (at - offset + longest) // (self.budgets[passage] + 1)
+            keys, n = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
+            passage = keys // span
+            found.append(keys[n >= self.lengths[passage] - self.how.q + 1 - self.budgets[passage] * self.how.q])
+        passage, band = np.divmod(np.unique(np.concatenate(found)), span)
         return passage, band * (self.budgets[passage] + 1) - longest
 
     def aligned(self, codes: np.ndarray, begins: np.ndarray, passage: np.ndarray, diagonal: np.ndarray):
@@ -208,6 +246,8 @@ class PassageIndex:
             if not len(texts.data):
                 continue
             codes, begins, kept = _plain(*_characters(texts))
+            stays = _without_repetitions(codes, begins, self.reach)
+            codes, begins, kept = codes[stays], np.searchsorted(stays, begins), kept[stays]
             hashed = _hashed(codes)
             passage, diagonal = self.bands(codes, hashed)
             found: dict[tuple[int, int], tuple[int, int, int]] = {}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tablecraft.llm import decontamination as decon
 
@@ -104,3 +105,27 @@ def test_a_stretch_that_an_item_repeats_is_held_once():
     lookup = decon.Lookup(grams, np.array([0, 0, 1, 1, 0]))
     at, item = lookup(np.array([7, 8, 9], np.uint64))
     assert list(zip(at.tolist(), item.tolist())) == [(0, 0), (0, 1), (2, 1)]
+
+
+def test_long_repetitions_are_searched_in_bounded_pieces(spark, monkeypatch):
+    rng = random.Random(9)
+    lines = [f"{made_up(rng, 30)} {'_' * 120} {made_up(rng, 30)}" for _ in range(20)]
+    texts = ["_" * 300_000, "=-" * 100_000 + lines[3], lines[4][:90] + "_" * 200_000 + lines[4][90:], made_up(rng, 50) + "=-" * 40]
+    benchmark = spark.createDataFrame([*enumerate(lines), (20, "=-" * 60)], "item_id long, text string")
+    (_, index), = decon.passage_indexes(benchmark)
+    found = {(row, item): (start, length) for row, item, start, length, _ in index.find(pa.array(texts))}
+    assert {item for row, item in found if row == 0} == set(range(20))  # each holds 120 of these characters
+    assert found[1, 3] == (200_000, len(lines[3])) and (1, 20) in found and (2, 4) in found and (3, 20) in found
+    monkeypatch.setattr(decon, "_SHARED_AT_ONCE", 50)
+    assert {(row, item): (start, length) for row, item, start, length, _ in index.find(pa.array(texts))} == found
+
+
+def test_cut_repetitions_keep_every_stretch():
+    text = "ab" + "xyz" * 50 + "c" * 90 + "ab" * 40
+    codes = np.array([ord(c) for c in text * 2], np.uint32)
+    begins = np.array([0, len(text), 2 * len(text)])
+    stays = decon._without_repetitions(codes, begins, 12)
+    assert len(stays) < len(codes) / 2
+    for first, last in zip(begins, begins[1:]):
+        short = "".join(chr(codes[i]) for i in stays[(stays >= first) & (stays < last)])
+        assert {text[i:i + 12] for i in range(len(text) - 11)} == {short[i:i + 12] for i in range(len(short) - 11)}

@@ -2,9 +2,9 @@
 
 Fingerprints become points: the number of ones in each pair of bits.  Two
 fingerprints differ in at least as many bits as their points lie apart (sum of
-differences).  Points up to k apart agree on all axes of at least 8 - k of eight
-groups, so a range join on the grid cells of so many groups finds every close pair,
-and the bits themselves decide.
+differences, the Manhattan distance).  Points up to k apart agree on all axes of at
+least 8 - k of eight groups, so they meet in a grid cell of so many groups.  There
+the distance of the points is checked first, and then the bits themselves.
 """
 
 from __future__ import annotations
@@ -72,25 +72,37 @@ def with_fingerprints(docs: DataFrame, shingle: int, name: str = "fingerprint")
 
 
 def _grid_cells(value: Column, most: int) -> Column:
-    """The point of a fingerprint (two bits hold each coordinate, 0 to 2), seen from each choice of ``8 - most`` groups."""
-    low, high = (v.bitwiseAND(F.lit(_ODD_BITS)) for v in (value, F.shiftrightunsigned(value, 1)))
-    point = low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))  # their sum, which as a signed value would overflow
+    """The point of a fingerprint, written as in :func:`_points`, seen from each choice of ``8 - most`` groups."""
+    above = F.shiftrightunsigned(value, 1)
+    any_set, both_set = (v.bitwiseAND(F.lit(_ODD_BITS)) for v in (value.bitwiseOR(above), value.bitwiseAND(above)))
+    point = any_set.bitwiseOR(F.shiftleft(both_set, 1))
     masks = [sum(0xFF << 8 * g for g in groups) for groups in combinations(range(_GROUPS), _GROUPS - most)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     return F.transform(F.array(*[F.lit(m).cast("long") for m in signed]), lambda mask: point.bitwiseAND(mask))
 
 
+def _points(prints: np.ndarray) -> np.ndarray:
+    """Ones in each pair of bits, as that many ones in the pair's place: points lie as far apart as these values differ in bits."""
+    odd, above = np.uint64(_ODD_BITS), prints >> np.uint64(1)
+    return (prints | above) & odd | (prints & above & odd) << np.uint64(1)
+
+
 def _links(prints: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     """Links that connect what is connected within a group, one fewer than members at most."""
     left = prints.view(np.uint64)  # of a signed value, numpy counts the bits of its magnitude
+    points = _points(left)
     while len(left) > 1:
-        root, reached, left = int(left[:1].view(np.int64)[0]), [left[0]], left[1:]
+        root, reached = int(left[:1].view(np.int64)[0]), [(left[0], points[0])]
+        left, points = left[1:], points[1:]
         while reached and len(left):
-            near = np.bitwise_count((left ^ reached.pop()).view(np.uint64)) <= most  # signed values would count their magnitude's bits
-            for other in left[near].view(np.int64).tolist():
-                yield root, other
-            reached.extend(left[near])
-            left = left[~near]
+            value, point = reached.pop()
+            near = np.flatnonzero(np.bitwise_count(points ^ point) <= most)
+            near = near[np.bitwise_count(left[near] ^ value) <= most]
+            if len(near):
+                for other in left[near].view(np.int64).tolist():
+                    yield root, other
+                reached.extend(zip(left[near], points[near]))
+                left, points = np.delete(left, near), np.delete(points, near)
 
 
 def close_pairs(prints: DataFrame, most: int, cell_rows: int = 20_000) -> DataFrame:
@@ -105,7 +117,7 @@ def close_pairs(prints: DataFrame, most: int, cell_rows: int = 20_000) -> DataFr
     if not 0 <= most <= MOST_BITS:
         raise ValueError(f"fingerprints can be joined at 0 to {MOST_BITS} differing bits")
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = prints.toDF("print").repartition(tasks, "print")  # a small table that grows many times over
+    spread = prints.toDF("print").repartition(tasks, F.xxhash64("print"))  # a small table that grows many times over
     points = spread.select("print", F.explode(_grid_cells(F.col("print"), most)).alias("cell"))
     sizes = points.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     part = F.pmod(F.xxhash64("print"), F.col("parts"))
@@ -159,12 +171,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, most: int = 4) -> D
 
 
 def first_of_each_group(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group, one row with its smallest ``doc_id`` stays."""
-    prints = stored(with_fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint"), "fingerprints")
-    marked = with_fingerprints(docs.select(F.struct("*").alias("row"), "text"), shingle).drop("text")
-    kept = (marked.join(fingerprint_groups(prints, most), "fingerprint")
-            .where(F.col("row.doc_id").eqNullSafe(F.col("component_id"))).dropDuplicates(["component"]))
-    return kept.select("row.*")
+    """The rows of ``docs`` without near duplicates: of each group, one row with its smallest ``doc_id`` stays.
+
+    Rows are told apart by id and text, so repeated ids and rows without one are handled like any others.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    prints = stored(with_fingerprints(docs.select(key.alias("key"), "text"), shingle).select("key", "fingerprint"), "fingerprints")
+    groups = fingerprint_groups(prints.select("key.doc_id", "fingerprint"), most)
+    first = (prints.join(groups, "fingerprint").where(F.col("key.doc_id").eqNullSafe(F.col("component_id")))
+             .groupBy("component").agg(F.min("key").alias("key")).select("key"))
+    return docs.select(key.alias("key"), F.struct("*").alias("row")).join(first, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

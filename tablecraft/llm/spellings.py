@@ -32,20 +32,19 @@ def letter_runs(docs: DataFrame) -> DataFrame:
     return docs.select(*others, F.explode(F.split(lower, "[^A-Za-zÀ-ÿ]+")).alias("word")).where("word != ''")
 
 
-# Each part has a key of the chunk, its position and the length of the word it belongs to, and what it leaves.  A word
-# of ``size`` has two chunks.  The stretches are those that equal a chunk of a word of ``s`` characters: ``size``, one
-# more or one less.  How far such a chunk has moved, by one position at most, follows from the two lengths.
+# Each part has a key of the chunk, its position and the length of the word it belongs to, and the place ``p`` and length
+# of what it takes out.  A word of ``size`` has two chunks.  The stretches are those that equal a chunk of a word of ``s``
+# characters: ``size``, one more or one less.  How far such a chunk has moved, by one position at most, follows from the two lengths.
 _CHUNKS = """
-  transform(array(struct(0 as at, size div 2 as long), struct(size div 2 as at, size - size div 2 as long)), c -> struct(
-    xxhash64(path, size, c.at, substr(rest, int(c.at + 1), int(c.long))) as key,
-    concat(substr(rest, 1, int(c.at)), substr(rest, int(c.at + c.long + 1))) as rest))
+  transform(array(struct(0 as p, size div 2 as long), struct(size div 2 as p, size - size div 2 as long)), c -> struct(
+    xxhash64(path, size, c.p, substr(rest, int(c.p + 1), int(c.long))) as key, int(c.p) as p, int(c.long) as long))
 """
 _GRAMS = """
   flatten(transform(filter(array(size - 1, size, size + 1), s -> s >= 2), s -> transform(
     filter(array(struct(0 as at, 0 as p, s div 2 as long), struct(s div 2 as at, s div 2 + size - s as p, s - s div 2 as long)), c -> c.p >= 0 and c.p + c.long <= size),
-    c -> struct(xxhash64(path, s, c.at, substr(rest, int(c.p + 1), int(c.long))) as key,
-                concat(substr(rest, 1, int(c.p)), substr(rest, int(c.p + c.long + 1))) as rest))))
+    c -> struct(xxhash64(path, s, c.at, substr(rest, int(c.p + 1), int(c.long))) as key, int(c.p) as p, int(c.long) as long))))
 """
+_LEFT_OVER = "concat(substr(rest, 1, part.p), substr(rest, part.p + part.long + 1)) as rest"
 
 
 def _spread(words: DataFrame, label: str) -> DataFrame:
@@ -56,7 +55,7 @@ def _spread(words: DataFrame, label: str) -> DataFrame:
 
 def _cut(words: DataFrame, parts: str) -> DataFrame:
     sized = words.withColumn("size", F.length("rest").cast("long"))
-    return sized.select("word", F.explode(F.expr(parts)).alias("part")).select("word", "part.key", "part.rest")
+    return sized.select("word", "rest", F.explode(F.expr(parts)).alias("part")).selectExpr("word", "part.key", _LEFT_OVER)
 
 
 def near_words(words: DataFrame, most_pairs: int = _MOST_PAIRS) -> DataFrame:

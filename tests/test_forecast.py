@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tablecraft.plans import drives
@@ -42,6 +43,14 @@ def test_ranks_by_counters_before_any_failure_and_ignores_later_rows(spark):
     assert forecast(rows + later) == risk
 
 
+def test_forecasts_in_a_session_that_observed_a_metric(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    rows = reports("sound", date(2019, 1, 1), AS_OF - timedelta(1))
+    assert len(drives.failure_forecast(spark.createDataFrame(rows, LAYOUT), AS_OF).collect()) == 1
+
+
 def test_failing_drives_rank_above_others(spark, data_root):
     base = f"{data_root}/sf0.1"
     fails = read_table(spark, base, "drive_days").where("failure = 1").where(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.llm._sketch import key_filter, may_hold
 from tablecraft.llm._stored import stored
-from tablecraft.llm._words import SequenceHash, Texts, lower_ascii, signed, slices, word_hashes
+from tablecraft.llm._words import SequenceHash, Texts, lower_ascii, mix, signed, slices, word_hashes
 from tablecraft.tables import read_table
 
 MOST_WORDS = 4
@@ -42,7 +42,8 @@ class _Words:
         coded = languages.slice(texts.first, texts.last - texts.first).dictionary_encode()
         self.names = coded.dictionary.to_pylist()
         self.language = coded.indices.to_numpy()[text]
-        tongue = np.array([_hash_of(name) for name in self.names], np.uint64)
+        # Mixed once more: otherwise "es" in German (de) and "de" in Spanish (es) would have one hash.
+        tongue = mix(np.array([_hash_of(name) for name in self.names], np.uint64))
         self.hashes = word_hashes(data, starts, ends) + tongue[self.language]
         sizes = ends - starts + 1
         self.at = np.concatenate([[0], np.cumsum(sizes)])

@@ -54,6 +54,13 @@ def test_equals_plain_counting(spark):
         assert got == _plain(docs, most, least) and got
 
 
+def test_words_that_are_names_of_languages(spark):
+    # Made-up texts in which each language holds the other one's name as a word.
+    docs = [("de", "es war " * 40), ("es", "de nada " * 30), ("de", "es")]
+    table = spark.createDataFrame(docs, "lang string, text string").coalesce(1)
+    assert sorted(tuple(r) for r in best_collocations(table, 10, 20).collect()) == _plain(docs, 10, 20)
+
+
 def test_no_rows_and_no_frequent_phrase(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
     assert collocations(spark.createDataFrame([("en", "one two three")], "lang string, text string")).count() == 0

@@ -121,7 +121,7 @@ def close_pairs(prints: DataFrame, most: int, cell_rows: int = 20_000) -> DataFr
     points = spread.select("print", F.explode(_grid_cells(F.col("print"), most)).alias("cell"))
     sizes = points.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     part = F.pmod(F.xxhash64("print"), F.col("parts"))
-    met = (points.join(sizes, "cell").withColumn("parts", F.ceil(F.col("n") / F.lit(cell_rows)))
+    met = (points.join(sizes.hint("merge"), "cell").withColumn("parts", F.ceil(F.col("n") / F.lit(cell_rows)))
            .select("cell", "print", part.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")))
     group = ["cell", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second")]
     groups = met.select(*group, "print").repartition("cell", "first", "second").sortWithinPartitions("cell", "first", "second", "print")
@@ -154,9 +154,9 @@ def fingerprint_groups(prints: DataFrame, most: int) -> DataFrame:
     """
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     stars = connected_components(close_pairs(first.select("fingerprint"), most)).withColumnRenamed("node", "fingerprint")
-    rooted = first.join(stars, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    rooted = first.join(stars.hint("merge"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(smallest, "component").select("fingerprint", "component", "component_id")
+    return rooted.join(smallest.hint("merge"), "component").select("fingerprint", "component", "component_id")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFrame:
@@ -167,7 +167,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, most: int = 4) -> D
     grouping and the result read it.
     """
     prints = stored(with_fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint"), "fingerprints")
-    return prints.join(fingerprint_groups(prints, most), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(fingerprint_groups(prints, most).hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def first_of_each_group(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFrame:
@@ -178,9 +178,9 @@ def first_of_each_group(docs: DataFrame, shingle: int = 4, most: int = 4) -> Dat
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     prints = stored(with_fingerprints(docs.select(key.alias("key"), "text"), shingle).select("key", "fingerprint"), "fingerprints")
     groups = fingerprint_groups(prints.select("key.doc_id", "fingerprint"), most)
-    first = (prints.join(groups, "fingerprint").where(F.col("key.doc_id").eqNullSafe(F.col("component_id")))
+    first = (prints.join(groups.hint("merge"), "fingerprint").where(F.col("key.doc_id").eqNullSafe(F.col("component_id")))
              .groupBy("component").agg(F.min("key").alias("key")).select("key"))
-    return docs.select(key.alias("key"), F.struct("*").alias("row")).join(first, "key").dropDuplicates(["key"]).select("row.*")
+    return docs.select(key.alias("key"), F.struct("*").alias("row")).join(first.hint("merge"), "key").dropDuplicates(["key"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,6 +36,7 @@ def nearby_groups(rows: DataFrame, km: float, hours: float, latitude: str = "lat
     Cells are then linked to those around them, first by one row each.  Only
     neighbours that are still apart after that have all their rows compared, so
     dense places cost little; a crowded cell is compared in parts by several tasks.
+    All tables here grow with ``rows``, so none is sent whole to every task.
     """
     span = 2 * math.sin(min(km / (2 * EARTH_RADIUS_KM), math.pi / 2))
     edge, width = span / math.sqrt(3) * (1 - 1e-9), round(hours * 3_600_000_000)
@@ -60,23 +61,23 @@ def nearby_groups(rows: DataFrame, km: float, hours: float, latitude: str = "lat
         "a", (F.col("cx") + F.expr("k div 75") - 2).alias("cx"), (F.col("cy") + F.expr("k div 15 % 5") - 2).alias("cy"),
         (F.col("cz") + F.expr("k div 3 % 5") - 2).alias("cz"), (F.col("ct") + F.expr("k % 3") - 1).alias("ct"))
     height = F.sqrt(reduce(Column.__add__, [((F.col(c) + 0.5) * edge) ** 2 for c in names[:3]]))
-    pairs = kept(around.where(F.abs(height - 1) <= edge).join(cells.select(*names, F.col("one").alias("b"), "n"), names)
+    pairs = kept(around.where(F.abs(height - 1) <= edge).join(cells.select(*names, F.col("one").alias("b"), "n").hint("merge"), names)
                  .select("a", "b", "n", linked("a", "b").alias("linked")), "cell-pairs")
     sure = connected_components(pairs.where("linked").select("a.id", "b.id"))
 
     def component(of: str) -> DataFrame:
-        return sure.select(F.col("node").alias(f"{of}_id"), F.col("component").alias(f"{of}_component"))
+        return sure.select(F.col("node").alias(f"{of}_id"), F.col("component").alias(f"{of}_component")).hint("merge")
 
     apart = (pairs.where("not linked").select(F.col("a.id").alias("a_id"), F.col("b.id").alias("b_id"), F.ceil(F.col("n") / _PART).alias("parts"))
              .join(component("a"), "a_id", "left").join(component("b"), "b_id", "left")
              .where(F.coalesce("a_component", "a_id") != F.coalesce("b_component", "b_id"))
              .select("a_id", "b_id", "parts", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")))
-    homes = placed.join(cells.select(*names, F.col("one.id").alias("cell"), "n"), names)
+    homes = placed.join(cells.select(*names, F.col("one.id").alias("cell"), "n").hint("merge"), names)
     point = F.struct(*axes, "t")
     left = homes.select(F.col("cell").alias("a_id"), point.alias("a")).distinct()
     right = homes.select(F.col("cell").alias("b_id"), point.alias("b"), F.pmod(F.xxhash64(*axes, "t"), F.ceil(F.col("n") / _PART)).alias("part")).distinct()
-    more = apart.join(left, "a_id").join(right, ["b_id", "part"]).where(linked("a", "b")).select("a_id", "b_id").distinct()
+    more = apart.join(left.hint("merge"), "a_id").join(right.hint("merge"), ["b_id", "part"]).where(linked("a", "b")).select("a_id", "b_id").distinct()
     groups = connected_components(sure.toDF("a_id", "b_id").unionByName(more)).toDF("cell", "component")
-    found = homes.select("id", "cell").join(groups, "cell", "left").select("id", F.coalesce("component", "cell").alias("group"))
+    found = homes.select("id", "cell").join(groups.hint("merge"), "cell", "left").select("id", F.coalesce("component", "cell").alias("group"))
     others = [F.col("row")[c].alias(c) for c in rows.columns if c.lower() != "group"]
-    return packed.select("id", "row").join(found, "id", "left").select(*others, F.coalesce("group", "id").alias("group"))
+    return packed.select("id", "row").join(found.hint("merge"), "id", "left").select(*others, F.coalesce("group", "id").alias("group"))

@@ -52,6 +52,12 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch):
         assert {frozenset(g) for g in found.values()} == _groups(points, km, hours)
 
 
+def test_no_table_is_sent_whole_to_all_tasks(spark):
+    rows = spark.range(9).selectExpr("id / 9 AS latitude", "id / 9 AS longitude", "timestamp_seconds(id) AS at")
+    plan = nearby.nearby_groups(rows, 5, 24)._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_rows_without_place_stand_alone(spark):
     start = dt.datetime(2019, 3, 1, tzinfo=dt.timezone.utc)
     rows = [(1.0, 1.0, start, "a"), (1.0, 1.0, start, "b"), (None, 1.0, start, "c"), (None, 1.0, start, "d"), (1.0, 1.0, None, "e")]

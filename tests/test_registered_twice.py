@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from tablecraft.operators.metrics import period_change
-from tablecraft.operators.similar import similar_sets
+from tablecraft.operators.similar import compared_sets, similar_sets
 from tablecraft.plans import premises
 
 
@@ -20,6 +20,23 @@ def test_similar_sets_equal_a_comparison_of_all_pairs(spark):
                              and len(set(sets[a]) & set(sets[b])) * whole >= len(set(sets[a]) | set(sets[b])) * part)
 
 
+def test_sets_of_all_sizes(spark):
+    dice = random.Random(5)
+    sets = {}
+    for k in range(0, 120, 3):
+        whole = dice.sample(range(60), dice.randint(1, 45))
+        sets |= {k: whole, k + 1: dice.sample(whole, -(-len(whole) * 3 // 5)), k + 2: dice.sample(whole, -(-len(whole) * 4 // 5))}
+    got = sorted(tuple(r) for r in similar_sets(spark.createDataFrame(list(sets.items()), "id long, members array<long>")).collect())
+    assert got == sorted((a, b) for a in sets for b in sets if a < b
+                         and len(set(sets[a]) & set(sets[b])) * 5 >= len(set(sets[a]) | set(sets[b])) * 3)
+
+
+def test_frequent_members_bring_few_sets_together(spark):
+    dice = random.Random(8)
+    sets = [(k, [f"{place}-{dice.randrange(12)}" for place in range(7)]) for k in range(3000)]
+    assert compared_sets(spark.createDataFrame(sets, "id long, members array<string>")).count() < 40 * len(sets)
+
+
 def test_registrations_of_the_same_premises(spark):
     # The premises below are made up for this test.
     rows = [("A", "2", "Blue Door Café", "1 Main St.", "Ash"), ("A", "10", "CAFÉ, BLUE DOOR", "1 main st", "ASH"), ("B", "1", "Blue Door Café Bar", "1 Main Street", "Ash"),

@@ -12,9 +12,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType,
@@ -26,7 +25,7 @@ from tablecraft.operators.metrics import event_rate
 from tablecraft.operators.ranking import best_per_key
 from tablecraft.operators.shape import cast_matching
 from tablecraft.sources.files import read_delimited
-from tablecraft.tables import fresh_folder, kept, read_table
+from tablecraft.tables import kept, read_table
 
 GIB = float(1024 ** 3)
 
@@ -242,13 +241,14 @@ def failure_forecast(drive_days: DataFrame, as_of: date, days: int = 30, counter
     imagined = spark.range(2).select(F.col("id").cast("double").alias("label"), *[(F.col("id") * F.log1p(F.lit(100.0))).alias(n) for n in names])
     examples = past.select(F.coalesce(failed, F.lit(False)).cast("double").alias("label"), *names).unionByName(imagined)
     vectors = VectorAssembler(inputCols=names, outputCol="features")
-    saved = fresh_folder(spark, "drive-model")
-    LogisticRegression(regParam=1e-3).fit(vectors.transform(kept(examples, "drive-weeks"))).save(saved)
-    # A fitted model holds on to its session, which can't be sent to tasks once it has observed a metric; a loaded one doesn't.
-    model = LogisticRegressionModel.load(saved)
+    model = LogisticRegression(regParam=1e-3).fit(vectors.transform(kept(examples, "drive-weeks")))
 
+    # Written out as a sum, the model goes to tasks without the session that a fitted one may hold on to.
+    margin = F.lit(float(model.intercept))
+    for name, weight in zip(names, model.coefficients.toArray().tolist()):
+        margin += F.col(name) * weight
     now = weekly_states(before.where(F.col("date") >= F.lit(as_of - timedelta(7))), as_of, counters)
-    return model.transform(vectors.transform(now)).select("serial_number", vector_to_array("probability")[1].alias("risk"))
+    return now.select("serial_number", (1 / (1 + F.exp(-margin))).alias("risk"))
 
 
 # --- jobs over a folder of tables -------------------------------------------------

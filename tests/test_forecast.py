@@ -51,6 +51,12 @@ def test_forecasts_in_a_session_that_observed_a_metric(spark):
     assert len(drives.failure_forecast(spark.createDataFrame(rows, LAYOUT), AS_OF).collect()) == 1
 
 
+def test_risks_need_no_model_in_tasks(spark):
+    rows = reports("sound", date(2019, 1, 1), AS_OF - timedelta(1))
+    plan = drives.failure_forecast(spark.createDataFrame(rows, LAYOUT), AS_OF)._jdf.queryExecution().toString()
+    assert "exp(" in plan.lower() and "udf" not in plan.lower()
+
+
 def test_failing_drives_rank_above_others(spark, data_root):
     base = f"{data_root}/sf0.1"
     fails = read_table(spark, base, "drive_days").where("failure = 1").where(

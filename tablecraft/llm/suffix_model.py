@@ -39,8 +39,8 @@ _STEPS = 10_000
 
 Chances = Callable[[np.ndarray], np.ndarray]
 
-_BLOCKS = "chunk long, part long, size long, keys binary, numbers binary"
-_TOTALS = "chunk long, step int, part long, size long, numbers binary, kinds long, tokens long"
+_BLOCKS = "chunk long, part long, size long, places binary, numbers binary"
+_TOTALS = "chunk long, part long, size long, numbers binary, kinds long, tokens long"
 
 
 @dataclass(frozen=True)
@@ -157,45 +157,59 @@ class Chunk:
                 "base_score": np.bincount(self.text, np.log10(alone)), "score": np.bincount(self.text, np.log10(chance))}
 
 
-def _width(parts: int, bits: int) -> int:
-    """How many hashes fall into one of ``parts`` ranges: an even number, so that a key's lowest bit can be told from its distance."""
-    return -(-(1 << bits) // (2 * parts)) * 2
+def _starts(parts: int, bits: int) -> np.ndarray:
+    """Where each of ``parts`` ranges of hashes starts, and the end: even numbers, so that a key's lowest bit can be told from its distance."""
+    return np.arange(parts + 1, dtype=np.uint64) * np.uint64(-(-(1 << bits) // (2 * parts)) * 2)
 
 
-def _blocks(chunk: pa.Scalar, parts: int, bits: int, keys: np.ndarray, numbers: np.ndarray) -> pa.Table:
-    """A chunk's sorted keys and their numbers, one row for each range of keys."""
-    width = _width(parts, bits)
-    cuts = np.searchsorted(keys, np.arange(parts + 1, dtype=np.uint64) * np.uint64(width))
+def _blocks(chunk: pa.Scalar, starts: np.ndarray, places: np.ndarray, numbers: np.ndarray) -> pa.Table:
+    """A chunk's sorted places and their numbers, one row for each range between ``starts``; places are told from the start of theirs."""
+    cuts, parts = np.searchsorted(places, starts), len(starts) - 1
     between = list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
     return pa.table({
         "chunk": pa.array([chunk.as_py()] * parts, pa.int64()), "part": pa.array(np.arange(parts)), "size": pa.array(np.diff(cuts)),
-        "keys": pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(i * width))) for i, (a, b) in enumerate(between)], pa.binary()),
+        "places": pa.array([_packed(np.diff(places[a:b], prepend=starts[i])) for i, (a, b) in enumerate(between)], pa.binary()),
         "numbers": pa.array([_packed(_folded(numbers[a:b])) for a, b in between], pa.binary())})
 
 
-def _totals(blocks: DataFrame, step: int) -> DataFrame:
-    """For each block the sums of its keys' numbers over all blocks, and how many words its range holds and their sum."""
-    def add(part: pa.Table) -> pa.Table:
-        sizes = part["size"].to_pylist()
-        keys = np.concatenate([np.cumsum(_unpacked(k.as_py(), n), dtype=np.uint64) for k, n in zip(part["keys"], sizes)])
-        numbers = np.concatenate([_unfolded(_unpacked(k.as_py(), n)) for k, n in zip(part["numbers"], sizes)])
-        different, place = np.unique(keys, return_inverse=True)
-        sums = np.bincount(place, numbers, len(different)).astype(np.int64)
-        words = sums[(different & np.uint64(1) == 0) & (sums > 0)]
-        back, cuts, n = _folded(sums)[place], np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), len(sizes)
-        return pa.table({
-            "chunk": part["chunk"], "step": pa.array(np.full(n, step, np.int32)), "part": part["part"], "size": part["size"],
-            "numbers": pa.array([_packed(back[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
-            "kinds": pa.array(np.full(n, len(words))), "tokens": pa.array(np.full(n, words.sum()))})
+def _opened(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Places and numbers of all blocks, one block after the other."""
+    sizes = blocks["size"].to_pylist()
+    places = np.concatenate([np.cumsum(_unpacked(k.as_py(), n), dtype=np.uint64) for k, n in zip(blocks["places"], sizes)])
+    return places, np.concatenate([_unfolded(_unpacked(k.as_py(), n)) for k, n in zip(blocks["numbers"], sizes)])
 
-    return blocks.groupBy("part").applyInArrow(add, _TOTALS)
 
+def _totals(counts: pa.Table, gains: pa.Table | None = None) -> pa.Table:
+    """For each block of a range the counts of its keys over all blocks, and how many words the range holds and their sum.
+
+    The lowest bit of a number tells whether the key's ``gains`` add up to more than
+    nothing; their places are those of the keys in the same chunk's block of counts.
+    """
+    keys, numbers = _opened(counts)
+    cuts = np.cumsum([0, *counts["size"].to_pylist()])
+    different, place = np.unique(keys, return_inverse=True)
+    sums = np.bincount(place, numbers, len(different)).astype(np.int64)
+    words = sums[(different & np.uint64(1) == 0) & (sums > 0)]
+    back = sums << 1
+    if gains is not None:
+        begin = dict(zip(counts["chunk"].to_pylist(), cuts.tolist()))
+        places, saved = _opened(gains)
+        at = places.view(np.int64) + np.repeat([begin[chunk] for chunk in gains["chunk"].to_pylist()], gains["size"].to_numpy())
+        back |= np.bincount(place[at], saved, len(different)) > 0
+    back, n = back.view(np.uint64)[place], len(counts)
+    return pa.table({
+        "chunk": counts["chunk"], "part": counts["part"], "size": counts["size"],
+        "numbers": pa.array([_packed(back[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
+        "kinds": pa.array(np.full(n, len(words))), "tokens": pa.array(np.full(n, words.sum()))})
 
-def _received(totals: pa.Table, step: int) -> tuple[np.ndarray, int, int]:
-    """The totals of one step in the order of the chunk's keys, and the numbers of different and of all words."""
-    own = totals.filter(pc.equal(totals["step"], step)).sort_by("part")
-    numbers = [_unfolded(_unpacked(k.as_py(), n)) for k, n in zip(own["numbers"], own["size"].to_pylist())]
-    return np.concatenate(numbers), pc.sum(own["kinds"]).as_py(), pc.sum(own["tokens"]).as_py()
+
+def _received(totals: pa.Table) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """Counts of the chunk's keys in their order, which of them gain as contexts, and the numbers of different and of all words."""
+    own = totals.sort_by("part")
+    numbers = np.concatenate([_unpacked(k.as_py(), n) for k, n in zip(own["numbers"], own["size"].to_pylist())])
+    gaining = numbers & np.uint64(1) == 1
+    numbers >>= np.uint64(1)
+    return numbers.view(np.int64), gaining, pc.sum(own["kinds"]).as_py(), pc.sum(own["tokens"]).as_py()
 
 
 def score_texts(docs: DataFrame, learned: Column, how: Smoothing = Smoothing(), chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -222,28 +236,30 @@ def score_texts(docs: DataFrame, learned: Column, how: Smoothing = Smoothing(),
     def chunk_of(own: pa.Table) -> Chunk:
         return Chunk(pc.struct_field(own["row"].combine_chunks(), text), own["learned"].to_numpy(), bits)
 
+    starts = _starts(chunks, bits)
+
     def count(own: pa.Table) -> pa.Table:
         chunk = chunk_of(own)
-        return _blocks(own["chunk"][0], chunks, bits, chunk.keys, chunk.counts())
+        return _blocks(own["chunk"][0], starts, chunk.keys, chunk.counts())
 
     def judge(own: pa.Table, totals: pa.Table) -> pa.Table:
         chunk = chunk_of(own)
-        n, kinds, tokens = _received(totals, 0)
+        n, _, kinds, tokens = _received(totals)
         used = chunk.contexts(n)
-        return _blocks(own["chunk"][0], chunks, bits, chunk.keys[used], chunk.gains(n, kinds, tokens, how)[used])
+        return _blocks(own["chunk"][0], np.searchsorted(chunk.keys, starts).astype(np.uint64), used.astype(np.uint64),
+                       chunk.gains(n, kinds, tokens, how)[used])
 
     def score(own: pa.Table, totals: pa.Table) -> pa.Table:
         chunk = chunk_of(own)
-        n, kinds, tokens = _received(totals, 0)
-        kept = np.zeros(len(n), bool)
-        kept[chunk.contexts(n)] = _received(totals, 1)[0] > 0
+        n, kept, kinds, tokens = _received(totals)
         return pa.table({"row": own["row"], **{k: pa.array(v) for k, v in chunk.scores(n, kept, kinds, tokens, how).items()}})
 
     texts = dealt.groupBy("chunk")
-    counts = _totals(texts.applyInArrow(count, _BLOCKS), 0)
-    gains = _totals(texts.cogroup(counts.groupBy("chunk")).applyInArrow(judge, _BLOCKS), 1)
-    scored = texts.cogroup(counts.unionAll(gains).groupBy("chunk")).applyInArrow(
-        score, schema.add("base_score", "double").add("score", "double"))
+    counts = texts.applyInArrow(count, _BLOCKS).groupBy("part")
+    totals = counts.applyInArrow(lambda own: _totals(own), _TOTALS)
+    gains = texts.cogroup(totals.groupBy("chunk")).applyInArrow(judge, _BLOCKS).groupBy("part")
+    judged = counts.cogroup(gains).applyInArrow(lambda own, gained: _totals(own, gained), _TOTALS)
+    scored = texts.cogroup(judged.groupBy("chunk")).applyInArrow(score, schema.add("base_score", "double").add("score", "double"))
     return scored.select(*[F.col("row")[c].alias(c) for c in kept], *_ADDED)
 
 

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +130,15 @@ def test_held_out_texts_score_above_the_word_counts(spark, sf001):
     held = suffix_model.document_scores(spark, sf001).where("held_out")
     better, total = held.agg(F.avg((F.col("score") > F.col("base_score")).cast("int")), F.sum("score") / F.sum("base_score")).first()
     assert better > 0.7 and total < 0.95
+
+
+def test_totals_answer_with_counts_and_one_bit():
+    starts, chunks = suffix_model._starts(1, 40), [pa.scalar(4), pa.scalar(9)]
+    keys = [np.array(k, np.uint64) for k in ([2, 5, 8], [5, 7, 8])]
+    counts = pa.concat_tables([suffix_model._blocks(c, starts, k, np.array(n)) for c, k, n in zip(chunks, keys, ([3, 1, 0], [6, 2, 4]))])
+    gains = pa.concat_tables([suffix_model._blocks(c, np.array([0, 3], np.uint64), np.array(at, np.uint64), np.array(n))
+                              for c, at, n in ((chunks[1], [0, 2], [50, -9]), (chunks[0], [1, 2], [-20, 5]))])
+    totals = suffix_model._totals(counts, gains)
+    got = [suffix_model._received(totals.slice(k, 1)) for k in range(2)]
+    assert [(n.tolist(), gaining.tolist(), *rest) for n, gaining, *rest in got] == [
+        ([3, 7, 4], [False, True, False], 2, 7), ([7, 2, 4], [True, False, False], 2, 7)]

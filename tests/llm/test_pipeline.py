@@ -26,3 +26,9 @@ def test_stages_keep_columns_and_take_effect(spark, sf001, odd, workdir):
 
 def test_run(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).count() > 0
+
+
+def test_grouping_near_duplicates_sends_no_table_whole_to_all_tasks(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    plan = corpus_pipeline.drop_near_duplicates(spark, docs, sf0001)._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

@@ -1,11 +1,11 @@
 """Mining word phrases that occur together more often than their parts suggest.
 
-Counts are made by sorting, as in external estimation of language models.  Every
-word begins one record with the words after it.  In sorted order, all records that
-begin with one phrase lie in a row, so a single pass over the stream counts phrases of
-every length.  The counts are then kept in two orders: by words from the front, where
-the beginnings of a phrase come right before it, and by words from the back, where its
-endings do.  One pass over each gives a phrase the counts of all its parts.
+Every word begins one record with the words after it.  Records are dealt by their
+beginnings in packed blocks, so all that begin with one phrase meet, and one pass
+over them counts phrases of every length.  The counts are then kept in two orders: by
+words from the front, where the beginnings of a phrase come right before it, and by
+words from the back, where its endings do.  One pass over each gives a phrase the
+counts of all its parts.
 """
 
 from __future__ import annotations
@@ -24,6 +24,13 @@ from tablecraft.tables import read_table
 
 MOST_WORDS = 4
 _SLICE = 2 << 20
+#: Records are dealt to so many parts.  The number is fixed, so there are only as many more blocks as texts.
+_PARTS = 1 << 14
+#: A task holds about so many bytes of records at once.
+_HELD = 16 << 20
+#: A word is very common if it makes up more than one in so many of all words.
+_COMMON = 1000
+_BLOCKS = "part long, lang string, words binary, sizes binary, numbers binary"
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(10, 14)]] = True
 _GAP = _BREAK.copy()
@@ -47,24 +54,30 @@ class _Words:
         self.hashes = word_hashes(data, starts, ends) + tongue[self.language]
         sizes = ends - starts + 1
         self.at = np.concatenate([[0], np.cumsum(sizes)])
-        self.bytes = np.full(self.at[-1], 32, np.uint8)
-        letters = np.arange(self.at[-1] - len(starts)) + np.repeat(starts - (self.at[:-1] - np.arange(len(starts))), sizes - 1)
-        solid = np.ones(self.at[-1], bool)
-        solid[self.at[1:] - 1] = False
-        self.bytes[solid] = data[letters]
-
-    def records(self, first: np.ndarray, count: np.ndarray) -> pa.Array:
-        """``language``, a tab, and ``count`` words from each of ``first`` on, each with a space after it."""
+        self.bytes = _joined(data, starts, sizes)
+        self.bytes[self.at[1:] - 1] = 32
+
+    def named(self, which: np.ndarray) -> pa.Array:
+        """The language, a tab and the word, for each of ``which``."""
         names = [name.encode() + b"\t" for name in self.names]
         name_at = np.concatenate([[0], np.cumsum([len(n) for n in names])])
         source = np.concatenate([np.frombuffer(b"".join(names), np.uint8), self.bytes])
-        language = self.language[first]
-        begin = np.stack([name_at[language], self.at[first] + name_at[-1]], axis=1).ravel()
-        size = np.stack([name_at[language + 1] - name_at[language], self.at[first + count] - self.at[first]], axis=1).ravel()
-        ends = np.cumsum(size)
-        data = source[np.arange(size.sum()) + np.repeat(begin - (ends - size), size)]
-        offsets = np.concatenate([[0], ends[1::2]]).astype(np.int64)
-        return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
+        language = self.language[which]
+        begin = np.stack([name_at[language], self.at[which] + name_at[-1]], axis=1).ravel()
+        size = np.stack([name_at[language + 1] - name_at[language], self.at[which + 1] - self.at[which] - 1], axis=1).ravel()
+        return _binary(_joined(source, begin, size), np.cumsum(size)[1::2]).cast(pa.string())
+
+
+def _joined(data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Stretches of ``data`` end to end; what lies beyond its end is undefined."""
+    ends = np.cumsum(size)
+    return data.take(np.arange(size.sum()) + np.repeat(begin - (ends - size), size), mode="clip")
+
+
+def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """``data`` cut at ``ends``."""
+    offsets = np.concatenate([[0], ends]).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.binary())
 
 
 def _hash_of(name: str) -> int:
@@ -85,57 +98,129 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """``lang``, ``word``, its ``hash`` and ``n`` for all words of ``docs``."""
     def rows(words: _Words) -> dict[str, pa.Array]:
         hashes, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
-        return {"record": words.records(first, np.ones(len(first), np.int64)), "hash": pa.array(signed(hashes)), "n": pa.array(n)}
+        return {"record": words.named(first), "hash": pa.array(signed(hashes)), "n": pa.array(n)}
 
     counted = _per_slice(docs, "record string, hash long, n long", rows).groupBy("record", "hash").agg(F.sum("n").alias("n"))
-    return _named(counted).select("lang", F.col("phrase").alias("word"), "hash", "n")
+    # Words hold no tab, so the last one ends the language.
+    return counted.select(F.regexp_extract("record", r"(?s)^(.*)\t", 1).alias("lang"), F.substring_index("record", "\t", -1).alias("word"), "hash", "n")
 
 
-def _named(records: DataFrame) -> DataFrame:
-    """``lang`` and ``phrase`` of each ``record``; words hold no tab, so the last one ends the language."""
-    return records.withColumns({"lang": F.regexp_extract("record", r"(?s)^(.*)\t", 1), "phrase": F.rtrim(F.substring_index("record", "\t", -1))})
+def _blocks(words: _Words, first: np.ndarray, count: np.ndarray, common: np.ndarray) -> dict[str, pa.Array]:
+    """Records of ``count`` words from each of ``first`` on, packed by part and language.
 
-
-def _sorted_counts(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Counts of all phrases at the beginning of sorted records.
-
-    Rare phrases are left out, except the first and last ones of a batch: these may
-    go on in the next batch or partition, and their parts are added up later.
+    A record is dealt by its first two words.  If they are very common, the third
+    decides as well, and the fourth if that one is, too: no part gets all records
+    that begin with "of the".  The rest of ``part`` by three tells how many words
+    decided, less two.
     """
+    content = SequenceHash(words.hashes)
+    _, one, n = np.unique(content(first, first + count), return_index=True, return_counts=True)
+    first, count = first[one], count[one]
+    place = np.searchsorted(common, words.hashes)
+    usual = np.append(np.append(common, np.uint64(0))[place] == words.hashes, [False, False])
+    both = usual[first] & usual[first + 1]
+    more = both.astype(np.int64) + (both & usual[first + 2])
+    part = (content(first, first + np.minimum(count, more + 2)) % np.uint64(_PARTS)).astype(np.int64) * 3 + more
+    block = part * len(words.names) + words.language[first]
+    order = np.argsort(block)
+    first, count, block = first[order], count[order], block[order]
+    last = np.flatnonzero(np.append(block[1:] != block[:-1], [True] * (len(block) > 0)))
+    size = words.at[first + count] - words.at[first]
+    return {"part": pa.array(block[last] // len(words.names)),
+            "lang": pa.array(words.names, pa.string()).take(pa.array(block[last] % len(words.names))),
+            "words": _binary(_joined(words.bytes, words.at[first], size), np.cumsum(size)[last]),
+            "sizes": _binary(count.astype(np.uint8), last + 1),
+            "numbers": _binary(n[order].astype(np.int32).view(np.uint8), 4 * (last + 1))}
+
+
+def _whole_parts(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[pa.Table, int]]:
+    """Blocks in tables of whole parts, and the part that is not whole because it alone exceeds ``most`` bytes, or -1."""
+    held, size, cut = [], 0, -1
     for batch in batches:
-        if not len(batch):
-            continue
-        texts = next(slices(batch.column("record"), 1 << 62))
-        n, data, begin = batch.column("n").to_numpy(), texts.data, texts.offsets[:-1]
-        tabs, gaps = np.flatnonzero(data == 9), np.flatnonzero(data == 32)
-        tab = tabs[np.searchsorted(tabs, texts.offsets[1:]) - 1]
-        gap = np.searchsorted(gaps, tab)
-        words = np.searchsorted(gaps, texts.offsets[1:]) - gap
-        sequence = SequenceHash(data.astype(np.uint64) + np.uint64(1))
-        for k in range(2, MOST_WORDS + 1):
-            has = np.flatnonzero(words >= k)
-            if not len(has):
+        step = max(1, len(batch) * most // max(1, 4 * batch.nbytes))
+        for at in range(0, len(batch), step):
+            held.append(batch.slice(at, step))
+            size += held[-1].nbytes
+            if size < most:
                 continue
-            end = gaps[gap[has] + k - 1] + 1
-            prefix = sequence(begin[has], end)
-            new = np.flatnonzero(np.concatenate([[True], prefix[1:] != prefix[:-1]]))
-            total = np.add.reduceat(n[has], new)
-            edge = np.zeros(len(new), bool)
-            edge[[0, -1]] = True
-            chosen = np.flatnonzero((total >= least) | edge)
-            phrases = [data[a:b].tobytes() for a, b in zip(begin[has[new[chosen]]], end[new[chosen]])]
-            yield pa.RecordBatch.from_pydict({"record": pa.array(phrases, pa.binary()).cast(pa.string()), "n": pa.array(total[chosen])})
+            table = pa.Table.from_batches(held)
+            part = table["part"].to_numpy()
+            begin = int(np.searchsorted(part, part[-1]))
+            if not begin:
+                cut, begin = int(part[-1]), len(part)
+            yield table.slice(0, begin), cut
+            held = table.slice(begin).to_batches()
+            size = sum(b.nbytes for b in held)
+    if held:
+        yield pa.Table.from_batches(held), cut
+
+
+def _content(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a binary column, and how many each row has."""
+    column = column.cast(pa.large_binary()).combine_chunks()
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], np.diff(offsets)
+
+
+def _counted(blocks: pa.Table, cut: int, least: int) -> Iterator[pa.RecordBatch]:
+    """Counts of all phrases at the beginning of records.
+
+    Rare phrases are left out, except where other records may begin with them: in
+    the part ``cut``, and where more words than the phrase has decided the part.
+    """
+    data, _ = _content(blocks["words"])
+    count, rows = _content(blocks["sizes"])
+    n = _content(blocks["numbers"])[0].copy().view(np.int32).astype(np.int64)
+    coded = blocks["lang"].combine_chunks().dictionary_encode()
+    language = np.repeat(coded.indices.to_numpy(), rows)
+    part = np.repeat(blocks["part"].to_numpy(), rows)
+    end = np.flatnonzero(data == 32) + 1
+    word = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])[:-1]
+    begin = np.concatenate([[0], end])
+    hashes = np.concatenate([word_hashes(data[begin[a]:begin[b]], begin[a:b] - begin[a], end[a:b] - begin[a])
+                             for a, b in _stretches(end, _SLICE)])
+    has, prefix = np.arange(len(word)), mix(language.astype(np.uint64) + np.uint64(1)) + hashes[word]
+    for k in range(2, MOST_WORDS + 1):
+        long = count[has] >= k
+        has = has[long]
+        if not len(has):
+            return
+        prefix = mix(prefix[long]) + hashes[word[has] + k - 1]
+        order = np.argsort(prefix)
+        has, prefix = has[order], prefix[order]
+        new = np.flatnonzero(np.concatenate([[True], prefix[1:] != prefix[:-1]]))
+        total, one = np.add.reduceat(n[has], new), has[new]
+        chosen = (total >= least) | (part[one] == cut) | (part[one] % 3 + 2 > k)
+        one = one[chosen]
+        size = end[word[one] + k - 1] - begin[word[one]]
+        phrases = _binary(_joined(data, begin[word[one]], size), np.cumsum(size)).cast(pa.string())
+        yield pa.RecordBatch.from_pydict({"lang": coded.dictionary.take(pa.array(language[one])), "phrase": phrases, "n": pa.array(total[chosen])})
+        # A longer phrase occurs no more often than its beginning.
+        stay = np.repeat(chosen, np.diff(np.append(new, len(has))))
+        has, prefix = has[stay], prefix[stay]
+
+
+def _stretches(ends: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """First and last index (exclusive) of runs of words of about ``most`` bytes."""
+    first = 0
+    while first < len(ends):
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + most, "right")))
+        yield first, last
+        first = last
 
 
 def phrase_counts(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """``lang``, ``words`` (an array) and ``n`` of all phrases of up to four words that occur ``least`` times or more.
 
     ``words`` are the :func:`word_counts`.  A record ends before the first rare word,
-    which no frequent phrase can hold.  Records are dealt by ranges, so one word or
-    phrase may begin any share of them.
+    which no frequent phrase can hold.  A part too large for a task's memory is counted
+    in pieces, whose counts are added up.
     """
     frequent = words.where(F.col("n") >= least)
     known = key_filter(frequent.select("hash"))
+    total = words.agg(F.sum("n")).first()[0] or 0
+    # Fewer than _COMMON words, whatever the texts.
+    common = np.sort(np.array([r["hash"] for r in words.where(F.col("n") * _COMMON > total).select("hash").collect()], np.int64).view(np.uint64))
 
     def rows(words: _Words) -> dict[str, pa.Array]:
         often = may_hold(known.value, words.hashes)
@@ -145,14 +230,16 @@ def phrase_counts(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
         for k in range(MOST_WORDS - 1):
             going &= link[first + k]
             count += going
-        content = SequenceHash(words.hashes)(first, first + count)
-        _, one, n = np.unique(content, return_index=True, return_counts=True)
-        return {"record": words.records(first[one], count[one]), "n": pa.array(n)}
-
-    records = _per_slice(docs, "record string, n long", rows)
-    in_order = records.repartitionByRange("record").sortWithinPartitions("record")
-    counted = in_order.mapInArrow(lambda batches: _sorted_counts(batches, least), "record string, n long").groupBy("record").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return (_named(counted).select("lang", F.split("phrase", " ").alias("words"), "n")
+        return _blocks(words, first, count, common)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks, cut in _whole_parts(batches, _HELD):
+            if len(blocks):
+                yield from _counted(blocks, cut, least)
+
+    dealt = _per_slice(docs, _BLOCKS, rows).repartition("part").sortWithinPartitions("part")
+    counted = dealt.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return (counted.select("lang", F.split(F.rtrim("phrase"), " ").alias("words"), "n")
             .unionByName(frequent.select("lang", F.array("word").alias("words"), "n")))
 
 

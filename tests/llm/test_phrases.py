@@ -6,7 +6,10 @@ import random
 import re
 from collections import Counter
 
-from tablecraft.llm.phrases import best_collocations, collocations
+import pytest
+
+from tablecraft.llm import phrases
+from tablecraft.llm.phrases import best_collocations, collocations, phrase_counts, word_counts
 
 
 def _plain(docs: list[tuple], most: int, least: int) -> list[tuple]:
@@ -54,6 +57,23 @@ def test_equals_plain_counting(spark):
         assert got == _plain(docs, most, least) and got
 
 
+@pytest.mark.parametrize("common, held", [(8, 16 << 20), (8, 600), (1, 600)])
+def test_common_beginnings_and_parts_beyond_memory(spark, monkeypatch, common, held):
+    for name, value in (("_COMMON", common), ("_HELD", held)):
+        monkeypatch.setattr(phrases, name, value)
+    docs = _docs()
+    table = spark.createDataFrame(docs, "lang string, text string").repartition(5)
+    assert sorted(tuple(r) for r in best_collocations(table, 10**6, 4).collect()) == _plain(docs, 10**6, 4)
+
+
+def test_texts_are_cut_into_records_once(spark):
+    # Dealing records by ranges would cut all texts a first time to find the ranges.
+    table = spark.createDataFrame([("en", "time and again " * 20)], "lang string, text string")
+    counts = phrase_counts(table, word_counts(table), 10)
+    plan = counts._jdf.queryExecution().toString()
+    assert "MapInArrow" in plan and "RepartitionByExpression" in plan and "rangepartitioning" not in plan
+
+
 def test_words_that_are_names_of_languages(spark):
     # Made-up texts in which each language holds the other one's name as a word.
     docs = [("de", "es war " * 40), ("es", "de nada " * 30), ("de", "es")]
